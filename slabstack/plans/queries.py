@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slabstack.operators import catalog, crawl, history, listing_audit, listings, market, serving
+from slabstack.plans import jobs
 from slabstack.plans.derived import DerivedTables
+from slabstack.session import run_folder
+from slabstack.sources import lake as sinks
+from slabstack.sources import raw
+from slabstack.sources.lake import Lake
+from slabstack.sources.schemas import (
+    EBAY_LISTINGS,
+    MARKET_SNAPSHOT,
+    PRICE_HISTORY,
+    TCG_CARD_PRICES,
+    TCG_CARDS,
+    WEEKLY_TOP_CARDS,
+)
 
 
 # ---- catalogue ---------------------------------------------------------------------------
@@ -338,3 +351,129 @@ def plan_listing_searches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Paged search requests for the latest leaderboard's top 10 cards."""
     t = DerivedTables(spark, raw_dir)
     return crawl.plan_listing_searches(t.leaderboard, t.cards)
+
+
+# ---- table jobs, each run into a fresh lake under the checkpoint folder ---------------------
+
+def _fresh_lake(spark: SparkSession, label: str) -> Lake:
+    return Lake(run_folder(spark, label))
+
+
+def _catalog_lake(spark: SparkSession, raw_dir: str, label: str, history: bool = True) -> tuple[Lake, DerivedTables]:
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, label)
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    jobs.rebuild_dimensions(spark, lake)
+    if history:
+        jobs.backfill_price_history(spark, lake)
+        jobs.write_leaderboard(spark, lake)
+    return lake, t
+
+
+def stage_catalog_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run catalogue staging and return the written ``tcg_cards`` table."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "stage-catalog")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    return jobs._read(spark, lake, TCG_CARDS)
+
+
+def stage_catalog_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run catalogue staging and return the written ``tcg_card_prices`` table."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "stage-prices")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    return jobs._read(spark, lake, TCG_CARD_PRICES)
+
+
+def build_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Append the price slice of the latest pull, twice (the rerun adds nothing)."""
+    lake, _ = _catalog_lake(spark, raw_dir, "price-slice", history=False)
+    jobs.append_price_history(spark, lake)
+    jobs.append_price_history(spark, lake)
+    return jobs._read(spark, lake, PRICE_HISTORY)
+
+
+def price_history_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the whole price fact slice by slice, resuming over dates already present."""
+    lake, _ = _catalog_lake(spark, raw_dir, "price-backfill", history=False)
+    jobs.append_price_history(spark, lake)          # a run that stopped after one slice
+    jobs.backfill_price_history(spark, lake)
+    jobs.backfill_price_history(spark, lake)        # a second run adds nothing
+    return jobs._read(spark, lake, PRICE_HISTORY)
+
+
+def weekly_top_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the leaderboard partition of the latest price week and return it."""
+    lake, _ = _catalog_lake(spark, raw_dir, "weekly-top", history=False)
+    jobs.backfill_price_history(spark, lake)
+    latest = max(jobs.staged_price_dates(spark, lake))
+    jobs.write_leaderboard(spark, lake, latest)
+    return jobs._read(spark, lake, WEEKLY_TOP_CARDS)
+
+
+def weekly_catalog_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the weekly catalogue chain for the latest pull, twice; returns its leaderboard."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "catalog-refresh")
+    jobs.weekly_catalog_refresh(spark, t.raw_cards, lake)
+    return jobs.weekly_catalog_refresh(spark, t.raw_cards, lake)
+
+
+def upsert_card_master(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Maintain the card dimension by merging each staged pull as it arrives."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "upsert-cards")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    result = None
+    for d in sorted(sinks.partition_values(spark, lake.path(TCG_CARDS), "ingestion_date")):
+        result = jobs.upsert_card_master(spark, lake, [d])
+    return result if result is not None else t.cards.limit(0)
+
+
+def upsert_variant_master(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Maintain the variant dimension by inserting each staged pull's new pairs."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "upsert-variants")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    result = None
+    for d in jobs.staged_price_dates(spark, lake):
+        result = jobs.upsert_variant_master(spark, lake, [d])
+    return result if result is not None else t.variants.limit(0)
+
+
+def stage_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage and score every crawl into ``ebay_listings`` and return the table."""
+    lake, t = _catalog_lake(spark, raw_dir, "stage-listings", history=False)
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    return jobs._read(spark, lake, EBAY_LISTINGS)
+
+
+def stage_new_crawls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage crawls absent from the staging table; a second run changes nothing."""
+    lake, t = _catalog_lake(spark, raw_dir, "new-crawls", history=False)
+    jobs.stage_new_crawls(spark, t.raw_listings, lake)
+    return jobs.stage_new_crawls(spark, t.raw_listings, lake)
+
+
+def market_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the latest crawl's snapshot partition and return it."""
+    lake, t = _catalog_lake(spark, raw_dir, "snapshot", history=False)
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    jobs.write_snapshots(spark, lake, latest_only=True)
+    return jobs._read(spark, lake, MARKET_SNAPSHOT)
+
+
+def weekly_market_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the weekly listing chain twice over a full catalogue build; returns the summary."""
+    lake, t = _catalog_lake(spark, raw_dir, "market-refresh")
+    jobs.weekly_market_refresh(spark, t.raw_listings, lake)
+    return jobs.weekly_market_refresh(spark, t.raw_listings, lake)
+
+
+def land_listing_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land every listing row as JSON Lines and return the folder read back."""
+    t = DerivedTables(spark, raw_dir)
+    path = run_folder(spark, "landed-listings")
+    jobs.land_listing_json(t.raw_listings, path)
+    return raw.read_listing_json_lines(spark, path)

@@ -93,3 +93,16 @@ def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     return items.select("card_id", "price_date", "ingestion_date",
                         *[F.col(f"item.{f}").alias(f) for f in _ITEM_FIELDS],
                         F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+
+
+def read_listing_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Listing rows landed as JSON Lines under ``price_date=<d>/ingestion_date=<d>``.
+
+    The crawl dates come from the folder names and ``card_id`` is a field of each line,
+    so the files split at any size.
+    """
+    return (spark.read.schema(RAW_LISTING_ITEM)
+            .options(basePath=path, mode="FAILFAST",
+                     timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .json(path)
+            .select(*RAW_LISTING_ITEM.fieldNames()))
