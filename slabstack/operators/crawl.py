@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from slabstack.sources.schemas import INT, STRING, struct
 
 # Statuses worth retrying; a null status is a network error and is retried too.
 RETRYABLE = (404, 429, 504)
@@ -206,8 +207,8 @@ def plan_listing_searches(leaderboard: DataFrame, cards: DataFrame, n: int = SEA
 
 # ---- fetching ----------------------------------------------------------------------------------
 
-FETCH_RESULT = StructType.fromDDL(
-    "key string, page int, attempts int, status int, error string, payload string")
+FETCH_RESULT = struct(("key", STRING), ("page", INT), ("attempts", INT), ("status", INT),
+                      ("error", STRING), ("payload", STRING))
 
 Fetch = Callable[[str, int], tuple[int | None, str | None]]
 

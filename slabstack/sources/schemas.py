@@ -9,7 +9,27 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+STRING, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+DATE, BOOL, TIMESTAMP = DateType(), BooleanType(), TimestampNTZType()
+
+
+def struct(*fields: tuple) -> StructType:
+    """A ``StructType`` from ``(name, type)`` pairs; every field nullable."""
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 @dataclass(frozen=True)
@@ -25,43 +45,50 @@ class TableContract:
         return self.schema.fieldNames()
 
 
-def _ddl(text: str) -> StructType:
-    return StructType.fromDDL(text)
-
-
 # ---- raw inputs -----------------------------------------------------------------------
 
-RAW_CATALOG_CARD = _ddl(
-    "source_file string, id string, name string, supertype string, number string, "
-    "rarity string, `set` struct<id:string, name:string, printedTotal:int, releaseDate:string>, "
-    "images struct<small:string, large:string>, "
-    "tcgplayer struct<updatedAt:string, prices:map<string,string>>"
+RAW_CATALOG_CARD = struct(
+    ("source_file", STRING), ("id", STRING), ("name", STRING), ("supertype", STRING),
+    ("number", STRING), ("rarity", STRING),
+    ("set", struct(("id", STRING), ("name", STRING), ("printedTotal", INT), ("releaseDate", STRING))),
+    ("images", struct(("small", STRING), ("large", STRING))),
+    ("tcgplayer", struct(("updatedAt", STRING), ("prices", MapType(STRING, STRING, True)))),
+)
+
+IMAGE = struct(("imageUrl", STRING))
+LISTING_ITEM_FIELDS = (
+    ("itemId", STRING), ("title", STRING),
+    ("price", struct(("value", STRING), ("currency", STRING))),
+    ("condition", STRING), ("conditionId", STRING), ("itemWebUrl", STRING),
+    ("image", IMAGE), ("thumbnailImages", ArrayType(IMAGE, True)),
 )
 
-RAW_LISTING_ITEM = _ddl(
-    "card_id string, price_date date, ingestion_date date, itemId string, title string, "
-    "price struct<value:string, currency:string>, condition string, conditionId string, "
-    "itemWebUrl string, image struct<imageUrl:string>, "
-    "thumbnailImages array<struct<imageUrl:string>>, landed_at timestamp_ntz"
+RAW_LISTING_ITEM = struct(
+    ("card_id", STRING), ("price_date", DATE), ("ingestion_date", DATE),
+    *LISTING_ITEM_FIELDS, ("landed_at", TIMESTAMP),
 )
 
-PAGE_FETCH = _ddl(
-    "fetch_id bigint, source string, run_id string, mode string, query string, page int, "
-    "attempt int, status int, error string, item_count int, total_count int, fetched_at timestamp_ntz"
+SEARCH_RESULT = struct(("itemSummaries", ArrayType(struct(*LISTING_ITEM_FIELDS), True)))
+
+PAGE_FETCH = struct(
+    ("fetch_id", LONG), ("source", STRING), ("run_id", STRING), ("mode", STRING),
+    ("query", STRING), ("page", INT), ("attempt", INT), ("status", INT), ("error", STRING),
+    ("item_count", INT), ("total_count", INT), ("fetched_at", TIMESTAMP),
 )
 
-API_REQUEST = _ddl(
-    "request_id bigint, requested_at timestamp_ntz, route string, q string, card_id string, "
-    "sort string, `limit` string"
+API_REQUEST = struct(
+    ("request_id", LONG), ("requested_at", TIMESTAMP), ("route", STRING), ("q", STRING),
+    ("card_id", STRING), ("sort", STRING), ("limit", STRING),
 )
 
 # ---- staged, processed and analytics tables ------------------------------------------
 
 TCG_CARDS = TableContract(
     "tcg_cards",
-    _ddl("card_id string, name string, supertype string, set_printedTotal int, number string, "
-         "rarity string, set_id string, set_name string, set_releaseDate date, "
-         "image_small_url string, image_large_url string, ingestion_date date"),
+    struct(("card_id", STRING), ("name", STRING), ("supertype", STRING),
+           ("set_printedTotal", INT), ("number", STRING), ("rarity", STRING),
+           ("set_id", STRING), ("set_name", STRING), ("set_releaseDate", DATE),
+           ("image_small_url", STRING), ("image_large_url", STRING), ("ingestion_date", DATE)),
     required=("card_id", "name", "supertype", "set_printedTotal", "number", "set_id",
               "set_name", "ingestion_date"),
     partition_by=("ingestion_date",),
@@ -69,38 +96,40 @@ TCG_CARDS = TableContract(
 
 TCG_CARD_PRICES = TableContract(
     "tcg_card_prices",
-    _ddl("card_id string, price_type string, market double, tcg_update_date date, "
-         "ingestion_date date"),
+    struct(("card_id", STRING), ("price_type", STRING), ("market", DOUBLE),
+           ("tcg_update_date", DATE), ("ingestion_date", DATE)),
     required=("card_id", "price_type", "market", "tcg_update_date", "ingestion_date"),
     partition_by=("ingestion_date",),
 )
 
 CATALOG_QUARANTINE = TableContract(
     "tcg_cards_quarantine",
-    _ddl("source_file string, card_id string, ingestion_date date, failed_columns array<string>"),
+    struct(("source_file", STRING), ("card_id", STRING), ("ingestion_date", DATE),
+           ("failed_columns", ArrayType(STRING, True))),
     partition_by=("ingestion_date",),
 )
 
 CARD_MASTER = TableContract(
     "card_master",
-    _ddl("card_id string, card_name string, set_id string, set_name string, "
-         "set_printedTotal int, number string, card_number string, rarity string, "
-         "supertype string, image_small_url string, image_large_url string, release_date date"),
+    struct(("card_id", STRING), ("card_name", STRING), ("set_id", STRING),
+           ("set_name", STRING), ("set_printedTotal", INT), ("number", STRING),
+           ("card_number", STRING), ("rarity", STRING), ("supertype", STRING),
+           ("image_small_url", STRING), ("image_large_url", STRING), ("release_date", DATE)),
     required=("card_id", "card_name", "set_id", "set_name", "set_printedTotal", "number"),
     key=("card_id",),
 )
 
 VARIANT_MASTER = TableContract(
     "card_price_variant_master",
-    _ddl("card_price_variant_id bigint, card_id string, price_type string"),
+    struct(("card_price_variant_id", LONG), ("card_id", STRING), ("price_type", STRING)),
     required=("card_price_variant_id", "card_id", "price_type"),
     key=("card_id", "price_type"),
 )
 
 PRICE_HISTORY = TableContract(
     "tcg_price_history",
-    _ddl("card_id string, card_price_variant_id bigint, price_date date, tcg_update_date date, "
-         "market_price double, ingestion_date date"),
+    struct(("card_id", STRING), ("card_price_variant_id", LONG), ("price_date", DATE),
+           ("tcg_update_date", DATE), ("market_price", DOUBLE), ("ingestion_date", DATE)),
     required=("card_id", "card_price_variant_id", "price_date", "tcg_update_date",
               "market_price", "ingestion_date"),
     key=("card_price_variant_id", "price_date"),
@@ -109,8 +138,8 @@ PRICE_HISTORY = TableContract(
 
 WEEKLY_TOP_CARDS = TableContract(
     "weekly_top_tcg_cards",
-    _ddl("price_date date, card_id string, max_market_price double, rank int, "
-         "ingestion_date date"),
+    struct(("price_date", DATE), ("card_id", STRING), ("max_market_price", DOUBLE),
+           ("rank", INT), ("ingestion_date", DATE)),
     required=("price_date", "card_id", "max_market_price", "rank", "ingestion_date"),
     key=("price_date", "card_id"),
     partition_by=("price_date",),
@@ -118,40 +147,43 @@ WEEKLY_TOP_CARDS = TableContract(
 
 EBAY_LISTINGS = TableContract(
     "ebay_listings",
-    _ddl("listing_id string, card_id string, price_date date, ingestion_date date, "
-         "title string, title_normalized string, image_url string, thumbnail_url string, "
-         "price_value double, currency string, condition string, condition_id int, "
-         "listing_url string, is_graded boolean, grade_value int, parsed_grade string, "
-         "card_number_match boolean, set_match boolean, title_match_confidence string"),
+    struct(("listing_id", STRING), ("card_id", STRING), ("price_date", DATE),
+           ("ingestion_date", DATE), ("title", STRING), ("title_normalized", STRING),
+           ("image_url", STRING), ("thumbnail_url", STRING), ("price_value", DOUBLE),
+           ("currency", STRING), ("condition", STRING), ("condition_id", INT),
+           ("listing_url", STRING), ("is_graded", BOOL), ("grade_value", INT),
+           ("parsed_grade", STRING), ("card_number_match", BOOL), ("set_match", BOOL),
+           ("title_match_confidence", STRING)),
     partition_by=("price_date", "ingestion_date"),
 )
 
 LISTING_QUARANTINE = TableContract(
     "ebay_listings_quarantine",
-    _ddl("card_id string, price_date date, ingestion_date date, listing_id string, "
-         "title string, reasons array<string>"),
+    struct(("card_id", STRING), ("price_date", DATE), ("ingestion_date", DATE),
+           ("listing_id", STRING), ("title", STRING), ("reasons", ArrayType(STRING, True))),
     partition_by=("price_date", "ingestion_date"),
 )
 
 MARKET_SNAPSHOT = TableContract(
     "ebay_market_snapshot",
-    _ddl("listing_id string, card_id string, price_value double, currency string, "
-         "condition string, is_graded boolean, title_match_confidence string, title string, "
-         "listing_url string, ingestion_date date"),
+    struct(("listing_id", STRING), ("card_id", STRING), ("price_value", DOUBLE),
+           ("currency", STRING), ("condition", STRING), ("is_graded", BOOL),
+           ("title_match_confidence", STRING), ("title", STRING), ("listing_url", STRING),
+           ("ingestion_date", DATE)),
     partition_by=("ingestion_date",),
 )
 
 MARKET_SUMMARY = TableContract(
     "ebay_card_market_summary",
-    _ddl("card_id string, price_date date, listing_count bigint, min_price double, "
-         "median_price double, max_price double, graded_listing_count bigint, "
-         "ungraded_listing_count bigint"),
+    struct(("card_id", STRING), ("price_date", DATE), ("listing_count", LONG),
+           ("min_price", DOUBLE), ("median_price", DOUBLE), ("max_price", DOUBLE),
+           ("graded_listing_count", LONG), ("ungraded_listing_count", LONG)),
     key=("card_id",),
 )
 
 FAILED_PAGE_LEDGER = TableContract(
     "failed_page_ledger",
-    _ddl("source string, run_id string, failed_pages array<int>"),
+    struct(("source", STRING), ("run_id", STRING), ("failed_pages", ArrayType(INT, True))),
     key=("run_id",),
 )
 
