@@ -13,6 +13,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 # Leading or trailing white space of any kind.
 EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_SPACE = r"[\s\p{Z}]*"
 
 # A date path segment: YYYY-MM-DD, bare or in the Hive form ingestion_date=YYYY-MM-DD.
 PATH_DATE = r"(?:^|/)(?:ingestion_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
@@ -32,15 +33,15 @@ def parse_price(c: Column | str) -> Column:
 
     ``' 12.50'`` gives 12.5; ``'1,299.00'``, ``'12,50'``, ``'n/a'`` and ``''`` give null.
     """
-    text = strip_space(c)
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    number = F.regexp_extract(_col(c), "^" + _SPACE + "(" + PLAIN_DECIMAL[1:-1] + ")" + _SPACE + "$", 1)
+    value = F.nullif(number, F.lit("")).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """Whole-number text to int; null when it is not a whole number or overflows."""
-    text = strip_space(c)
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))
+    number = F.regexp_extract(_col(c), "^" + _SPACE + "(" + WHOLE_NUMBER[1:-1] + ")" + _SPACE + "$", 1)
+    return F.nullif(number, F.lit("")).try_cast("int")
 
 
 def parse_slash_date(c: Column | str) -> Column:
@@ -50,8 +51,8 @@ def parse_slash_date(c: Column | str) -> Column:
 
 def path_date(c: Column | str) -> Column:
     """Date of the first path segment that is ``YYYY-MM-DD`` or ``ingestion_date=YYYY-MM-DD``."""
-    found = F.regexp_extract(_col(c), PATH_DATE, 1)
-    return F.when(found != "", F.try_to_date(found, "yyyy-MM-dd"))
+    found = F.nullif(F.regexp_extract(_col(c), PATH_DATE, 1), F.lit(""))
+    return F.try_to_date(found, "yyyy-MM-dd")
 
 
 def required_path_date(c: Column | str) -> Column:

@@ -39,6 +39,9 @@ FOIL = r"(?:^| )(?:" + "|".join(FOIL_COLOURS) + r") ?foil(?: |$)"
 # Label used for the colour-foil rule in keyword audits.
 FOIL_RULE_LABEL = "colour foil"
 
+# The whole screen as one alternation, so a title is normalised and scanned once.
+NON_CARD = "|".join(NON_CARD_KEYWORDS) + "|" + FOIL
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,14 +70,12 @@ def base_card_name(c: Column | str) -> Column:
 
 def extract_card_number(raw_title: Column | str) -> Column:
     """First ``n/m`` card number in a raw title, or null."""
-    found = F.regexp_extract(_col(raw_title), CARD_NUMBER, 1)
-    return F.when(found != "", found)
+    return F.nullif(F.regexp_extract(_col(raw_title), CARD_NUMBER, 1), F.lit(""))
 
 
 def extract_grade(title_normalized: Column | str) -> Column:
     """First PSA grade (0-99) of a normalised title as an int, or null."""
-    found = F.regexp_extract(_col(title_normalized), GRADE, 1)
-    return F.when(found != "", found.cast("int"))
+    return F.nullif(F.regexp_extract(_col(title_normalized), GRADE, 1), F.lit("")).cast("int")
 
 
 def keyword_hit(title_normalized: Column | str, keyword: str) -> Column:
@@ -88,12 +89,11 @@ def foil_hit(title_normalized: Column | str) -> Column:
 
 
 def is_non_card(title_normalized: Column | str) -> Column:
-    """True for proxies, fan art, stickers, novelty foils and other non-card listings."""
-    t = _col(title_normalized)
-    hit = foil_hit(t)
-    for word in NON_CARD_KEYWORDS:
-        hit = hit | keyword_hit(t, word)
-    return hit
+    """True for proxies, fan art, stickers, novelty foils and other non-card listings.
+
+    Equivalent to any :func:`keyword_hit` or :func:`foil_hit`, evaluated as one regex.
+    """
+    return _col(title_normalized).rlike(NON_CARD)
 
 
 def sql_like_contains(text: Column, term: Column) -> Column:
