@@ -4,7 +4,11 @@
 prices, both dimensions, the price fact, the leaderboard, staged listings, snapshots and
 the summary) as lazy ``DataFrame`` objects. Each table is built once per instance, so a
 query that needs a table twice shares one plan node and Spark reuses its exchanges.
-Production jobs read the materialised tables instead; see :mod:`slabstack.plans.jobs`.
+The two costly intermediates several tables share (the price fact and the scored
+listings) are checkpointed to the session's checkpoint folder on first use: later steps
+read them back instead of re-parsing the raw JSON and re-running the title regexes, and
+the lineage a lost executor would replay stays short. Production jobs read the
+materialised lake tables instead; see :mod:`slabstack.plans.jobs`.
 """
 
 from __future__ import annotations
@@ -14,9 +18,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slabstack.operators import catalog, listings, market
+from slabstack.session import checkpoint_dir
 from slabstack.sources import raw
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and continue from the written copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class DerivedTables:
     def __init__(self, spark: SparkSession, raw_dir: str, top_n: int = catalog.TOP_N):
         self.spark = spark
@@ -59,7 +70,7 @@ class DerivedTables:
 
     @cached_property
     def history(self) -> DataFrame:
-        return catalog.price_history_all(self.staged_prices, self.variants)
+        return materialize(catalog.price_history_all(self.staged_prices, self.variants))
 
     @cached_property
     def leaderboard(self) -> DataFrame:
@@ -68,7 +79,7 @@ class DerivedTables:
     # listing chain
     @cached_property
     def staged_listings(self) -> DataFrame:
-        return listings.stage_listings(self.raw_listings, self.cards)
+        return materialize(listings.stage_listings(self.raw_listings, self.cards))
 
     @cached_property
     def snapshot_history(self) -> DataFrame:
