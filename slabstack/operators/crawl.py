@@ -160,7 +160,7 @@ def backfill_until_clean(ledger: DataFrame, fetches: DataFrame) -> DataFrame:
     backfill = fetches.where((F.col("source") == "catalog") & (F.col("mode") == "backfill"))
     seqs = retry_sequences(backfill)
     rnd = F.dense_rank().over(Window.partitionBy("run_id", "page").orderBy("started_at"))
-    seqs = seqs.where(F.col("sequence") > 0).withColumn("round", rnd)
+    seqs = seqs.withColumn("round", rnd)
     per_page = seqs.groupBy("run_id", "page").agg(
         F.bool_or(F.col("final_status") == 200).alias("_ok"))
     rounds = seqs.groupBy("run_id").agg(F.max("round").alias("_rounds"))

@@ -67,3 +67,12 @@ def test_new_crawls_converge_after_a_partial_run(spark, tables, tmp_lake):
     assert _rows(jobs.stage_new_crawls(spark, tables.raw_listings, lake)) == _rows(full)
     present = sinks.nested_partition_values(spark, lake.path(EBAY_LISTINGS), ["price_date", "ingestion_date"])
     assert len(present) == len(crawls)
+
+
+def test_listing_json_landing_round_trips_exactly(spark, data_dir):
+    from slabstack.plans import queries
+    from slabstack.sources import raw
+
+    folder = str(data_dir / "odd")
+    got, src = queries.land_listing_json(spark, folder), raw.listing_items(spark, folder)
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
