@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstack.operators.catalog import CARD_ORDER
-from slabstack.operators.stats import exact_median, null_safe_join
+from slabstack.operators.stats import broadcast_if_small, exact_median, null_safe_join
 
 # Price types laid out side by side by the pivot, with their column names.
 PIVOT_TYPES = (
@@ -39,7 +39,7 @@ def rank_movement(leaderboard: DataFrame) -> DataFrame:
     weeks = _previous_of(leaderboard, "price_date", "_prev_week")
     prev = leaderboard.select("card_id", F.col("price_date").alias("_prev_week"),
                               F.col("rank").alias("previous_rank"))
-    rows = leaderboard.join(F.broadcast(weeks), "price_date").join(
+    rows = leaderboard.join(broadcast_if_small(weeks), "price_date").join(
         prev, ["card_id", "_prev_week"], "left")
     return rows.select("price_date", "card_id", "rank", "previous_rank",
                        (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
@@ -166,7 +166,11 @@ def card_master_history(staged_cards: DataFrame) -> DataFrame:
     Consecutive pulls with equal attributes (null equal to null) form one version; pulls
     where the card is absent neither end nor start a version.
     """
-    per_pull = card_records_per_pull(staged_cards)
+    return versions_from_records(card_records_per_pull(staged_cards))
+
+
+def versions_from_records(per_pull: DataFrame) -> DataFrame:
+    """Type-2 versions from :func:`card_records_per_pull` rows (one record per card and pull)."""
     w = Window.partitionBy("card_id").orderBy("ingestion_date")
     attrs = F.struct(*CARD_ATTRIBUTES)
     changed = ~attrs.eqNullSafe(F.lag(attrs).over(w))
@@ -187,7 +191,7 @@ def dropped_variants(staged_prices: DataFrame, staged_cards: DataFrame) -> DataF
     pulls = staged_prices.select("ingestion_date").distinct().withColumn(
         "_next", F.lead("ingestion_date").over(Window.orderBy("ingestion_date")))
     present = staged_prices.select("card_id", "price_type", "ingestion_date").distinct()
-    before = present.join(F.broadcast(pulls), "ingestion_date").where(F.col("_next").isNotNull())
+    before = present.join(broadcast_if_small(pulls), "ingestion_date").where(F.col("_next").isNotNull())
     gone = before.join(present.withColumnRenamed("ingestion_date", "_next"),
                        ["card_id", "price_type", "_next"], "left_anti")
     cards_at = staged_cards.select("card_id", F.col("ingestion_date").alias("_next"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slabstack.functions import text
 from slabstack.operators.listings import CONFIDENT_TIERS, CRAWL, listing_rows
+from slabstack.operators.stats import broadcast_if_small
 from slabstack.session import checkpoint_dir
 
 # Relative standard error asked of the distinct-count sketch; Spark picks 2^15 registers,
@@ -50,7 +51,7 @@ def new_and_ended_listings(staged: DataFrame) -> DataFrame:
     crawl before."""
     seen = staged.where(F.col("listing_id").isNotNull()).select(
         *CRAWL, "card_id", "listing_id").distinct()
-    order = F.broadcast(_crawl_order(staged))
+    order = broadcast_if_small(_crawl_order(staged))
     # every sighting counts in its own crawl (as "now") and in the next crawl (as "before")
     now = seen.select(*CRAWL, "card_id", "listing_id", F.lit(1).alias("_now"), F.lit(0).alias("_before"))
     before = (seen.join(order, list(CRAWL)).where(F.col("_next").isNotNull())
@@ -92,9 +93,10 @@ def _card_edges(staged: DataFrame) -> DataFrame:
 def shared_listing_card_groups(staged: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """Connected components of the card graph whose edges are listings shared in a crawl.
 
-    Min-label propagation: each round every card takes the smallest label among itself and
-    its neighbours, until no label changes. Labels are checkpointed each round, so the
-    lineage stays one round deep.
+    Each round every card takes the smallest label among itself and its neighbours, then
+    jumps to its label's own label (pointer jumping), so long chains settle in a number
+    of rounds logarithmic in their length. Labels are checkpointed each round, keeping the
+    lineage one round deep; the loop ends when no label changes.
     """
     spark = staged.sparkSession
     checkpoint_dir(spark)
@@ -102,12 +104,15 @@ def shared_listing_card_groups(staged: DataFrame, max_rounds: int = MAX_COMPONEN
     labels = (edges.select(F.col("src").alias("card_id")).distinct()
               .withColumn("label", F.col("card_id")).checkpoint(eager=True))
     for _ in range(max_rounds):
-        offers = edges.join(labels, edges.src == labels.card_id).select(
-            F.col("dst").alias("card_id"), F.col("label").alias("offer"))
-        updated = (labels.join(offers.groupBy("card_id").agg(F.min("offer").alias("offer")),
-                               "card_id", "left")
-                   .select("card_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))
+        offers = (edges.join(labels, edges.src == labels.card_id)
+                  .groupBy(F.col("dst").alias("card_id")).agg(F.min("label").alias("offer")))
+        hopped = labels.join(offers, "card_id", "left").select(
+            "card_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        parent = hopped.select(F.col("card_id").alias("_l"), F.col("label").alias("_grand"))
+        jumped = hopped.join(parent, hopped.label == parent._l, "left").select(
+            "card_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
+        updated = (jumped.join(labels.withColumnRenamed("label", "_old"), "card_id")
+                   .select("card_id", "label", (F.col("label") < F.col("_old")).alias("_moved"))
                    .checkpoint(eager=True))
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")

@@ -98,6 +98,20 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
             .where(F.col(rank_col) <= n))
 
 
+# Lists of distinct weeks, pulls or crawls grow with the calendar; beyond this many rows
+# they are joined like any other table instead of being broadcast.
+MAX_CALENDAR_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CALENDAR_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is at most ``max_rows``.
+
+    For equi-joins only: past the bound the join falls back to Spark's own choice.
+    """
+    hinted = bounded_broadcast(df, max_rows)
+    return hinted if hinted is not None else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``None``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
-from slabstack.operators import catalog, listings, market
+from slabstack.operators import catalog, history, listings, market
 from slabstack.operators.listing_audit import quarantine_listing_items
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -46,6 +46,8 @@ from slabstack.sources.schemas import (
 log = logging.getLogger(__name__)
 
 CARD_STATE = "card_master_state"
+CARD_PULL_RECORDS = "card_pull_records"
+CARD_HISTORY = "card_master_history"
 MERGED_PULLS = "card_master_merged_pulls"
 
 
@@ -251,6 +253,31 @@ def upsert_variant_master(spark: SparkSession, lake: Lake, ingestion_dates: list
     return _read_dimension(spark, lake, VARIANT_MASTER)
 
 
+def merge_card_history(spark: SparkSession, lake: Lake, ingestion_dates: list[str]) -> DataFrame:
+    """Merge staged pulls into the type-2 card history; returns the history afterwards.
+
+    Each merged pull's tie-rule record per card is appended to ``card_pull_records`` (a
+    pull already recorded is skipped). Only the cards those pulls touch get their versions
+    rebuilt from their records, which closes versions whose attributes changed and opens
+    new ones, in any merge order; every other card's versions are carried over as they are.
+    """
+    dates = [F.lit(d).cast("date") for d in ingestion_dates]
+    staged = _read(spark, lake, TCG_CARDS).where(F.col("ingestion_date").isin(*dates))
+    records = history.card_records_per_pull(staged)
+    records_path = lake.path(CARD_PULL_RECORDS, "processed")
+    sinks.append_absent_partitions(spark, records, records_path, ["ingestion_date"])
+    every = spark.read.parquet(records_path)
+    touched = records.select("card_id").distinct()
+    rebuilt = history.versions_from_records(every.join(touched, "card_id", "left_semi"))
+    history_path = lake.path(CARD_HISTORY, "processed")
+    current = sinks.current_version(spark, history_path)
+    if current is not None:
+        kept = spark.read.parquet(current).join(touched, "card_id", "left_anti")
+        rebuilt = kept.unionByName(rebuilt)
+    sinks.overwrite_table(spark, rebuilt, history_path)
+    return spark.read.parquet(sinks.current_version(spark, history_path))
+
+
 # ---- listing chain ---------------------------------------------------------------------------
 
 def _crawl_filter(crawls: list[tuple[str, str]]) -> F.Column:

@@ -233,8 +233,15 @@ def card_renames(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def card_master_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Versioned history of each card's attributes with validity ranges."""
-    return history.card_master_history(DerivedTables(spark, raw_dir).staged_cards)
+    """Versioned history of each card's attributes, merged pull by pull as pulls arrive."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "card-history")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    result = None
+    for d in sorted(sinks.partition_values(spark, lake.path(TCG_CARDS), "ingestion_date")):
+        result = jobs.merge_card_history(spark, lake, [d])
+    empty = history.card_master_history(t.staged_cards.limit(0))
+    return (result if result is not None else empty).select(*empty.columns)
 
 
 def dropped_variants(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from slabstack.sources.schemas import TableContract
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_BROADCAST_PARTITIONS = 100_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -120,21 +121,33 @@ def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,
         cond = [F.date_format(df[c], "yyyy-MM-dd") == keys[f"_p{i}"]
                 if dict(df.dtypes)[c] == "date" else df[c].cast("string") == keys[f"_p{i}"]
                 for i, c in enumerate(partition_by)]
-        df = df.join(F.broadcast(keys), cond, "left_anti")
+        # one row per partition folder already written; broadcast while that list is small
+        keys = F.broadcast(keys) if len(present) <= _BROADCAST_PARTITIONS else keys
+        df = df.join(keys, cond, "left_anti")
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return sorted(present)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(m.group(1)) for d in child_dirs(spark, path) if (m := _VERSION.match(d)))
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
-    versions = [int(m.group(1)) for d in child_dirs(spark, path) if (m := _VERSION.match(d))]
-    return f"{path.rstrip('/')}/v={max(versions):06d}" if versions else None
+    """The newest version folder whose write committed (it holds ``_SUCCESS``)."""
+    for number in reversed(_versions(spark, path)):
+        folder = f"{path.rstrip('/')}/v={number:06d}"
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of an unpartitioned table and return its folder."""
-    current = current_version(spark, path)
-    number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
-    target = f"{path.rstrip('/')}/v={number:06d}"
+    """Write ``df`` as the next version of an unpartitioned table and return its folder.
+
+    A version left half-written by a crash is skipped by readers and never reused.
+    """
+    versions = _versions(spark, path)
+    target = f"{path.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
     df.write.mode("errorifexists").parquet(target)
     return target
 

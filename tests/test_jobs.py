@@ -76,3 +76,16 @@ def test_listing_json_landing_round_trips_exactly(spark, data_dir):
     folder = str(data_dir / "odd")
     got, src = queries.land_listing_json(spark, folder), raw.listing_items(spark, folder)
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_card_history_merged_in_any_order_equals_batch(spark, tables, tmp_lake):
+    from slabstack.operators import history
+
+    lake = Lake(tmp_lake)
+    jobs.stage_catalog(spark, tables.raw_cards, lake)
+    dates = sorted(sinks.partition_values(spark, lake.path(TCG_CARDS), "ingestion_date"))
+    got = None
+    for group in (dates[5:], dates[:2], dates[2:5], dates[:1]):
+        got = jobs.merge_card_history(spark, lake, group)
+    want = history.card_master_history(tables.staged_cards)
+    assert _rows(got.select(*want.columns)) == _rows(want)
