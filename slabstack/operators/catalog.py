@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstack.functions import parse_slash_date, required_path_date, variant_id
+from slabstack.operators import quality
 from slabstack.operators.stats import bounded_broadcast, top_n_per_group
 from slabstack.sources.schemas import TCG_CARD_PRICES, TCG_CARDS
 
@@ -160,15 +161,12 @@ def variant_master(staged_prices: DataFrame) -> DataFrame:
 
 def duplicate_ids(variants: DataFrame) -> DataFrame:
     """Variant ids held by more than one (card_id, price_type) pair."""
-    return (variants.groupBy("card_price_variant_id").count()
-            .where(F.col("count") > 1))
+    return quality.duplicate_keys(variants, ["card_price_variant_id"])
 
 
 def assert_unique_ids(variants: DataFrame) -> None:
     """Fail when two variants share an id (the leaderboard's join would fan out)."""
-    dup = duplicate_ids(variants).limit(1).collect()
-    if dup:
-        raise ValueError(f"card_price_variant_id repeats: {dup[0]['card_price_variant_id']}")
+    quality.assert_unique(variants, ["card_price_variant_id"], "card_price_variant_master")
 
 
 # ---- the weekly price fact ---------------------------------------------------------------
@@ -237,6 +235,12 @@ def price_history_all(staged_prices: DataFrame, variants: DataFrame,
                             F.col("price_date"))
 
 
+def latest_top_cards(board: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The first ``n`` leaderboard rows by rank of the latest leaderboard week."""
+    latest = board.agg(F.max("price_date")).scalar()
+    return board.where((F.col("price_date") == latest) & (F.col("rank") <= n))
+
+
 # ---- leaderboard -------------------------------------------------------------------------
 
 def leaderboard(history: DataFrame, variants: DataFrame, cards: DataFrame,

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slabstack.operators.catalog import latest_top_cards
 from slabstack.sources.schemas import INT, STRING, struct
 
 # Statuses worth retrying; a null status is a network error and is retried too.
@@ -177,8 +178,15 @@ def backfill_until_clean(ledger: DataFrame, fetches: DataFrame) -> DataFrame:
                     F.coalesce("_rounds", F.lit(0)).cast("int").alias("rounds_used")))
 
 
-def search_text(card_name: F.Column, card_number: F.Column, set_name: F.Column) -> F.Column:
-    """Marketplace search text: name, number and set joined by spaces, nulls skipped."""
+def search_text(card_name: F.Column, card_number: F.Column, set_name: F.Column,
+                set_before_number: bool = False) -> F.Column:
+    """Marketplace search text: name, number and set joined by spaces, nulls skipped.
+
+    ``set_before_number`` gives the other form, name, set and number, which also skips
+    empty strings.
+    """
+    if set_before_number:
+        return F.concat_ws(" ", *[F.nullif(c, F.lit("")) for c in (card_name, set_name, card_number)])
     return F.concat_ws(" ", card_name, card_number, set_name)
 
 
@@ -187,8 +195,7 @@ def plan_listing_searches(leaderboard: DataFrame, cards: DataFrame, n: int = SEA
                           max_pages: int = MAX_PAGES,
                           category_ids: str = CATEGORY_IDS) -> DataFrame:
     """Search requests for the latest leaderboard's top ``n`` cards, one row per page."""
-    latest = leaderboard.agg(F.max("price_date")).scalar()
-    top = leaderboard.where((F.col("price_date") == latest) & (F.col("rank") <= n))
+    top = latest_top_cards(leaderboard, n)
     pages = min(max_pages, -(-max_results // page_size)) if page_size > 0 else 0
     rows = top.join(cards, "card_id", "left").select(
         "card_id", "rank", search_text(F.col("card_name"), F.col("card_number"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
-from slabstack.operators import catalog, history, listings, market
+from slabstack.operators import catalog, history, listings, market, quality
 from slabstack.operators.listing_audit import quarantine_listing_items
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -53,15 +53,7 @@ MERGED_PULLS = "card_master_merged_pulls"
 
 def check_not_null(df: DataFrame, contract: TableContract) -> None:
     """Fail with the counts if a required column holds nulls (NaN counts as null)."""
-    if not contract.required:
-        return
-    types = dict(df.dtypes)
-    counts = df.agg(*[
-        F.count_if(F.col(c).isNull() | (F.isnan(c) if types[c] in ("double", "float") else F.lit(False)))
-        .alias(c) for c in contract.required]).first()
-    bad = {c: counts[c] for c in contract.required if counts[c]}
-    if bad:
-        raise ValueError(f"{contract.name}: nulls in required columns {bad}")
+    quality.assert_not_null(df, contract)
 
 
 def _read(spark: SparkSession, lake: Lake, contract: TableContract) -> DataFrame:
@@ -114,9 +106,7 @@ def rebuild_dimensions(spark: SparkSession, lake: Lake) -> None:
     cards = check_columns(catalog.card_master(_read(spark, lake, TCG_CARDS)), CARD_MASTER)
     variants = check_columns(catalog.variant_master(_read(spark, lake, TCG_CARD_PRICES)), VARIANT_MASTER)
     sinks.overwrite_table(spark, cards, lake.path(CARD_MASTER))
-    written = _read_dimension(spark, lake, CARD_MASTER)
-    if written.groupBy("card_id").count().where("count > 1").limit(1).count():
-        raise ValueError("card_master: card_id repeats")
+    quality.assert_unique(_read_dimension(spark, lake, CARD_MASTER), CARD_MASTER.key, CARD_MASTER.name)
     sinks.overwrite_table(spark, variants, lake.path(VARIANT_MASTER))
     catalog.assert_unique_ids(_read_dimension(spark, lake, VARIANT_MASTER))
 

@@ -170,3 +170,32 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | tuple[s
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .partitionBy(*partition_by).json(path))
+
+
+# Tables exposed to SQL by register_views, with how each is stored.
+VIEWS = {
+    "weekly_top_tcg_cards": "partitioned",
+    "ebay_market_snapshot": "partitioned",
+    "card_master": "versioned",
+    "tcg_price_history": "partitioned",
+    "ebay_card_market_summary": "versioned",
+}
+
+
+def register_views(spark: SparkSession, lake: Lake, contracts: dict[str, TableContract]) -> list[str]:
+    """Expose the lake's serving tables as temporary views; returns the names registered.
+
+    ``contracts`` maps table names to their contracts (for the read schema). Tables not
+    written yet are skipped.
+    """
+    done = []
+    for name, kind in VIEWS.items():
+        contract = contracts.get(name)
+        path = lake.path(name)
+        if contract is None or not exists(spark, path):
+            continue
+        df = read_versioned(spark, path, contract.schema) if kind == "versioned" \
+            else read_table(spark, path, contract.schema)
+        df.createOrReplaceTempView(name)
+        done.append(name)
+    return done

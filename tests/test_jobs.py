@@ -89,3 +89,19 @@ def test_card_history_merged_in_any_order_equals_batch(spark, tables, tmp_lake):
         got = jobs.merge_card_history(spark, lake, group)
     want = history.card_master_history(tables.staged_cards)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_serving_views_and_quality_reports(spark, tables, tmp_lake):
+    from slabstack.operators import quality
+    from slabstack.sources import schemas
+
+    lake = Lake(tmp_lake)
+    jobs.full_catalog_build(spark, tables.raw_cards, lake)
+    contracts = {c.name: c for c in (schemas.WEEKLY_TOP_CARDS, schemas.CARD_MASTER, schemas.PRICE_HISTORY)}
+    names = sinks.register_views(spark, lake, contracts)
+    assert set(names) == set(contracts)
+    top = spark.sql("SELECT count(*) AS n FROM weekly_top_tcg_cards t JOIN card_master USING (card_id)").first().n
+    assert top == tables.leaderboard.count()
+    assert quality.duplicate_keys(spark.table("card_master"), ["card_id"]).count() == 0
+    assert quality.null_counts(tables.staged_prices, schemas.TCG_CARD_PRICES.required).count() == 0
+    assert [r.problem for r in quality.column_report(tables.cards.drop("rarity"), schemas.CARD_MASTER).collect()] == ["missing"]
