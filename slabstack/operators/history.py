@@ -209,3 +209,19 @@ def stale_tcg_updates(staged_prices: DataFrame, max_age_days: int = STALE_AFTER_
         F.count(F.lit(1)).alias("price_rows"),
         F.count_if(age > max_age_days).alias("stale_rows"),
         F.min("tcg_update_date").alias("oldest_update"))
+
+
+MOVING_WEEKS = 4
+
+
+def card_price_moving_average(history: DataFrame, cards: DataFrame, weeks: int = MOVING_WEEKS) -> DataFrame:
+    """Per catalogued card and week: its price and the mean over the last ``weeks`` weeks.
+
+    The window is a range of days over the card's own weeks, so weeks a card missed do
+    not count; each card's window holds one row per week.
+    """
+    priced = card_prices(history, cards).withColumn("_day", F.unix_date("price_date"))
+    w = Window.partitionBy("card_id").orderBy("_day").rangeBetween(-(7 * weeks - 1), 0)
+    return priced.select("card_id", "price_date", "card_price",
+                         F.avg("card_price").over(w).alias("moving_avg_price"),
+                         F.count(F.lit(1)).over(w).alias("weeks_in_window"))

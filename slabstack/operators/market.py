@@ -114,7 +114,30 @@ def listing_vs_tcg_price(summary: DataFrame, history: DataFrame) -> DataFrame:
                     ratio.alias("premium_ratio")))
 
 
+def graded_premium(staged: DataFrame, grade: int = 10) -> DataFrame:
+    """Per card: median confident US-dollar price of PSA ``grade`` listings against ungraded.
+
+    ``premium_ratio`` is graded median / ungraded median minus 1; null when either side has
+    no priced listing or the ungraded median is 0.
+    """
+    rows = confident_with_grade(staged).where(
+        (F.col("grade_value") == grade) | F.col("grade_value").isNull())
+    rows = rows.withColumn("side", F.when(F.col("grade_value").isNull(), "ungraded").otherwise("graded"))
+    counts = rows.groupBy("card_id").agg(
+        F.count_if(F.col("side") == "graded").alias("graded_count"),
+        F.count_if(F.col("side") == "ungraded").alias("ungraded_count"))
+    medians = exact_median(rows, ["card_id", "side"], "price_value", "median")
+    wide = medians.groupBy("card_id").agg(
+        F.max(F.when(F.col("side") == "graded", F.col("median"))).alias("graded_median"),
+        F.max(F.when(F.col("side") == "ungraded", F.col("median"))).alias("ungraded_median"))
+    ratio = F.when(F.col("ungraded_median") != 0, F.col("graded_median") / F.col("ungraded_median") - 1)
+    return (counts.join(wide, "card_id", "left")
+            .select("card_id", F.lit(grade).alias("grade_value"), "graded_count", "ungraded_count",
+                    "graded_median", "ungraded_median", ratio.alias("premium_ratio")))
+
+
 __all__ = [
+    "graded_premium",
     "approx_market_summary",
     "confident",
     "graded_price_ladder",

@@ -122,6 +122,17 @@ def approx_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.approx_market_summary(t.snapshot_history, t.leaderboard)
 
 
+def graded_premium(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per card, the PSA 10 median listing price against the ungraded median."""
+    return market.graded_premium(DerivedTables(spark, raw_dir).staged_listings)
+
+
+def card_price_moving_average(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per card and week, the card price and its four-week moving average."""
+    t = DerivedTables(spark, raw_dir)
+    return history.card_price_moving_average(t.history, t.cards)
+
+
 def graded_price_ladder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per card and PSA grade, confident US-dollar listing counts and prices."""
     return market.graded_price_ladder(DerivedTables(spark, raw_dir).staged_listings)

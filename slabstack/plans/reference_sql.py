@@ -338,3 +338,28 @@ WITH finals AS (
   FROM page_fetches WHERE source = 'catalog' AND mode = 'full' GROUP BY ALL)
 SELECT 'catalog' AS source, run_id, list_sort(list(DISTINCT page)) AS failed_pages
 FROM finals WHERE status IS NULL OR status <> 200 GROUP BY run_id"""
+
+GRADED_PREMIUM = _LIST + f"""
+, sides AS (
+  SELECT card_id, price_value, CASE WHEN grade_value IS NULL THEN 'ungraded' ELSE 'graded' END AS side
+  FROM staged_listings
+  WHERE title_match_confidence IN ('high', 'medium') AND listing_id IS NOT NULL AND card_id IS NOT NULL
+    AND currency = 'USD' AND (grade_value = 10 OR grade_value IS NULL)),
+per_side AS (SELECT card_id, side, count(*) AS n, {_median("price_value")} AS median FROM sides GROUP BY ALL)
+SELECT card_id, 10 AS grade_value,
+       coalesce(max(n) FILTER (WHERE side = 'graded'), 0) AS graded_count,
+       coalesce(max(n) FILTER (WHERE side = 'ungraded'), 0) AS ungraded_count,
+       max(median) FILTER (WHERE side = 'graded') AS graded_median,
+       max(median) FILTER (WHERE side = 'ungraded') AS ungraded_median,
+       CASE WHEN max(median) FILTER (WHERE side = 'ungraded') <> 0 THEN
+         max(median) FILTER (WHERE side = 'graded') / max(median) FILTER (WHERE side = 'ungraded') - 1 END
+         AS premium_ratio
+FROM per_side GROUP BY card_id"""
+CARD_PRICE_MOVING_AVERAGE = _CAT + """
+, priced AS (
+  SELECT card_id, price_date, max(market_price) AS card_price FROM price_history
+  WHERE card_id IN (SELECT card_id FROM card_master) GROUP BY ALL)
+SELECT a.card_id, a.price_date, a.card_price, avg(b.card_price) AS moving_avg_price, count(*) AS weeks_in_window
+FROM priced a JOIN priced b ON a.card_id = b.card_id AND b.price_date <= a.price_date
+  AND b.price_date > a.price_date - INTERVAL 28 DAY
+GROUP BY ALL"""

@@ -52,6 +52,8 @@ PAIRS = {
     "card_listings": (q.card_listings, ref.CARD_LISTINGS),
     "card_listings_all": (q.card_listings_all, ref.CARD_LISTINGS_ALL),
     "failed_page_ledger": (q.failed_page_ledger, ref.FAILED_PAGE_LEDGER),
+    "graded_premium": (q.graded_premium, ref.GRADED_PREMIUM),
+    "card_price_moving_average": (q.card_price_moving_average, ref.CARD_PRICE_MOVING_AVERAGE),
 }
 
 
