@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabstack.operators.listings import confident
 from slabstack.operators.stats import exact_median, null_safe_join
 
 SUMMARY_CURRENCY = "USD"
@@ -139,7 +138,6 @@ def graded_premium(staged: DataFrame, grade: int = 10) -> DataFrame:
 __all__ = [
     "graded_premium",
     "approx_market_summary",
-    "confident",
     "graded_price_ladder",
     "listing_currency_mix",
     "listing_vs_tcg_price",

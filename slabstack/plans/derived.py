@@ -4,8 +4,9 @@
 prices, both dimensions, the price fact, the leaderboard, staged listings, snapshots and
 the summary) as lazy ``DataFrame`` objects. Each table is built once per instance, so a
 query that needs a table twice shares one plan node and Spark reuses its exchanges.
-The two costly intermediates several tables share (the price fact and the scored
-listings) are checkpointed to the session's checkpoint folder on first use: later steps
+The intermediates several tables share (staged prices, whose JSON price maps feed the
+fact, both dimensions and the list of weeks; the card dimension; the price fact; the
+scored listings) are checkpointed to the session's checkpoint folder on first use: later steps
 read them back instead of re-parsing the raw JSON and re-running the title regexes, and
 the lineage a lost executor would replay stays short. Production jobs read the
 materialised lake tables instead; see :mod:`slabstack.plans.jobs`.
@@ -58,11 +59,11 @@ class DerivedTables:
 
     @cached_property
     def staged_prices(self) -> DataFrame:
-        return catalog.stage_prices(self.raw_cards)
+        return materialize(catalog.stage_prices(self.raw_cards))
 
     @cached_property
     def cards(self) -> DataFrame:
-        return catalog.card_master(self.staged_cards)
+        return materialize(catalog.card_master(self.staged_cards))
 
     @cached_property
     def variants(self) -> DataFrame:
