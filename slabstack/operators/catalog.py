@@ -248,19 +248,19 @@ def leaderboard(history: DataFrame, variants: DataFrame, cards: DataFrame,
     """Per price date, the ``n`` cards with the highest variant market price.
 
     Ties go to the smaller card_id, so ranks are 1..n with no repeats. ``ingestion_date``
-    is the earliest ingestion among the week's considered rows. Works for one week (pass a
+    is the earliest ingestion among all of the week's fact rows. Works for one week (pass a
     one-date slice) or all weeks at once.
     """
     known = (history
              .join(variants.select("card_price_variant_id"), "card_price_variant_id", "left_semi")
              .join(cards.select("card_id"), "card_id", "left_semi"))
     per_card = known.groupBy("price_date", "card_id").agg(
-        F.max("market_price").alias("max_market_price"),
-        F.min("ingestion_date").alias("_first"))
+        F.max("market_price").alias("max_market_price"))
     ranked = top_n_per_group(per_card, ["price_date"],
                              [F.col("max_market_price").desc(), F.col("card_id").asc()],
                              n, salt_on=["card_id"])
-    week_first = per_card.groupBy("price_date").agg(F.min("_first").alias("ingestion_date"))
+    # the week's earliest ingestion over the whole slice, before the dimension filters
+    week_first = history.groupBy("price_date").agg(F.min("ingestion_date").alias("ingestion_date"))
     return (ranked.join(week_first, "price_date", "inner")
             .select("price_date", "card_id", "max_market_price",
                     F.col("rank").cast("int").alias("rank"), "ingestion_date"))

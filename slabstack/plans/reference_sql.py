@@ -91,7 +91,7 @@ known_history AS (
     AND card_price_variant_id IN (SELECT card_price_variant_id FROM variant_master)),
 board_cards AS (
   SELECT price_date, card_id, max(market_price) AS max_market_price FROM known_history GROUP BY ALL),
-board_first AS (SELECT price_date, min(ingestion_date) AS ingestion_date FROM known_history GROUP BY ALL),
+board_first AS (SELECT price_date, min(ingestion_date) AS ingestion_date FROM price_history GROUP BY ALL),
 leaderboard AS (
   SELECT b.price_date, b.card_id, b.max_market_price,
          CAST(row_number() OVER (PARTITION BY b.price_date ORDER BY b.max_market_price DESC, b.card_id) AS INTEGER) AS rank,
