@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstack.operators import catalog, crawl, listings, market
+from slabstack.session import checkpoint_dir
 from slabstack.sources import lake as sinks
 from slabstack.sources.schemas import (
     CATALOG_QUARANTINE,
@@ -34,6 +35,8 @@ from slabstack.sources.schemas import (
 )
 
 SCREENING_COUNTS = "screening_counts"
+# Hash buckets of card_id that partition the streamed snapshot and summary.
+SUMMARY_BUCKETS = 64
 
 
 def _source(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
@@ -104,44 +107,50 @@ def stage_catalog_stream(spark: SparkSession, landing: str, out: str,
     return spark.read.schema(TCG_CARDS.schema).parquet(f"{out}/{TCG_CARDS.name}").select(*TCG_CARDS.columns)
 
 
+def _bucket(card_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(card_id), F.lit(SUMMARY_BUCKETS)).cast("int")
+
+
 def market_summary_stream(spark: SparkSession, landing: str, cards: DataFrame,
                           leaderboard: DataFrame, out: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the US-dollar market summary current as listing files land; returns it.
 
-    Per micro-batch: stage and score the batch, append its confident rows to
-    ``<out>/snapshot/batch=<id>`` (overwritten if the batch is replayed), recompute the
-    summary of the cards the batch touched from every snapshot row of those cards, and
-    publish ``<out>/summary/v=<id>`` as the previous summary with those cards replaced.
+    Snapshot rows and the summary are both partitioned by a hash bucket of ``card_id``.
+    Per micro-batch: stage and score the batch and write its confident rows to
+    ``<out>/snapshot/batch=<id>/bucket=<b>`` (a replayed batch overwrites only itself);
+    then, for the buckets the batch touched only, read their snapshot rows (partition
+    pruning skips every other bucket), recompute their summary and overwrite just those
+    summary partitions. Work per batch grows with the cards it touched, not with the
+    whole stream so far.
     """
     snapshot_path = f"{out}/snapshot"
     summary_path = f"{out}/summary"
     latest_week = leaderboard.agg(F.max("price_date").alias("price_date"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snap = listings.market_snapshot_history(listings.stage_listings(batch, cards))
-        snap.write.mode("overwrite").parquet(f"{snapshot_path}/batch={batch_id:09d}")
-        touched = snap.select("card_id").distinct()
+        snap = (listings.market_snapshot_history(listings.stage_listings(batch, cards))
+                .withColumn("bucket", _bucket(F.col("card_id"))))
+        snap.write.mode("overwrite").partitionBy("bucket").parquet(f"{snapshot_path}/batch={batch_id:09d}")
+        written = spark.read.parquet(f"{snapshot_path}/batch={batch_id:09d}")
+        touched = [r[0] for r in written.select("bucket").distinct().collect()]  # at most SUMMARY_BUCKETS
+        if not touched:
+            return
         # batches past this one can only be leftovers of an interrupted run: ignore them
-        every = (spark.read.parquet(snapshot_path).where(F.col("batch") <= batch_id)
-                 .select(*MARKET_SNAPSHOT.columns))
-        fresh = market.market_summary(every.join(touched, "card_id", "left_semi"), latest_week)
-        previous = [int(d.split("=")[1]) for d in sinks.child_dirs(spark, summary_path)
-                    if d.startswith("v=") and int(d.split("=")[1]) < batch_id]
-        if previous:
-            old = spark.read.schema(MARKET_SUMMARY.schema).parquet(f"{summary_path}/v={max(previous):09d}")
-            kept = old.join(touched, "card_id", "left_anti")
-            fresh = kept.unionByName(fresh.select(*MARKET_SUMMARY.columns))
-        fresh.write.mode("overwrite").parquet(f"{summary_path}/v={batch_id:09d}")
+        rows = (spark.read.parquet(snapshot_path)
+                .where(F.col("bucket").isin(touched) & (F.col("batch") <= batch_id))
+                .select(*MARKET_SNAPSHOT.columns))
+        fresh = market.market_summary(rows, latest_week).withColumn("bucket", _bucket(F.col("card_id")))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(summary_path))
 
     rows = _source(spark, landing, RAW_LISTING_ITEM, files_per_batch)
     query = (rows.writeStream.foreachBatch(publish)
              .option("checkpointLocation", f"{out}/_checkpoints/summary")
              .trigger(availableNow=True).start())
     _run(query)
-    versions = [d for d in sinks.child_dirs(spark, summary_path) if d.startswith("v=")]
-    if not versions:
+    if not sinks.exists(spark, summary_path):
         return spark.createDataFrame([], MARKET_SUMMARY.schema)
-    return spark.read.schema(MARKET_SUMMARY.schema).parquet(f"{summary_path}/{max(versions)}")
+    return spark.read.parquet(summary_path).select(*MARKET_SUMMARY.columns)
 
 
 def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
@@ -149,8 +158,9 @@ def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
     """Track listing-crawl outcomes as fetch-log files land; returns the latest counts.
 
     The final attempt of every listing page is streaming state (``max`` of a struct per
-    page, so late or repeated attempts update it); each micro-batch takes the updated
-    pages, merges them into ``<out>/pages/v=<id>`` and republishes ``<out>/outcomes``.
+    page, so late or repeated attempts update it). Each micro-batch merges its updated
+    pages into ``<out>/pages``, partitioned by run, overwriting only the runs it touched;
+    the outcome counts are the page walk of that table.
     """
     pages_path = f"{out}/pages"
     fetches = _source(spark, landing, PAGE_FETCH, files_per_batch)
@@ -159,22 +169,25 @@ def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
               .agg(F.max(F.struct("attempt", "fetched_at", "fetch_id", "status", "item_count")).alias("f")))
 
     def publish(updated: DataFrame, batch_id: int) -> None:
-        previous = [int(d.split("=")[1]) for d in sinks.child_dirs(spark, pages_path)
-                    if d.startswith("v=") and int(d.split("=")[1]) < batch_id]
+        runs = [r[0] for r in updated.select("run_id").distinct().collect()]  # runs live this batch
+        if not runs:
+            return
         merged = updated
-        if previous:
-            old = spark.read.parquet(f"{pages_path}/v={max(previous):09d}")
+        if sinks.exists(spark, pages_path):
+            old = spark.read.parquet(pages_path).where(F.col("run_id").isin(runs))
             merged = old.join(updated, ["run_id", "query", "page"], "left_anti").unionByName(updated)
-        merged.write.mode("overwrite").parquet(f"{pages_path}/v={batch_id:09d}")
+        merged = merged.checkpoint(eager=True)          # the overwrite below reads these runs
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(pages_path))
 
+    checkpoint_dir(spark)
     query = (finals.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", f"{out}/_checkpoints/pages")
              .trigger(availableNow=True).start())
     _run(query)
-    versions = [d for d in sinks.child_dirs(spark, pages_path) if d.startswith("v=")]
-    if not versions:
+    if not sinks.exists(spark, pages_path):
         return spark.createDataFrame([], "run_id string, passed_count bigint, failed_count bigint")
-    state = spark.read.parquet(f"{pages_path}/{max(versions)}")
+    state = spark.read.parquet(pages_path)
     attempts = state.select("run_id", "query", "page", F.col("f.attempt").alias("attempt"),
                             F.col("f.fetched_at").alias("fetched_at"), F.col("f.fetch_id").alias("fetch_id"),
                             F.col("f.status").alias("status"), F.col("f.item_count").alias("item_count"),
