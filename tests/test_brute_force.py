@@ -60,7 +60,7 @@ def test_approximate_queries_meet_their_bounds(tables):
         if r.listing_id is not None:
             exact[r.card_id].add(r.listing_id)
     sketch_only = {r.card_id: r.distinct_listings
-                   for r in listing_audit.approx_distinct_listings(staged, exact_below=0).collect()}
+                   for r in listing_audit.approx_distinct_listings(staged, exact_below=0, recount_below=0).collect()}
     for card, ids in exact.items():
         assert abs(sketch_only[card] - len(ids)) <= 0.03 * len(ids)
     hybrid = {r.card_id: (r.row_count, r.distinct_listings)
