@@ -49,8 +49,11 @@ def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestio
     if pages is None:
         first = _fetch_and_keep(spark, spark.createDataFrame([(run_id, 1)], "key string, page int"),
                                 fetch, f"{root}/probe", partitions)
-        total = first.select(F.from_json("payload", _CATALOG_PAGE)["totalCount"]).first()[0]
-        pages = math.ceil((total or 0) / page_size)
+        probe = first.select("status", F.from_json("payload", _CATALOG_PAGE)["totalCount"].alias("total")).first()
+        if probe is None or probe.status != 200 or probe.total is None:
+            status = None if probe is None else probe.status
+            raise RuntimeError(f"catalogue pull {run_id}: page 1 failed (status {status}); cannot size the pull")
+        pages = math.ceil(probe.total / page_size)
     wanted = spark.range(1, pages + 1).select(F.lit(run_id).alias("key"), F.col("id").cast("int").alias("page"))
     ledger_path = lake.path(FAILED_PAGE_LEDGER)
     for round_no in range(backfill_rounds + 1):

@@ -71,3 +71,12 @@ def test_crawl_listings_merges_pages_and_lands_json(spark, tmp_lake):
     landed = raw.read_listing_json_lines(spark, f"{tmp_lake}/raw/listings")
     assert landed.where("card_id = 'a'").count() == 120 and landed.where("card_id = 'b'").count() == 0
     assert crawl.PAGE_SIZE == 50
+
+
+def test_ingest_catalog_fails_when_the_pull_cannot_be_sized(spark, tmp_lake):
+    import pytest
+
+    def down(key, page):  # a made-up service that is always unavailable
+        return 503, None
+    with pytest.raises(RuntimeError, match="cannot size the pull"):
+        ingest.ingest_catalog(spark, down, Lake(tmp_lake), "run-3", "2025-01-20")
