@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from slabstack.functions import required_path_date
 from slabstack.operators import catalog, history, listings, market, quality
 from slabstack.operators.listing_audit import quarantine_listing_items
+from slabstack.operators.stats import broadcast_if_small
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
 from slabstack.sources.schemas import (
@@ -270,12 +271,11 @@ def merge_card_history(spark: SparkSession, lake: Lake, ingestion_dates: list[st
 
 # ---- listing chain ---------------------------------------------------------------------------
 
-def _crawl_filter(crawls: list[tuple[str, str]]) -> F.Column:
-    cond = F.lit(False)
-    for p, i in crawls:
-        cond = cond | ((F.col("price_date") == F.lit(p).cast("date"))
-                       & (F.col("ingestion_date") == F.lit(i).cast("date")))
-    return cond
+def _only_crawls(spark: SparkSession, rows: DataFrame, crawls: list[tuple[str, str]]) -> DataFrame:
+    """Rows of the given (price_date, ingestion_date) crawls, as a semi-join to a crawl list."""
+    wanted = spark.createDataFrame(crawls, "price_date string, ingestion_date string").select(
+        F.col("price_date").cast("date"), F.col("ingestion_date").cast("date"))
+    return rows.join(broadcast_if_small(wanted), ["price_date", "ingestion_date"], "left_semi")
 
 
 def raw_crawls(raw_listings: DataFrame) -> list[tuple[str, str]]:
@@ -291,7 +291,7 @@ def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lak
     Logs kept and screened-out counts per crawl and writes the quarantine report beside
     the staging table. A crawl with no kept rows writes nothing. Returns the counts.
     """
-    raw = raw_listings if crawls is None else raw_listings.where(_crawl_filter(crawls))
+    raw = raw_listings if crawls is None else _only_crawls(spark, raw_listings, crawls)
     cards = _read_dimension(spark, lake, CARD_MASTER)
     staged = check_columns(listings.stage_listings(raw, cards), EBAY_LISTINGS)
     sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by)
@@ -315,7 +315,7 @@ def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -
     new = [c for c in raw_crawls(raw_listings) if c not in present]
     if new:
         cards = _read_dimension(spark, lake, CARD_MASTER)
-        staged = check_columns(listings.stage_listings(raw_listings.where(_crawl_filter(new)), cards),
+        staged = check_columns(listings.stage_listings(_only_crawls(spark, raw_listings, new), cards),
                                EBAY_LISTINGS)
         sinks.append_absent_partitions(spark, staged, path, EBAY_LISTINGS.partition_by)
     return _read(spark, lake, EBAY_LISTINGS)

@@ -94,3 +94,15 @@ def test_leaderboard_breaks_ties_by_card_id(spark):
     assert got == [(1, "s1-2", 9.0), (2, "s1-3", 9.0), (3, "s1-5", 9.0)]
     assert catalog.leaderboard(catalog.price_history_all(prices, variants).where(F.lit(False)),
                                variants, cards).count() == 0
+
+
+def test_price_fact_fallback_beyond_the_date_bound(spark, monkeypatch):
+    rows = [card(W1, "s1-4", prices={"holofoil": '{"market": 10}', "normal": '{"market": 1}'}),
+            card(W2, "s1-5", prices={"holofoil": '{"market": 3}'}),
+            card(W3, "s1-4", prices={"holofoil": '{"market": 12}'}, updated="2025/01/19")]
+    prices = catalog.stage_prices(catalog_df(spark, rows))
+    variants = catalog.variant_master(prices)
+    broadcast = sorted(tuple(r) for r in catalog.price_history_all(prices, variants).collect())
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_DATES", 1)
+    exploded = sorted(tuple(r) for r in catalog.price_history_all(prices, variants).collect())
+    assert exploded == broadcast and len(broadcast) == 8  # 3 + 3 + 2 variant-weeks
