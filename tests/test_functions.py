@@ -77,7 +77,7 @@ def test_whole_numbers_and_dates(spark):
     assert [d.isoformat() if d else None for d in got] == ["2025-01-06", "2025-01-27", None]
 
 
-def _reference_id(card_id, price_type):
+def _sha1_id(card_id, price_type):
     digest = hashlib.sha1(f"{card_id}|{price_type}".encode("utf-8")).digest()
     return int.from_bytes(digest, "big") % 10**18
 
@@ -87,6 +87,6 @@ def test_variant_ids_match_sha1(spark):
             ("c-0", "holofoil"), ("fée-1", "1stEditionHolofoil"), ("", "")]
     df = spark.createDataFrame(keys, "c string, p string")
     got = [r[0] for r in df.select(variant_id("c", "p")).collect()]
-    assert got == [_reference_id(c, p) for c, p in keys]
+    assert got == [_sha1_id(c, p) for c, p in keys]
     assert got[0] == 554250437804545204 and got[1] == 888773115668654269
     assert got[2] == 438999302482690995 and got[3] == 563979738065483747
