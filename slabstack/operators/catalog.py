@@ -227,9 +227,10 @@ def price_history_all(staged_prices: DataFrame, variants: DataFrame,
         filled = ranges.join(dates, cond, "inner")
     else:
         last = price_dates.agg(F.max("price_date")).scalar()
-        days = ranges.withColumn("price_date", F.explode(F.sequence(
-            F.col("ingestion_date"),
-            F.coalesce(F.date_sub("_until", 1), last))))
+        stop = F.coalesce(F.date_sub("_until", 1), last)
+        # sequence() counts down when stop < start; such a pull covers no requested date
+        days = ranges.withColumn("price_date", F.explode(F.when(
+            stop >= F.col("ingestion_date"), F.sequence(F.col("ingestion_date"), stop))))
         filled = days.join(price_dates, "price_date", "inner")
     return _history_columns(_with_variant_ids(filled.drop("_until"), variants),
                             F.col("price_date"))

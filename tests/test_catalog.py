@@ -106,3 +106,18 @@ def test_price_fact_fallback_beyond_the_date_bound(spark, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_BROADCAST_DATES", 1)
     exploded = sorted(tuple(r) for r in catalog.price_history_all(prices, variants).collect())
     assert exploded == broadcast and len(broadcast) == 8  # 3 + 3 + 2 variant-weeks
+
+
+def test_price_fact_for_chosen_dates_on_both_paths(spark, monkeypatch):
+    rows = [card(W1, "s1-4", prices={"holofoil": '{"market": 10}'}),
+            card(W3, "s1-4", prices={"holofoil": '{"market": 12}'}, updated="2025/01/19"),
+            card(W3, "s1-9", prices={"holofoil": '{"market": 7}'}, updated="2025/01/19")]
+    prices = catalog.stage_prices(catalog_df(spark, rows))
+    variants = catalog.variant_master(prices)
+    only_first = spark.createDataFrame([("2025-01-06",)], "d string").selectExpr("CAST(d AS DATE) AS price_date")
+    want = [("s1-4", 10.0)]
+    got = [(r.card_id, r.market_price) for r in catalog.price_history_all(prices, variants, only_first).collect()]
+    assert got == want
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_DATES", 0)
+    got = [(r.card_id, r.market_price) for r in catalog.price_history_all(prices, variants, only_first).collect()]
+    assert got == want
