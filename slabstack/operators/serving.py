@@ -152,7 +152,10 @@ def card_detail(requests: DataFrame, validated: DataFrame, details: DataFrame) -
     """The card-detail answer for every valid detail request."""
     ok = validated.where((F.col("route") == "card_detail") & (F.col("status") == 200)).select("request_id")
     asks = requests.join(ok, "request_id", "inner").select("request_id", "card_id")
-    return asks.join(details, "card_id", "inner").select(
+    # only the requested cards' details are built: the semi-join is pushed below the
+    # per-card aggregations where the optimizer can
+    wanted = details.join(asks.select("card_id").distinct(), "card_id", "left_semi")
+    return asks.join(wanted, "card_id", "inner").select(
         "request_id", "card", "latest_tcg_price", "tcg_price_history", "ebay_market")
 
 

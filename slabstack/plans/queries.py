@@ -57,9 +57,7 @@ def price_history_all_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def leaderboard_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The top-200 leaderboard of every week of the price fact."""
-    t = DerivedTables(spark, raw_dir)
-    catalog.assert_unique_ids(t.variants)
-    return t.leaderboard
+    return DerivedTables(spark, raw_dir).leaderboard
 
 
 # ---- listings ----------------------------------------------------------------------------

@@ -154,7 +154,7 @@ def market_summary_stream(spark: SparkSession, landing: str, cards: DataFrame,
 
 
 def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1, watermark: str | None = None) -> DataFrame:
     """Track listing-crawl outcomes as fetch-log files land; returns the latest counts.
 
     The final attempt of every listing page is streaming state (``max`` of a struct per
@@ -164,6 +164,9 @@ def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
     """
     pages_path = f"{out}/pages"
     fetches = _source(spark, landing, PAGE_FETCH, files_per_batch)
+    if watermark is not None:
+        # lets the state store forget pages once attempts older than this can no longer land
+        fetches = fetches.withWatermark("fetched_at", watermark)
     finals = (fetches.where(F.col("source") == "listings")
               .groupBy("run_id", "query", "page")
               .agg(F.max(F.struct("attempt", "fetched_at", "fetch_id", "status", "item_count")).alias("f")))

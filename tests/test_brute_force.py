@@ -80,3 +80,16 @@ def test_approximate_queries_meet_their_bounds(tables):
         n = len(values)
         allowed = {values[i - 1] for i in range(1, n + 1) if 0.49 * n <= i <= 0.51 * n + 1}
         assert approx[card] in allowed
+
+
+def test_card_detail_answers_equal_the_bulk_rows(spark, tables):
+    val = serving.validate_requests(tables.requests, tables.cards)
+    details = serving.card_detail_all(tables.cards, tables.history, tables.summary)
+    bulk = {r.card_id: tuple(r)[1:] for r in details.collect()}
+    asked = {r.request_id: r.card_id for r in tables.requests.where("route = 'card_detail'").collect()}
+    answers = serving.card_detail(tables.requests, val, details).collect()
+    assert answers
+    for a in answers:
+        assert tuple(a)[1:] == bulk[asked[a.request_id]]
+    ok = {r.request_id for r in val.where("route = 'card_detail' AND status = 200").collect()}
+    assert {a.request_id for a in answers} == ok
