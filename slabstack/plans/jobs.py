@@ -18,7 +18,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,10 +92,16 @@ def stage_catalog(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
         quarantine = check_columns(catalog.quarantine_cards(raw), CATALOG_QUARANTINE)
         check_not_null(cards, TCG_CARDS)
         check_not_null(prices, TCG_CARD_PRICES)
-        sinks.replace_partitions(cards, lake.path(TCG_CARDS), TCG_CARDS.partition_by)
-        sinks.replace_partitions(prices, lake.path(TCG_CARD_PRICES), TCG_CARD_PRICES.partition_by)
-        sinks.replace_partitions(quarantine, lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by)
-        counts = StagedCounts(cards.count(), prices.count(), quarantine.count())
+        # row counts are gathered while writing, not by extra passes
+        seen = {name: Observation(name) for name in ("cards", "prices", "quarantined")}
+        rows = F.count(F.lit(1)).alias("rows")
+        sinks.replace_partitions(cards.observe(seen["cards"], rows), lake.path(TCG_CARDS),
+                                 TCG_CARDS.partition_by)
+        sinks.replace_partitions(prices.observe(seen["prices"], rows), lake.path(TCG_CARD_PRICES),
+                                 TCG_CARD_PRICES.partition_by)
+        sinks.replace_partitions(quarantine.observe(seen["quarantined"], rows),
+                                 lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by)
+        counts = StagedCounts(*(seen[n].get["rows"] for n in ("cards", "prices", "quarantined")))
     finally:
         raw.unpersist()
     log.info("staged catalogue %s: %s", ingestion_date or "all pulls", counts)
