@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
-from slabstack.operators import catalog, history, listings, market, quality
+from slabstack.operators import catalog, crawl, history, listings, market, quality
 from slabstack.operators.listing_audit import quarantine_listing_items
 from slabstack.operators.stats import broadcast_if_small
 from slabstack.sources import lake as sinks
@@ -32,6 +32,7 @@ from slabstack.sources.schemas import (
     CARD_MASTER,
     CATALOG_QUARANTINE,
     EBAY_LISTINGS,
+    FAILED_PAGE_LEDGER,
     LISTING_QUARANTINE,
     MARKET_SNAPSHOT,
     MARKET_SUMMARY,
@@ -369,3 +370,21 @@ def weekly_market_refresh(spark: SparkSession, raw_listings: DataFrame, lake: La
 def land_listing_json(raw_listings: DataFrame, path: str) -> None:
     """Land raw listing rows as JSON Lines under ``price_date=/ingestion_date=`` folders."""
     sinks.write_json_lines(raw_listings, path, ["price_date", "ingestion_date"])
+
+
+# ---- fetch ledger ----------------------------------------------------------------------------
+
+def write_failed_page_ledger(spark: SparkSession, fetches: DataFrame, lake: Lake) -> DataFrame:
+    """Write the failed-page ledger of every catalogue pull with failures; returns it."""
+    ledger = check_columns(crawl.failed_page_ledger(fetches), FAILED_PAGE_LEDGER)
+    sinks.overwrite_table(spark, ledger, lake.path(FAILED_PAGE_LEDGER))
+    return _read_dimension(spark, lake, FAILED_PAGE_LEDGER)
+
+
+def reconcile_ledger(spark: SparkSession, fetches: DataFrame, lake: Lake) -> DataFrame:
+    """Replace each run's ledger record by the pages backfill has not recovered; a run whose
+    pages all recovered loses its record. Returns the ledger afterwards."""
+    current = _read_dimension(spark, lake, FAILED_PAGE_LEDGER)
+    still = check_columns(crawl.reconcile_backfill(current, fetches), FAILED_PAGE_LEDGER)
+    sinks.overwrite_table(spark, still, lake.path(FAILED_PAGE_LEDGER))
+    return _read_dimension(spark, lake, FAILED_PAGE_LEDGER)

@@ -19,11 +19,15 @@ from slabstack.sources import lake as sinks
 from slabstack.sources import raw
 from slabstack.sources.lake import Lake
 from slabstack.sources.schemas import (
+    CARD_MASTER,
+    CATALOG_QUARANTINE,
     EBAY_LISTINGS,
+    LISTING_QUARANTINE,
     MARKET_SNAPSHOT,
     PRICE_HISTORY,
     TCG_CARD_PRICES,
     TCG_CARDS,
+    VARIANT_MASTER,
     WEEKLY_TOP_CARDS,
 )
 
@@ -31,8 +35,12 @@ from slabstack.sources.schemas import (
 # ---- catalogue ---------------------------------------------------------------------------
 
 def quarantine_catalog_records(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw catalogue records card staging rejects, with their null required fields."""
-    return catalog.quarantine_cards(DerivedTables(spark, raw_dir).raw_cards)
+    """Stage the catalogue and return the quarantine written beside the staged cards."""
+    t = DerivedTables(spark, raw_dir)
+    lake = _fresh_lake(spark, "catalog-quarantine")
+    jobs.stage_catalog(spark, t.raw_cards, lake)
+    return jobs._read(spark, lake, CATALOG_QUARANTINE)
+
 
 
 def catalog_null_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -41,13 +49,17 @@ def catalog_null_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_card_master(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The card dimension: each card's first-ingested staged record."""
-    return DerivedTables(spark, raw_dir).cards
+    """Build and write the card dimension (first-ingested record per card); return it."""
+    lake, _ = _catalog_lake(spark, raw_dir, "card-master", history=False)
+    return jobs._read_dimension(spark, lake, CARD_MASTER)
+
 
 
 def build_variant_master(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The price-variant dimension with stable SHA-1-derived ids."""
-    return DerivedTables(spark, raw_dir).variants
+    """Build and write the price-variant dimension with stable ids; return it."""
+    lake, _ = _catalog_lake(spark, raw_dir, "variant-master", history=False)
+    return jobs._read_dimension(spark, lake, VARIANT_MASTER)
+
 
 
 def price_history_all_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -56,11 +68,11 @@ def price_history_all_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def leaderboard_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The top-200 leaderboard of every week of the price fact."""
-    return DerivedTables(spark, raw_dir).leaderboard
+    """Write the top-200 leaderboard of every week, one partition per week; return it."""
+    lake, _ = _catalog_lake(spark, raw_dir, "leaderboard")
+    return jobs._read(spark, lake, WEEKLY_TOP_CARDS)
 
 
-# ---- listings ----------------------------------------------------------------------------
 
 def flatten_listing_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed listing fields of every raw search result."""
@@ -105,13 +117,21 @@ def market_snapshot_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def market_snapshot_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Confident listings of every crawl, one partition per crawl day."""
-    return DerivedTables(spark, raw_dir).snapshot_history
+    """Write the snapshot partition of every crawl day; return the snapshot table."""
+    lake, t = _catalog_lake(spark, raw_dir, "snapshots", history=False)
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    jobs.write_snapshots(spark, lake)
+    return jobs._read(spark, lake, MARKET_SNAPSHOT)
+
 
 
 def market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-card US-dollar listing market with exact median and graded split."""
-    return DerivedTables(spark, raw_dir).summary
+    """Stage listings, write snapshots and replace the market summary table; return it."""
+    lake, t = _catalog_lake(spark, raw_dir, "summary")
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    jobs.write_snapshots(spark, lake)
+    return jobs.rebuild_summary(spark, lake)
+
 
 
 def approx_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -314,9 +334,11 @@ def non_card_keyword_hits(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_listing_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw listing rows staging skips or that break the staged contract, with reasons."""
-    t = DerivedTables(spark, raw_dir)
-    return listing_audit.quarantine_listing_items(t.raw_listings, t.cards)
+    """Stage listings and return the quarantine report written beside them."""
+    lake, t = _catalog_lake(spark, raw_dir, "listing-quarantine", history=False)
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    return jobs._read(spark, lake, LISTING_QUARANTINE)
+
 
 
 def approx_distinct_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -347,14 +369,19 @@ def crawl_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def failed_page_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per catalogue pull with failures: the pages whose final attempt failed."""
-    return crawl.failed_page_ledger(DerivedTables(spark, raw_dir).fetches)
+    """Write the failed-page ledger of every catalogue pull with failures; return it."""
+    return jobs.write_failed_page_ledger(spark, DerivedTables(spark, raw_dir).fetches,
+                                         _fresh_lake(spark, "ledger"))
+
 
 
 def reconcile_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The ledger minus pages recovered by backfill."""
+    """Write the ledger, then replace it by the pages backfill did not recover; return it."""
     fetches = DerivedTables(spark, raw_dir).fetches
-    return crawl.reconcile_backfill(crawl.failed_page_ledger(fetches), fetches)
+    lake = _fresh_lake(spark, "reconcile")
+    jobs.write_failed_page_ledger(spark, fetches, lake)
+    return jobs.reconcile_ledger(spark, fetches, lake)
+
 
 
 def backfill_until_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
