@@ -305,10 +305,15 @@ def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lak
     report = check_columns(quarantine_listing_items(raw, cards), LISTING_QUARANTINE)
     sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by)
     counts = listings.screening_counts(raw, cards)
+    _log_screening(counts)
+    return counts
+
+
+def _log_screening(counts: DataFrame) -> None:
+    """Log kept and screened-out rows per crawl (one small row per crawl)."""
     for row in counts.collect():
         log.info("crawl %s/%s: kept %d, screened out %d", row.price_date, row.ingestion_date,
                  row.kept_count, row.dropped_count)
-    return counts
 
 
 def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -> DataFrame:
@@ -322,9 +327,10 @@ def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -
     new = [c for c in raw_crawls(raw_listings) if c not in present]
     if new:
         cards = _read_dimension(spark, lake, CARD_MASTER)
-        staged = check_columns(listings.stage_listings(_only_crawls(spark, raw_listings, new), cards),
-                               EBAY_LISTINGS)
+        rows = _only_crawls(spark, raw_listings, new)
+        staged = check_columns(listings.stage_listings(rows, cards), EBAY_LISTINGS)
         sinks.append_absent_partitions(spark, staged, path, EBAY_LISTINGS.partition_by)
+        _log_screening(listings.screening_counts(rows, cards))
     return _read(spark, lake, EBAY_LISTINGS)
 
 
