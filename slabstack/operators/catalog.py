@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slabstack.functions import parse_slash_date, required_path_date, variant_id
 from slabstack.operators import quality
-from slabstack.operators.stats import bounded_broadcast, top_n_per_group
+from slabstack.operators.stats import broadcast_if_small, top_n_per_group
 from slabstack.sources.schemas import TCG_CARD_PRICES, TCG_CARDS
 
 # Staged card columns that must be present, with the quarantine's names for them.
@@ -21,9 +21,6 @@ CARD_REQUIRED = ("card_id", "name", "supertype", "set_printedTotal", "number", "
 # Default leaderboard size; 3000 is the planned size.
 TOP_N = 200
 
-# Distinct price dates are one per weekly pull; beyond this many the as-of fill of the
-# price fact switches from a broadcast range join to an equi-join on exploded days.
-MAX_BROADCAST_DATES = 20_000
 
 
 def _card_fields(raw: DataFrame) -> list:
@@ -210,30 +207,27 @@ def price_history_all(staged_prices: DataFrame, variants: DataFrame,
                       price_dates: DataFrame | None = None) -> DataFrame:
     """The slices of :func:`price_history_slice` for every price date at once.
 
-    ``price_dates`` (column ``price_date``) defaults to every staged ingestion date. Each
-    variant's chosen row per pull is valid from its pull until the variant's next pull,
-    and every price date inside that range takes it: an as-of fill done as a range join
-    against the broadcast list of dates, whose size is checked first.
+    ``price_dates`` (column ``price_date``) restricts the result to those dates; by default
+    every staged pull date is a price date. Each variant's chosen row per pull is valid
+    from its pull until the variant's next pull. The pull dates are numbered once (a table
+    with one row per pull), each row's validity becomes a range of those numbers, and
+    ``explode(sequence(...))`` emits exactly the dates it covers, which an equi-join maps
+    back to dates: the work is proportional to the output, with no range join.
     """
-    if price_dates is None:
-        price_dates = staged_prices.select(F.col("ingestion_date").alias("price_date")).distinct()
     best = _best_per_pull(staged_prices)
-    nxt = Window.partitionBy("card_id", "price_type").orderBy("ingestion_date")
-    ranges = best.withColumn("_until", F.lead("ingestion_date").over(nxt))
-    dates = bounded_broadcast(price_dates, MAX_BROADCAST_DATES)
-    if dates is not None:
-        cond = ((dates["price_date"] >= ranges["ingestion_date"])
-                & (ranges["_until"].isNull() | (dates["price_date"] < ranges["_until"])))
-        filled = ranges.join(dates, cond, "inner")
-    else:
-        last = price_dates.agg(F.max("price_date")).scalar()
-        stop = F.coalesce(F.date_sub("_until", 1), last)
-        # sequence() counts down when stop < start; such a pull covers no requested date
-        days = ranges.withColumn("price_date", F.explode(F.when(
-            stop >= F.col("ingestion_date"), F.sequence(F.col("ingestion_date"), stop))))
-        filled = days.join(price_dates, "price_date", "inner")
-    return _history_columns(_with_variant_ids(filled.drop("_until"), variants),
-                            F.col("price_date"))
+    pulls = staged_prices.select(F.col("ingestion_date").alias("price_date")).distinct()
+    numbered = broadcast_if_small(
+        pulls.withColumn("_n", F.row_number().over(Window.orderBy("price_date"))))
+    last = numbered.agg(F.max("_n")).scalar()
+    starts = numbered.select(F.col("price_date").alias("ingestion_date"), F.col("_n").alias("_from"))
+    nxt = Window.partitionBy("card_id", "price_type").orderBy("_from")
+    ranges = best.join(starts, "ingestion_date").withColumn("_next", F.lead("_from").over(nxt))
+    covered = ranges.withColumn("_n", F.explode(F.sequence(
+        F.col("_from"), F.coalesce(F.col("_next") - 1, last))))
+    filled = covered.join(numbered, "_n").drop("_n", "_from", "_next")
+    if price_dates is not None:
+        filled = filled.join(broadcast_if_small(price_dates.select("price_date")), "price_date", "left_semi")
+    return _history_columns(_with_variant_ids(filled, variants), F.col("price_date"))
 
 
 def latest_top_cards(board: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -103,12 +103,13 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 MAX_CALENDAR_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CALENDAR_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is at most ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is at most ``max_rows`` (default
+    ``MAX_CALENDAR_ROWS``).
 
     For equi-joins only: past the bound the join falls back to Spark's own choice.
     """
-    hinted = bounded_broadcast(df, max_rows)
+    hinted = bounded_broadcast(df, MAX_CALENDAR_ROWS if max_rows is None else max_rows)
     return hinted if hinted is not None else df
 
 

@@ -96,19 +96,23 @@ def test_leaderboard_breaks_ties_by_card_id(spark):
                                variants, cards).count() == 0
 
 
-def test_price_fact_fallback_beyond_the_date_bound(spark, monkeypatch):
+def test_price_fact_without_broadcasts(spark, monkeypatch):
+    from slabstack.operators import stats
+
     rows = [card(W1, "s1-4", prices={"holofoil": '{"market": 10}', "normal": '{"market": 1}'}),
             card(W2, "s1-5", prices={"holofoil": '{"market": 3}'}),
             card(W3, "s1-4", prices={"holofoil": '{"market": 12}'}, updated="2025/01/19")]
     prices = catalog.stage_prices(catalog_df(spark, rows))
     variants = catalog.variant_master(prices)
     broadcast = sorted(tuple(r) for r in catalog.price_history_all(prices, variants).collect())
-    monkeypatch.setattr(catalog, "MAX_BROADCAST_DATES", 1)
+    monkeypatch.setattr(stats, "MAX_CALENDAR_ROWS", 0)
     exploded = sorted(tuple(r) for r in catalog.price_history_all(prices, variants).collect())
     assert exploded == broadcast and len(broadcast) == 8  # 3 + 3 + 2 variant-weeks
 
 
 def test_price_fact_for_chosen_dates_on_both_paths(spark, monkeypatch):
+    from slabstack.operators import stats
+
     rows = [card(W1, "s1-4", prices={"holofoil": '{"market": 10}'}),
             card(W3, "s1-4", prices={"holofoil": '{"market": 12}'}, updated="2025/01/19"),
             card(W3, "s1-9", prices={"holofoil": '{"market": 7}'}, updated="2025/01/19")]
@@ -118,6 +122,6 @@ def test_price_fact_for_chosen_dates_on_both_paths(spark, monkeypatch):
     want = [("s1-4", 10.0)]
     got = [(r.card_id, r.market_price) for r in catalog.price_history_all(prices, variants, only_first).collect()]
     assert got == want
-    monkeypatch.setattr(catalog, "MAX_BROADCAST_DATES", 0)
+    monkeypatch.setattr(stats, "MAX_CALENDAR_ROWS", 0)
     got = [(r.card_id, r.market_price) for r in catalog.price_history_all(prices, variants, only_first).collect()]
     assert got == want
