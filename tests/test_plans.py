@@ -52,3 +52,11 @@ def test_week_filter_prunes_fact_partitions(spark, tables, tmp_lake):
 def test_title_scoring_is_an_equi_join_on_the_searched_card(tables):
     text = plan(listings.known_card_rows(tables.raw_listings, tables.cards))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_price_fact_fill_has_no_range_or_cross_join(tables):
+    from slabstack.operators import catalog
+
+    text = plan(catalog.price_history_all(tables.staged_prices, tables.variants))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "explode" in text
