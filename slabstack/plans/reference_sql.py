@@ -363,3 +363,73 @@ SELECT a.card_id, a.price_date, a.card_price, avg(b.card_price) AS moving_avg_pr
 FROM priced a JOIN priced b ON a.card_id = b.card_id AND b.price_date <= a.price_date
   AND b.price_date > a.price_date - INTERVAL 28 DAY
 GROUP BY ALL"""
+
+_PER_PULL = """
+, per_pull AS (
+  SELECT card_id, ingestion_date, name AS card_name FROM staged_cards
+  QUALIFY row_number() OVER (PARTITION BY card_id, ingestion_date ORDER BY name NULLS FIRST,
+      supertype NULLS FIRST, set_printedTotal NULLS FIRST, number NULLS FIRST, rarity NULLS FIRST,
+      set_id NULLS FIRST, set_name NULLS FIRST, set_releaseDate NULLS FIRST,
+      image_small_url NULLS FIRST, image_large_url NULLS FIRST) = 1)"""
+CARD_RENAMES = _CAT + _PER_PULL + """
+, lagged AS (
+  SELECT card_id, ingestion_date, card_name AS new_name,
+         lag(ingestion_date) OVER w AS previous_ingestion_date, lag(card_name) OVER w AS previous_name
+  FROM per_pull WINDOW w AS (PARTITION BY card_id ORDER BY ingestion_date))
+SELECT card_id, ingestion_date, previous_ingestion_date, previous_name, new_name
+FROM lagged WHERE previous_ingestion_date IS NOT NULL AND new_name IS DISTINCT FROM previous_name"""
+DROPPED_VARIANTS = _CAT + """
+, pulls AS (SELECT ingestion_date, lead(ingestion_date) OVER (ORDER BY ingestion_date) AS next_date
+            FROM (SELECT DISTINCT ingestion_date FROM staged_prices)),
+present AS (SELECT DISTINCT card_id, price_type, ingestion_date FROM staged_prices)
+SELECT p.next_date AS ingestion_date, v.card_id, v.price_type,
+       EXISTS (SELECT 1 FROM staged_cards c WHERE c.card_id = v.card_id AND c.ingestion_date = p.next_date)
+         AS card_present
+FROM present v JOIN pulls p USING (ingestion_date)
+WHERE p.next_date IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM present n WHERE n.card_id = v.card_id AND n.price_type = v.price_type
+    AND n.ingestion_date = p.next_date)"""
+PRICE_TYPE_PIVOT = _CAT + """
+SELECT h.card_id, h.price_date,
+       max(market_price) FILTER (WHERE price_type = 'normal') AS normal_price,
+       max(market_price) FILTER (WHERE price_type = 'holofoil') AS holofoil_price,
+       max(market_price) FILTER (WHERE price_type = 'reverseHolofoil') AS reverse_holofoil_price,
+       max(market_price) FILTER (WHERE price_type = '1stEditionHolofoil') AS first_edition_holofoil_price,
+       count(*) FILTER (WHERE price_type NOT IN ('normal', 'holofoil', 'reverseHolofoil', '1stEditionHolofoil'))
+         AS other_type_count
+FROM price_history h JOIN variant_master v USING (card_price_variant_id)
+GROUP BY h.card_id, h.price_date"""
+DUPLICATE_CARD_RECORDS = _CAT + """
+SELECT card_id, ingestion_date, count(*) AS row_count,
+       count(DISTINCT (card_id, name, supertype, set_printedTotal, number, rarity, set_id, set_name,
+                       set_releaseDate, image_small_url, image_large_url, ingestion_date)) AS version_count
+FROM staged_cards GROUP BY ALL HAVING count(*) > 1"""
+RARITY_PRICE_STATS = _CAT + f"""
+, card_prices AS (
+  SELECT card_id, price_date, max(market_price) AS card_price FROM price_history
+  WHERE card_id IN (SELECT card_id FROM card_master) GROUP BY ALL)
+SELECT m.rarity, p.price_date, count(*) AS card_count, {_median("card_price")} AS median_price,
+       max(card_price) AS max_price
+FROM card_prices p JOIN card_master m USING (card_id) GROUP BY m.rarity, p.price_date"""
+LISTING_VS_TCG_PRICE = _LIST + """
+, latest AS (SELECT max(price_date) AS p FROM price_history),
+tcg AS (SELECT card_id, price_date, max(market_price) AS tcg_price FROM price_history
+        WHERE price_date = (SELECT p FROM latest) GROUP BY ALL)
+SELECT s.card_id, t.price_date, t.tcg_price, s.median_price AS median_listing_price,
+       CASE WHEN t.tcg_price <> 0 THEN s.median_price / t.tcg_price - 1 END AS premium_ratio
+FROM market_summary s JOIN tcg t USING (card_id) WHERE s.median_price IS NOT NULL"""
+PLAN_LISTING_SEARCHES = _CAT + """
+, top AS (SELECT * FROM leaderboard WHERE price_date = (SELECT max(price_date) FROM leaderboard) AND rank <= 10)
+SELECT t.card_id, CAST(g.page AS INTEGER) AS page, t.rank,
+       concat_ws(' ', m.card_name, m.card_number, m.set_name) AS q, 50 AS "limit",
+       CAST(g.page * 50 AS INTEGER) AS "offset", '183454' AS category_ids
+FROM top t LEFT JOIN card_master m USING (card_id), range(0, 4) AS g(page)"""
+NON_CARD_KEYWORD_HITS = _LIST + """
+, titles AS (SELECT title_normalized AS t FROM features WHERE card_id IN (SELECT card_id FROM card_master)),
+words AS (SELECT unnest(['proxy', 'fan art', 'fanart', 'fan made', 'fanmade', 'custom', 'fake', 'unofficial',
+    'replica', 'reprint', 'sticker', 'poster', 'print', 'display', 'art case', 'artwork case', 'gold foil',
+    'goldfoil', 'custom foil', 'rainbow foil', 'orange foil']) AS keyword)
+SELECT keyword, (SELECT count(*) FROM titles WHERE contains(t, keyword)) AS title_count FROM words
+UNION ALL
+SELECT 'colour foil', count(*) FROM titles
+WHERE regexp_matches(t, '(?:^| )(?:gold|silver|orange|blue|red|green|pink|purple|rainbow) ?foil(?: |$)')"""

@@ -53,6 +53,14 @@ PAIRS = {
     "card_listings_all": (q.card_listings_all, ref.CARD_LISTINGS_ALL),
     "failed_page_ledger": (q.failed_page_ledger, ref.FAILED_PAGE_LEDGER),
     "graded_premium": (q.graded_premium, ref.GRADED_PREMIUM),
+    "card_renames": (q.card_renames, ref.CARD_RENAMES),
+    "dropped_variants": (q.dropped_variants, ref.DROPPED_VARIANTS),
+    "price_type_pivot": (q.price_type_pivot, ref.PRICE_TYPE_PIVOT),
+    "duplicate_card_records": (q.duplicate_card_records, ref.DUPLICATE_CARD_RECORDS),
+    "rarity_price_stats": (q.rarity_price_stats, ref.RARITY_PRICE_STATS),
+    "listing_vs_tcg_price": (q.listing_vs_tcg_price, ref.LISTING_VS_TCG_PRICE),
+    "plan_listing_searches": (q.plan_listing_searches, ref.PLAN_LISTING_SEARCHES),
+    "non_card_keyword_hits": (q.non_card_keyword_hits, ref.NON_CARD_KEYWORD_HITS),
     "card_price_moving_average": (q.card_price_moving_average, ref.CARD_PRICE_MOVING_AVERAGE),
 }
 
