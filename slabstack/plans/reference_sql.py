@@ -433,3 +433,70 @@ SELECT keyword, (SELECT count(*) FROM titles WHERE contains(t, keyword)) AS titl
 UNION ALL
 SELECT 'colour foil', count(*) FROM titles
 WHERE regexp_matches(t, '(?:^| )(?:gold|silver|orange|blue|red|green|pink|purple|rainbow) ?foil(?: |$)')"""
+
+CATALOG_NULL_REPORT = _CAT + """
+, card_nulls AS (
+  SELECT 'tcg_cards' AS table_name, c.column_name, ingestion_date, count(*) AS null_count
+  FROM card_candidates,
+       unnest([CASE WHEN card_id IS NULL THEN 'card_id' END, CASE WHEN name IS NULL THEN 'name' END,
+               CASE WHEN supertype IS NULL THEN 'supertype' END,
+               CASE WHEN set_printedTotal IS NULL THEN 'set_printedTotal' END,
+               CASE WHEN number IS NULL THEN 'number' END, CASE WHEN set_id IS NULL THEN 'set_id' END,
+               CASE WHEN set_name IS NULL THEN 'set_name' END]) AS c(column_name)
+  WHERE c.column_name IS NOT NULL GROUP BY ALL),
+price_nulls AS (
+  SELECT 'tcg_card_prices' AS table_name, c.column_name, ingestion_date, count(*) AS null_count
+  FROM price_candidates,
+       unnest([CASE WHEN card_id IS NULL THEN 'card_id' END, CASE WHEN price_type IS NULL THEN 'price_type' END,
+               CASE WHEN market IS NULL OR isnan(market) THEN 'market' END,
+               CASE WHEN tcg_update_date IS NULL THEN 'tcg_update_date' END]) AS c(column_name)
+  WHERE c.column_name IS NOT NULL GROUP BY ALL)
+SELECT * FROM card_nulls UNION ALL SELECT * FROM price_nulls"""
+APPROX_TOP_LISTED_CARDS = _LIST + """
+SELECT card_id, CAST(row_number() OVER (ORDER BY count(*) DESC, card_id) AS INTEGER) AS rank,
+       count(*) AS estimated_count
+FROM staged_listings GROUP BY card_id QUALIFY rank <= 20"""
+QUARANTINED_LISTING_ITEMS = _LIST + """
+SELECT f.card_id, f.price_date, f.ingestion_date, f.listing_id, f.raw_title AS title,
+       list_filter([CASE WHEN f.is_non_card THEN 'non_card' END,
+                    CASE WHEN f.currency IS NULL THEN 'null_currency' END,
+                    CASE WHEN f.listing_id IS NULL THEN 'null_listing_id' END,
+                    CASE WHEN f.listing_url IS NULL THEN 'null_listing_url' END,
+                    CASE WHEN f.price_value IS NULL THEN 'null_price_value' END,
+                    CASE WHEN f.card_id NOT IN (SELECT card_id FROM card_master) THEN 'unknown_card' END],
+                   lambda x: x IS NOT NULL) AS reasons
+FROM features2 f
+WHERE f.is_non_card OR f.currency IS NULL OR f.listing_id IS NULL OR f.listing_url IS NULL
+   OR f.price_value IS NULL OR f.card_id NOT IN (SELECT card_id FROM card_master)"""
+RECONCILED_LEDGER = FAILED_PAGE_LEDGER.replace("SELECT 'catalog' AS source, run_id", ", ledger AS (SELECT 'catalog' AS source, run_id", 1) + """)
+, recovered AS (SELECT DISTINCT run_id, page FROM page_fetches
+                WHERE source = 'catalog' AND mode = 'backfill' AND status = 200),
+left_pages AS (SELECT l.source, l.run_id, p.page FROM ledger l, unnest(l.failed_pages) AS p(page)
+               WHERE NOT EXISTS (SELECT 1 FROM recovered r WHERE r.run_id = l.run_id AND r.page = p.page))
+SELECT source, run_id, list_sort(list(DISTINCT page)) AS failed_pages FROM left_pages GROUP BY ALL"""
+FETCH_POLICY_AUDIT = """
+WITH ordered AS (
+  SELECT *, sum(CASE WHEN attempt = 1 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY source, run_id, mode, query, page ORDER BY fetched_at, attempt, fetch_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq
+  FROM page_fetches),
+positioned AS (
+  SELECT *, row_number() OVER (PARTITION BY source, run_id, mode, query, page, seq
+                               ORDER BY fetched_at, attempt, fetch_id) AS pos,
+         (status = 200 OR (status IS NOT NULL AND status NOT IN (404, 429, 504))) AS terminal
+  FROM ordered),
+sequences AS (
+  SELECT source, run_id, mode, query, page, seq, min(fetched_at) AS started_at, count(*) AS attempts,
+         arg_max_null(status, pos) AS final_status, bool_and(attempt = pos) AS numbered,
+         count(*) FILTER (WHERE terminal) AS terminal_rows,
+         arg_max_null(terminal, pos) AS last_terminal
+  FROM positioned GROUP BY ALL)
+SELECT source, run_id, mode, query, page, started_at, CAST(attempts AS INTEGER) AS attempts,
+       CAST(final_status AS INTEGER) AS final_status,
+       CASE WHEN NOT numbered OR terminal_rows - CASE WHEN last_terminal THEN 1 ELSE 0 END > 0 OR attempts > 5
+              THEN 'violation'
+            WHEN final_status = 200 THEN 'ok'
+            WHEN final_status IS NOT NULL AND final_status NOT IN (404, 429, 504) THEN 'failed_fast'
+            WHEN attempts = 5 THEN 'gave_up'
+            ELSE 'violation' END AS outcome
+FROM sequences"""

@@ -53,6 +53,11 @@ PAIRS = {
     "card_listings_all": (q.card_listings_all, ref.CARD_LISTINGS_ALL),
     "failed_page_ledger": (q.failed_page_ledger, ref.FAILED_PAGE_LEDGER),
     "graded_premium": (q.graded_premium, ref.GRADED_PREMIUM),
+    "catalog_null_report": (q.catalog_null_report, ref.CATALOG_NULL_REPORT),
+    "approx_top_listed_cards": (q.approx_top_listed_cards, ref.APPROX_TOP_LISTED_CARDS),
+    "quarantine_listing_items": (q.quarantine_listing_items, ref.QUARANTINED_LISTING_ITEMS),
+    "reconcile_backfill": (q.reconcile_backfill, ref.RECONCILED_LEDGER),
+    "fetch_policy_audit": (q.fetch_policy_audit, ref.FETCH_POLICY_AUDIT),
     "card_renames": (q.card_renames, ref.CARD_RENAMES),
     "dropped_variants": (q.dropped_variants, ref.DROPPED_VARIANTS),
     "price_type_pivot": (q.price_type_pivot, ref.PRICE_TYPE_PIVOT),
