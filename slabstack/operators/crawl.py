@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstack.operators.catalog import latest_top_cards
+from slabstack.operators.stats import null_safe_join
 from slabstack.sources.schemas import INT, STRING, struct
 
 # Statuses worth retrying; a null status is a network error and is retried too.
@@ -96,7 +97,8 @@ def merge_result_pages(fetches: DataFrame, page_size: int = PAGE_SIZE,
     searches = fetches.where(F.col("source") == "listings").select("run_id", "query").distinct()
     per_search = pages.groupBy("run_id", "query").agg(F.map_from_entries(F.collect_list(
         F.struct("page", F.struct("status", "item_count")))).alias("_pages"))
-    per_search = searches.join(per_search, ["run_id", "query"], "left")
+    # a search with a null query is a search of its own: match it null-safely
+    per_search = null_safe_join(searches, per_search, ["run_id", "query"], "left")
 
     start = F.struct(F.lit(0).alias("taken"), F.lit(0).alias("used"),
                      F.lit(False).alias("failed"), F.lit(False).alias("stopped"))

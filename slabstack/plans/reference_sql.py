@@ -500,3 +500,35 @@ SELECT source, run_id, mode, query, page, started_at, CAST(attempts AS INTEGER)
             WHEN attempts = 5 THEN 'gave_up'
             ELSE 'violation' END AS outcome
 FROM sequences"""
+
+MERGED_RESULT_PAGES = """
+WITH RECURSIVE finals AS (
+  SELECT run_id, query, page,
+         arg_max_null(status, (attempt, fetched_at, fetch_id)) AS status,
+         arg_max_null(item_count, (attempt, fetched_at, fetch_id)) AS item_count
+  FROM page_fetches WHERE source = 'listings' AND page < 10 GROUP BY ALL),
+searches AS (SELECT DISTINCT run_id, query FROM page_fetches WHERE source = 'listings'),
+walk(run_id, query, page, taken, used, failed, stopped) AS (
+  SELECT run_id, query, 0, 0, 0, false, false FROM searches
+  UNION ALL
+  SELECT run_id, query, page + 1,
+         CASE WHEN bad OR items = 0 THEN taken ELSE taken + least(items, lim) END,
+         CASE WHEN bad OR items = 0 THEN used ELSE used + 1 END,
+         bad,
+         bad OR items = 0 OR items < lim
+  FROM (
+    SELECT w.run_id, w.query, w.page, w.taken, w.used,
+           (f.page IS NULL OR f.status IS NULL OR f.status <> 200) AS bad,
+           coalesce(f.item_count, 0) AS items, least(50, 200 - w.taken) AS lim
+    FROM walk w LEFT JOIN finals f
+      ON f.run_id = w.run_id AND f.query IS NOT DISTINCT FROM w.query AND f.page = w.page
+    WHERE NOT w.stopped AND w.page < 10 AND w.taken < 200))
+SELECT run_id, query, CAST(arg_max(used, page) AS INTEGER) AS pages_used,
+       CAST(arg_max(taken, page) AS INTEGER) AS item_total, NOT arg_max(failed, page) AS complete
+FROM walk GROUP BY run_id, query"""
+CRAWL_OUTCOMES = MERGED_RESULT_PAGES.replace(
+    "SELECT run_id, query, CAST(arg_max(used, page) AS INTEGER) AS pages_used,",
+    ", merged AS (SELECT run_id, query, CAST(arg_max(used, page) AS INTEGER) AS pages_used,", 1) + """)
+SELECT run_id, count(*) FILTER (WHERE complete) AS passed_count,
+       count(*) FILTER (WHERE NOT complete) AS failed_count
+FROM merged GROUP BY run_id"""

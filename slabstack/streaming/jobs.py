@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstack.operators import catalog, crawl, listings, market
+from slabstack.operators.stats import null_safe_join
 from slabstack.session import checkpoint_dir
 from slabstack.sources import lake as sinks
 from slabstack.sources.schemas import (
@@ -178,7 +179,8 @@ def crawl_outcomes_stream(spark: SparkSession, landing: str, out: str,
         merged = updated
         if sinks.exists(spark, pages_path):
             old = spark.read.parquet(pages_path).where(F.col("run_id").isin(runs))
-            merged = old.join(updated, ["run_id", "query", "page"], "left_anti").unionByName(updated)
+            kept = null_safe_join(old, updated, ["run_id", "query", "page"], "left_anti")
+            merged = kept.unionByName(updated)
         merged = merged.checkpoint(eager=True)          # the overwrite below reads these runs
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(pages_path))

@@ -53,6 +53,8 @@ PAIRS = {
     "card_listings_all": (q.card_listings_all, ref.CARD_LISTINGS_ALL),
     "failed_page_ledger": (q.failed_page_ledger, ref.FAILED_PAGE_LEDGER),
     "graded_premium": (q.graded_premium, ref.GRADED_PREMIUM),
+    "merge_result_pages": (q.merge_result_pages, ref.MERGED_RESULT_PAGES),
+    "crawl_outcomes": (q.crawl_outcomes, ref.CRAWL_OUTCOMES),
     "catalog_null_report": (q.catalog_null_report, ref.CATALOG_NULL_REPORT),
     "approx_top_listed_cards": (q.approx_top_listed_cards, ref.APPROX_TOP_LISTED_CARDS),
     "quarantine_listing_items": (q.quarantine_listing_items, ref.QUARANTINED_LISTING_ITEMS),
