@@ -532,3 +532,32 @@ CRAWL_OUTCOMES = MERGED_RESULT_PAGES.replace(
 SELECT run_id, count(*) FILTER (WHERE complete) AS passed_count,
        count(*) FILTER (WHERE NOT complete) AS failed_count
 FROM merged GROUP BY run_id"""
+
+LATEST_MARKET_SNAPSHOT = _LIST + """
+, latest AS (SELECT max(price_date) AS p FROM staged_listings),
+latest_day AS (SELECT max(ingestion_date) AS d FROM staged_listings WHERE price_date = (SELECT p FROM latest))
+SELECT listing_id, card_id, price_value, currency, condition, is_graded, title_match_confidence, title,
+       listing_url, ingestion_date
+FROM staged_listings
+WHERE price_date = (SELECT p FROM latest) AND ingestion_date = (SELECT d FROM latest_day)
+  AND title_match_confidence IN ('high', 'medium') AND listing_id IS NOT NULL AND card_id IS NOT NULL"""
+NEW_AND_ENDED_LISTINGS = _LIST + """
+, seen AS (SELECT DISTINCT price_date, ingestion_date, card_id, listing_id FROM staged_listings
+           WHERE listing_id IS NOT NULL),
+crawls AS (SELECT price_date, ingestion_date,
+                  lag(price_date) OVER w AS prev_price_date, lag(ingestion_date) OVER w AS prev_ingestion_date
+           FROM (SELECT DISTINCT price_date, ingestion_date FROM staged_listings)
+           WINDOW w AS (ORDER BY ingestion_date, price_date)),
+pairs AS (
+  SELECT c.price_date, c.ingestion_date, s.card_id, s.listing_id, 1 AS now, 0 AS before
+  FROM crawls c JOIN seen s USING (price_date, ingestion_date) WHERE c.prev_price_date IS NOT NULL
+  UNION ALL
+  SELECT c.price_date, c.ingestion_date, s.card_id, s.listing_id, 0, 1
+  FROM crawls c JOIN seen s ON s.price_date = c.prev_price_date AND s.ingestion_date = c.prev_ingestion_date),
+flags AS (SELECT price_date, ingestion_date, card_id, listing_id, max(now) AS now, max(before) AS before
+          FROM pairs GROUP BY ALL)
+SELECT price_date, ingestion_date, card_id,
+       count(*) FILTER (WHERE now = 1 AND before = 0) AS new_count,
+       count(*) FILTER (WHERE now = 0 AND before = 1) AS ended_count,
+       count(*) FILTER (WHERE now = 1 AND before = 1) AS continuing_count
+FROM flags GROUP BY ALL"""

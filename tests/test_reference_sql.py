@@ -53,6 +53,9 @@ PAIRS = {
     "card_listings_all": (q.card_listings_all, ref.CARD_LISTINGS_ALL),
     "failed_page_ledger": (q.failed_page_ledger, ref.FAILED_PAGE_LEDGER),
     "graded_premium": (q.graded_premium, ref.GRADED_PREMIUM),
+    "stage_new_crawls": (q.stage_new_crawls, ref.STAGED_LISTINGS),
+    "market_snapshot": (q.market_snapshot, ref.LATEST_MARKET_SNAPSHOT),
+    "new_and_ended_listings": (q.new_and_ended_listings, ref.NEW_AND_ENDED_LISTINGS),
     "merge_result_pages": (q.merge_result_pages, ref.MERGED_RESULT_PAGES),
     "crawl_outcomes": (q.crawl_outcomes, ref.CRAWL_OUTCOMES),
     "catalog_null_report": (q.catalog_null_report, ref.CATALOG_NULL_REPORT),
