@@ -2,8 +2,8 @@
 screening, quarantine, coverage and approximate counts.
 
 Nothing here pairs every listing of a group with every other: shared listings become a
-star of edges to the group's smallest card, and connected components come from
-label propagation over those edges.
+star of edges to the group's smallest card, and groups are the connected components of
+those edges.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstack.functions import text
+from slabstack.operators.components import connected_components
 from slabstack.operators.listings import CONFIDENT_TIERS, CRAWL, listing_rows
 from slabstack.operators.stats import broadcast_if_small
-from slabstack.session import checkpoint_dir
 
 # Relative standard error asked of the distinct-count sketch; Spark picks 2^15 registers,
 # an actual error near 0.6%, so 3% is about five standard errors.
@@ -24,7 +24,6 @@ DISTINCT_RSD = 0.007
 EXACT_BELOW = 1_000
 RECOUNT_BELOW = 200
 TOP_K = 20
-MAX_COMPONENT_ROUNDS = 64
 
 
 def listing_persistence(staged: DataFrame) -> DataFrame:
@@ -81,50 +80,20 @@ def cross_card_listings(staged: DataFrame) -> DataFrame:
             .where(F.col("card_count") >= 2))
 
 
-def _card_edges(staged: DataFrame) -> DataFrame:
-    """Undirected edges joining each card of a shared listing to that listing's smallest card."""
-    pairs = staged.where(F.col("listing_id").isNotNull()).select(
-        *CRAWL, "listing_id", "card_id").distinct()
-    hub = F.min("card_id").over(Window.partitionBy(*CRAWL, "listing_id"))
-    star = pairs.select("card_id", hub.alias("_hub")).where(F.col("card_id") != F.col("_hub")).distinct()
-    return (star.select(F.col("card_id").alias("src"), F.col("_hub").alias("dst"))
-            .unionByName(star.select(F.col("_hub").alias("src"), F.col("card_id").alias("dst")))
-            .distinct())
-
-
-def shared_listing_card_groups(staged: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+def shared_listing_card_groups(staged: DataFrame) -> DataFrame:
     """Connected components of the card graph whose edges are listings shared in a crawl.
 
-    Each round every card takes the smallest label among itself and its neighbours, then
-    jumps to its label's own label (pointer jumping), so long chains settle in a number
-    of rounds logarithmic in their length. Labels are checkpointed each round, keeping the
-    lineage one round deep; the loop ends when no label changes.
+    A shared listing joins each of its cards to the listing's smallest card, which connects
+    the same cards as joining them all to each other.
     """
-    spark = staged.sparkSession
-    checkpoint_dir(spark)
-    edges = _card_edges(staged).checkpoint(eager=True)
-    labels = (edges.select(F.col("src").alias("card_id")).distinct()
-              .withColumn("label", F.col("card_id")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        offers = (edges.join(labels, edges.src == labels.card_id)
-                  .groupBy(F.col("dst").alias("card_id")).agg(F.min("label").alias("offer")))
-        hopped = labels.join(offers, "card_id", "left").select(
-            "card_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        parent = hopped.select(F.col("card_id").alias("_l"), F.col("label").alias("_grand"))
-        jumped = hopped.join(parent, hopped.label == parent._l, "left").select(
-            "card_id", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-        updated = (jumped.join(labels.withColumnRenamed("label", "_old"), "card_id")
-                   .select("card_id", "label", (F.col("label") < F.col("_old")).alias("_moved"))
-                   .checkpoint(eager=True))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return (labels.select("card_id", F.col("label").alias("group_id"), size.alias("group_size"))
-            .where(F.col("group_size") >= 2))
+    pairs = staged.where(F.col("listing_id").isNotNull()).select(*CRAWL, "listing_id", "card_id")
+    hubs = pairs.groupBy(*CRAWL, "listing_id").agg(
+        F.min("card_id").alias("hub"), F.max("card_id").alias("_last")).where("hub != _last")
+    links = pairs.join(hubs, [*CRAWL, "listing_id"]).select("card_id", "hub")
+    groups = connected_components(links, "card_id", "hub")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("card_id"), F.col("component").alias("group_id"), "group_size")
 
 
 def listing_price_drops(staged: DataFrame) -> DataFrame:

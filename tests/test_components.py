@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from slabstack.operators.components import connected_components
 from slabstack.operators.listing_audit import shared_listing_card_groups
 from slabstack.sources.schemas import EBAY_LISTINGS
 
@@ -46,3 +47,17 @@ def test_components_match_union_find(spark):
     got = {r.card_id: (r.group_id, r.group_size) for r in shared_listing_card_groups(_staged(spark, pairs)).collect()}
     assert got == _union_find(pairs)
     assert got["c040"] == ("c000", 41) and "y" not in got and "q1" not in got
+
+
+def test_long_chain_with_its_smallest_card_at_the_far_end(spark):
+    day = date(2025, 1, 7)
+    order = [f"c{i:03d}" for i in range(1, 200)] + ["c000"]
+    pairs = [(c, f"l{i}", day) for i in range(199) for c in order[i:i + 2]]
+    got = {(r.group_id, r.group_size) for r in shared_listing_card_groups(_staged(spark, pairs)).collect()}
+    assert got == {("c000", 200)}
+
+
+def test_loops_nulls_and_an_empty_graph(spark):
+    edges = spark.createDataFrame([(1, 1), (2, None), (None, 3), (5, 4), (4, 5), (5, 4)], "a long, b long")
+    assert sorted(map(tuple, connected_components(edges, "a", "b").collect())) == [(4, 4), (5, 4)]
+    assert connected_components(edges.where("a > 9"), "a", "b").count() == 0
