@@ -14,9 +14,11 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words a worker remembers at once, about 150 bytes each.
@@ -165,19 +167,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text") ->
 
     A null text counts as empty and has no ids. The vocabulary file must be on every node.
     """
-    from pyspark.sql import functions as F
-
     @F.pandas_udf("array<int>")
     def ids(texts):
         own = codec(vocabulary)
-        return texts.map(lambda text: own.encode(text or ""))
+        return texts.map(lambda text: np.array(own.encode(text or ""), np.int32))
     return docs.withColumn("ids", ids(text_column))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> DataFrame:
     """``encoded`` with ``text`` made from its token ids; null ids give a null text."""
-    from pyspark.sql import functions as F
-
     @F.pandas_udf("string")
     def text(rows):
         own = codec(vocabulary)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slabstack.llm.packing import pack, part_count, run_starts, schema, unpack
 from slabstack.llm.words import WordHashes, mix, windows
-from slabstack.session import checkpoint_dir
+from slabstack.session import run_folder
 
 WINDOW = 50
 PAIR_ROUNDS = 3
@@ -27,7 +27,7 @@ PAIR_ROUNDS = 3
 #: a run of two, then a symbol of up to 2, 4 and 8 words in the pair rounds.
 EDGE = 2 + sum(2 << r for r in range(PAIR_ROUNDS))
 CORE = WINDOW - 2 * EDGE  # 18 words, more than the longest symbol of 16
-SYMBOL = {"name": "u8", "node": "i8", "start": "u4", "size": "u1"}
+SYMBOL = {"low": "u4", "high": "u2", "node": "i8", "start": "u4", "size": "u1"}
 SHARED = {"node": "i8", "start": "u4", "size": "u1"}
 PLACE = {"window": "u8", "doc": "i8", "node": "i8", "start": "u4"}
 REPEAT = {"node": "i8", "start": "u4"}
@@ -67,8 +67,9 @@ def _name(parts: int):
                     rows.append((node, *symbols(words)))
             if rows:
                 names = np.concatenate([r[1] for r in rows])
-                yield from pack(names % np.uint64(parts), parts, {
-                    "name": names, "node": np.repeat(np.array([r[0] for r in rows], "i8"), [len(r[1]) for r in rows]),
+                yield from pack(((names >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16), parts, {
+                    "low": names.astype("u4"), "high": (names >> np.uint64(32)).astype("u2"),
+                    "node": np.repeat(np.array([r[0] for r in rows], "i8"), [len(r[1]) for r in rows]),
                     "start": np.concatenate([r[2] for r in rows]), "size": np.concatenate([r[3] for r in rows])})
     return name
 
@@ -80,12 +81,13 @@ def _empty(columns: dict[str, str]) -> pa.Table:
 def _shared(parts: int):
     def shared(table: pa.Table) -> pa.Table:
         """The symbols that at least two texts have."""
-        name, node, start, size = unpack(table, SYMBOL)
+        low, high, node, start, size = unpack(table, SYMBOL)
+        name = low | high.astype("u8") << np.uint64(32)
         order = np.argsort(name, kind="stable")
         starts = run_starts(name[order])
         held = node[order]
         several = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
-        kept = order[np.repeat(several, np.diff(np.append(starts, len(order))))]
+        kept = np.sort(order[np.repeat(several, np.diff(np.append(starts, len(order))))])  # texts in order compress well
         rows = list(pack(node[kept] % parts, parts, {"node": node[kept], "start": start[kept], "size": size[kept]}))
         return pa.Table.from_batches(rows) if rows else _empty(SHARED)
     return shared
@@ -123,7 +125,7 @@ def _first_places(parts: int):
         order = np.argsort(window, kind="stable")
         starts = run_starts(window[order])
         least = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(np.append(starts, len(order))))
-        kept = order[doc[order] > least]
+        kept = np.sort(order[doc[order] > least])
         rows = list(pack(node[kept] % parts, parts, {"node": node[kept], "start": start[kept]}))
         return pa.Table.from_batches(rows) if rows else _empty(REPEAT)
     return first_places
@@ -164,7 +166,6 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     ``with_text``). A null text has no words. Repeated rows stay; a window in two rows of one
     id is no repeat. Texts and windows are told apart by 64-bit hashes.
     """
-    checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
     ids = texts.select("doc_id", "node")
     firsts = ids.groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -193,10 +194,13 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept", "node", "text", "starts", "ends"]
     kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64(), pa.string(), pa.binary(), pa.binary()]
     settled = (texts.join(marks, ["doc_id", "node"], "left").select("doc_id", "node", "text", "copy", "starts", "ends")
-               .mapInArrow(settle, f"{RESULT}, node long, text string, starts binary, ends binary").checkpoint())
+               .mapInArrow(settle, f"{RESULT}, node long, text string, starts binary, ends binary"))
+    folder = run_folder(docs.sparkSession, "repeats")  # Parquet takes less room than a checkpoint
+    settled.write.parquet(folder)
+    settled = docs.sparkSession.read.parquet(folder)
     open_texts = settled.where("node is not null").select("doc_id", "node", "text", "starts", "ends")
 
-    repeats = (open_texts.dropDuplicates(["doc_id", "node"]).mapInArrow(_windows(parts), schema(PLACE))
+    repeats = (open_texts.select("doc_id", "node", "text", "starts", "ends").mapInArrow(_windows(parts), schema(PLACE))
                .groupBy("part").applyInArrow(_first_places(parts), schema(REPEAT))
                .groupBy("part").applyInArrow(_repeats, SPANS))
 
