@@ -16,13 +16,6 @@ from slabstack.operators.components import connected_components
 from slabstack.operators.listings import CONFIDENT_TIERS, CRAWL, listing_rows
 from slabstack.operators.stats import broadcast_if_small
 
-# Relative standard error asked of the distinct-count sketch; Spark picks 2^15 registers,
-# an actual error near 0.6%, so 3% is about five standard errors.
-DISTINCT_RSD = 0.007
-# Cards with fewer rows than this count distinct listings exactly; larger cards use the
-# sketch unless its estimate falls below RECOUNT_BELOW.
-EXACT_BELOW = 1_000
-RECOUNT_BELOW = 200
 TOP_K = 20
 
 
@@ -181,28 +174,15 @@ def crawl_coverage(leaderboard: DataFrame, staged: DataFrame) -> DataFrame:
                     F.coalesce("crawl_count", zero).alias("crawl_count")))
 
 
-def approx_distinct_listings(staged: DataFrame, rsd: float = DISTINCT_RSD,
-                             exact_below: int = EXACT_BELOW, recount_below: int = RECOUNT_BELOW) -> DataFrame:
-    """Per card: exact row count and distinct listing ids, estimated where that pays.
+def approx_distinct_listings(staged: DataFrame) -> DataFrame:
+    """Per card: its row count and number of distinct listing ids.
 
-    Row counts per card combine map-side. Cards with fewer than ``exact_below`` rows (most
-    cards) count their distinct ``(card, listing)`` pairs exactly; only larger cards carry
-    a HyperLogLog++ sketch, so sketch buffers exist for a few groups instead of one per
-    card and partition. A large card whose estimate falls below ``recount_below`` is
-    recounted exactly, because a sketch's relative error is worst on small sets.
+    Rows are first reduced to one for each card and listing, which spreads a card with many
+    listings over all tasks, so the exact count costs no more than a sketch of every card.
     """
-    counts = staged.groupBy("card_id").agg(F.count(F.lit(1)).alias("row_count"))
-    large = counts.where(F.col("row_count") >= exact_below).select("card_id")
-    ids = staged.where(F.col("listing_id").isNotNull()).select("card_id", "listing_id")
-    sketched = (ids.join(large, "card_id", "left_semi").groupBy("card_id")
-                .agg(F.approx_count_distinct("listing_id", rsd).alias("_n")))
-    recount = sketched.where(F.col("_n") < recount_below).select("card_id")
-    exact_cards = ids.join(large, "card_id", "left_anti").unionByName(ids.join(recount, "card_id", "left_semi"))
-    exact = exact_cards.distinct().groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
-    estimates = sketched.where(F.col("_n") >= recount_below).unionByName(exact)
-    return (counts.join(estimates, "card_id", "left")
-            .select("card_id", "row_count",
-                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("distinct_listings")))
+    pairs = staged.groupBy("card_id", "listing_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy("card_id").agg(F.sum("_rows").alias("row_count"),
+                                        F.count("listing_id").alias("distinct_listings"))
 
 
 def approx_top_listed_cards(staged: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -25,8 +25,14 @@ MIN_TERM_CHARS = 2
 GRAM = 2  # n-gram size of the search index
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter: no final sigma, and a plain i for the dotted capital."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def _limit_value(limit: Column) -> Column:
-    digits = limit.rlike(r"^-?[0-9]+$")
+    """The number a limit states; null if it is no number or too long for one."""
+    digits = limit.rlike(r"^-?[0-9]+\z")
     return F.when(limit.isNull(), F.lit(DEFAULT_LIMIT)).when(digits, limit.try_cast("long"))
 
 
@@ -43,16 +49,17 @@ def validate_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
     df = requests.join(found, "request_id", "left")
 
     value = _limit_value(F.col("limit"))
-    limit_ok = value.isNotNull() & (value <= MAX_LIMIT)
+    negative = F.col("limit").rlike(r"^-[0-9]+\z")  # however long, it is at most the maximum
+    limit_ok = F.coalesce(negative | (value <= MAX_LIMIT), value <= MAX_LIMIT, F.lit(False))
     route = F.col("route")
     search_ok = F.col("q").isNotNull() & (F.length("q") >= MIN_TERM_CHARS) & limit_ok
-    listings_ok = limit_ok & (value >= 1) & (F.col("sort").isNull() | F.col("sort").isin(*SORTS))
+    listings_ok = limit_ok & F.coalesce(value >= 1, F.lit(False)) & (F.col("sort").isNull() | F.col("sort").isin(*SORTS))
     status = (F.when(route == "search", F.when(search_ok, 200).otherwise(422))
               .when(route == "card_detail", F.when(F.col("_known"), 200).otherwise(404))
               .when(route == "card_listings", F.when(listings_ok, 200).otherwise(422)))
     df = df.withColumn("status", status.cast("int"))
     ok = F.col("status") == 200
-    effective_limit = F.when(ok & route.isin("search", "card_listings"), value.cast("int"))
+    effective_limit = F.when(ok & route.isin("search", "card_listings"), value.try_cast("int"))
     effective_sort = F.when(ok & (route == "card_listings"),
                             F.coalesce(F.col("sort"), F.lit(DEFAULT_SORT)))
     return df.select("request_id", "route", "status", effective_limit.alias("effective_limit"),
@@ -83,7 +90,7 @@ def _pattern_grams(pattern: Column) -> Column:
 def card_name_grams(cards: DataFrame) -> DataFrame:
     """The search index: (gram, card_id) for every bigram and character of each lower-cased
     card name, plus the empty gram."""
-    lowered = F.lower(F.col("card_name"))
+    lowered = simple_lower(F.col("card_name"))
     grams = F.array_union(F.array_union(_grams(lowered, GRAM), _grams(lowered, 1)),
                           F.array(F.lit("")))
     return cards.select("card_id", F.explode(grams).alias("gram"))
@@ -99,7 +106,7 @@ def search_cards(requests: DataFrame, validated: DataFrame, cards: DataFrame) ->
                           & (F.col("effective_limit") >= 1))
           .select("request_id", "effective_limit"))
     asks = requests.join(ok, "request_id", "inner").select(
-        "request_id", "effective_limit", F.lower(F.col("q")).alias("pattern"))
+        "request_id", "effective_limit", simple_lower(F.col("q")).alias("pattern"))
 
     patterns = asks.select("pattern").distinct()
     index = card_name_grams(cards)
@@ -110,7 +117,7 @@ def search_cards(requests: DataFrame, validated: DataFrame, cards: DataFrame) ->
     candidates = rarest.join(index, "gram", "inner").join(
         cards.select("card_id", "card_name", "set_name", "card_number", "image_small_url"),
         "card_id", "inner")
-    matched = candidates.where(sql_like_contains(F.lower(F.col("card_name")), F.col("pattern")))
+    matched = candidates.where(sql_like_contains(simple_lower(F.col("card_name")), F.col("pattern")))
     first = top_n_per_group(matched, ["pattern"],
                             [F.col("card_name").asc(), F.col("card_id").asc()],
                             MAX_LIMIT, rank_col="rank", salt_on=["card_id"])

@@ -5,10 +5,10 @@ prices, both dimensions, the price fact, the leaderboard, staged listings, snaps
 the summary) as lazy ``DataFrame`` objects. Each table is built once per instance, so a
 query that needs a table twice shares one plan node and Spark reuses its exchanges.
 The intermediates several tables share (staged prices, whose JSON price maps feed the
-fact, both dimensions and the list of weeks; the card dimension; the price fact; the
-scored listings) are checkpointed to the session's checkpoint folder on first use: later steps
-read them back instead of re-parsing the raw JSON and re-running the title regexes, and
-the lineage a lost executor would replay stays short. Production jobs read the
+fact, both dimensions and the list of weeks; the card dimension; the price fact) are checkpointed to the session's checkpoint folder on first use: later steps
+read them back instead of re-parsing the raw JSON, and the lineage a lost executor would
+replay stays short. Staged listings stay lazy, so a query scans only the listing columns it
+uses. Production jobs read the
 materialised lake tables instead; see :mod:`slabstack.plans.jobs`.
 """
 
@@ -80,7 +80,7 @@ class DerivedTables:
     # listing chain
     @cached_property
     def staged_listings(self) -> DataFrame:
-        return materialize(listings.stage_listings(self.raw_listings, self.cards))
+        return listings.stage_listings(self.raw_listings, self.cards)
 
     @cached_property
     def snapshot_history(self) -> DataFrame:

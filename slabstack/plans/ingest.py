@@ -10,6 +10,7 @@ after an executor is lost and a rerun would fetch again.
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,21 @@ _CARD_FIELDS = RAW_CATALOG_CARD[1:]
 _CATALOG_PAGE = f"struct<data: array<{_CARD_FIELDS.simpleString()}>, totalCount: int>"
 
 
+def back_off(attempt: int) -> None:
+    """Wait five seconds more after each failed attempt."""
+    time.sleep(5 * attempt)
+
+
 def _fetch_and_keep(spark: SparkSession, requests: DataFrame, fetch, path: str,
-                    partitions: int | None) -> DataFrame:
-    crawl.fetch_pages(requests, fetch, partitions).write.mode("overwrite").parquet(path)
+                    partitions: int | None, wait=None) -> DataFrame:
+    crawl.fetch_pages(requests, fetch, partitions, wait=wait or back_off).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestion_date: str,
                    pages: int | None = None, page_size: int = CATALOG_PAGE_SIZE,
-                   backfill_rounds: int = BACKFILL_ROUNDS, partitions: int | None = None) -> DataFrame:
+                   backfill_rounds: int = BACKFILL_ROUNDS, partitions: int | None = None,
+                   wait=None) -> DataFrame:
     """Pull every catalogue page, land its cards, and backfill failed pages.
 
     ``pages`` defaults to ``ceil(totalCount / page_size)`` read from page 1. Cards of each
@@ -41,14 +48,15 @@ def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestio
     ``raw/catalog/cards/ingestion_date=<d>/<round>/``, readable by
     :func:`~slabstack.sources.raw.read_catalog_json_lines`. The failed-page ledger is
     written after the full round and replaced after each backfill round, which retries
-    only the pages still failing and keeps the pull's run id. Returns the final ledger
+    only the pages still failing and keeps the pull's run id; other runs' records stay.
+    ``wait(attempt)`` runs between attempts at a page, by default :func:`back_off`. Returns the final ledger
     (no row when every page arrived).
     """
     root = f"{lake.root.rstrip('/')}/ingestion/catalog/{run_id}"
     cards_root = f"{lake.root.rstrip('/')}/raw/catalog/cards/ingestion_date={ingestion_date}"
     if pages is None:
         first = _fetch_and_keep(spark, spark.createDataFrame([(run_id, 1)], "key string, page int"),
-                                fetch, f"{root}/probe", partitions)
+                                fetch, f"{root}/probe", partitions, wait)
         probe = first.select("status", F.from_json("payload", _CATALOG_PAGE)["totalCount"].alias("total")).first()
         if probe is None or probe.status != 200 or probe.total is None:
             status = None if probe is None else probe.status
@@ -58,7 +66,7 @@ def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestio
     ledger_path = lake.path(FAILED_PAGE_LEDGER)
     for round_no in range(backfill_rounds + 1):
         label = "full" if round_no == 0 else f"backfill-{round_no}"
-        results = _fetch_and_keep(spark, wanted, fetch, f"{root}/{label}", partitions)
+        results = _fetch_and_keep(spark, wanted, fetch, f"{root}/{label}", partitions, wait)
         cards = (results.where(F.col("status") == 200)
                  .select(F.explode(F.from_json("payload", _CATALOG_PAGE)["data"]).alias("c"))
                  .select("c.*"))
@@ -67,15 +75,16 @@ def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestio
         ledger = (failed.groupBy(F.col("key").alias("run_id"))
                   .agg(F.array_sort(F.collect_set("page")).alias("failed_pages"))
                   .select(F.lit("catalog").alias("source"), "run_id", "failed_pages"))
-        sinks.overwrite_table(spark, ledger, ledger_path)
+        others = sinks.read_versioned(spark, ledger_path, FAILED_PAGE_LEDGER.schema).where(F.col("run_id") != run_id)
+        sinks.overwrite_table(spark, others.unionByName(ledger), ledger_path)
         wanted = failed.select("key", "page")
         if wanted.limit(1).count() == 0:
             break
-    return sinks.read_versioned(spark, ledger_path, FAILED_PAGE_LEDGER.schema)
+    return sinks.read_versioned(spark, ledger_path, FAILED_PAGE_LEDGER.schema).where(F.col("run_id") == run_id)
 
 
 def crawl_listings(spark: SparkSession, fetch, lake: Lake, plan: DataFrame, price_date: str,
-                   ingestion_date: str, partitions: int | None = None) -> DataFrame:
+                   ingestion_date: str, partitions: int | None = None, wait=None) -> DataFrame:
     """Fetch the planned search pages, merge them by the stop rules, land the results.
 
     ``plan`` is :func:`~slabstack.operators.crawl.plan_listing_searches` output; ``fetch``
@@ -86,7 +95,7 @@ def crawl_listings(spark: SparkSession, fetch, lake: Lake, plan: DataFrame, pric
     """
     run = f"{lake.root.rstrip('/')}/ingestion/listings/{price_date}_{ingestion_date}"
     requests = plan.select(F.col("card_id").alias("key"), "page")
-    results = _fetch_and_keep(spark, requests, fetch, f"{run}/pages", partitions)
+    results = _fetch_and_keep(spark, requests, fetch, f"{run}/pages", partitions, wait)
     parsed = results.withColumn("items", F.from_json("payload", SEARCH_RESULT)["itemSummaries"])
     log = parsed.select(
         F.lit("listings").alias("source"), F.lit(f"{price_date}_{ingestion_date}").alias("run_id"),
@@ -101,6 +110,7 @@ def crawl_listings(spark: SparkSession, fetch, lake: Lake, plan: DataFrame, pric
              .join(merged.select("card_id", "item_total"), "card_id")
              .where(F.col("rank") < F.col("item_total")))
     rows = taken.select("card_id", F.lit(price_date).cast("date").alias("price_date"),
-                        F.lit(ingestion_date).cast("date").alias("ingestion_date"), "item.*")
+                        F.lit(ingestion_date).cast("date").alias("ingestion_date"), "item.*",
+                        F.current_timestamp().cast("timestamp_ntz").alias("landed_at"))
     sinks.write_json_lines(rows, f"{lake.root.rstrip('/')}/raw/listings", ["price_date", "ingestion_date"])
     return merged.select("card_id", "pages_used", "item_total", "complete")

@@ -337,6 +337,9 @@ def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -
 def write_snapshots(spark: SparkSession, lake: Lake, latest_only: bool = False) -> list[str]:
     """Write the snapshot partition of each staged crawl day that lacks one.
 
+    A day with several crawls is always rewritten from all of them, as a snapshot does not
+    tell which of them it holds.
+
     With ``latest_only`` the latest crawl's partition is replaced instead, as one weekly
     run does. Returns the crawl days written.
     """
@@ -346,14 +349,14 @@ def write_snapshots(spark: SparkSession, lake: Lake, latest_only: bool = False)
         snap = check_columns(listings.market_snapshot(staged), MARKET_SNAPSHOT)
         sinks.replace_partitions(snap, path, MARKET_SNAPSHOT.partition_by)
         return [r[0].isoformat() for r in snap.select("ingestion_date").distinct().collect()]
-    days = set(sinks.nested_partition_values(spark, lake.path(EBAY_LISTINGS),
-                                             ["price_date", "ingestion_date"]))
+    days = [day for _, day in sinks.nested_partition_values(
+        spark, lake.path(EBAY_LISTINGS), ["price_date", "ingestion_date"])]
     have = set(sinks.partition_values(spark, path, "ingestion_date"))
-    missing = sorted({i for _, i in days} - have)
+    missing = sorted({day for day in days if day not in have or days.count(day) > 1})
     if missing:
         rows = staged.where(F.col("ingestion_date").isin(*[F.lit(d).cast("date") for d in missing]))
         snap = check_columns(listings.market_snapshot_history(rows), MARKET_SNAPSHOT)
-        sinks.append_absent_partitions(spark, snap, path, MARKET_SNAPSHOT.partition_by)
+        sinks.replace_partitions(snap, path, MARKET_SNAPSHOT.partition_by)
     return missing
 
 

@@ -450,16 +450,15 @@ def weekly_top_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the leaderboard partition of the latest price week and return it."""
     lake, _ = _catalog_lake(spark, raw_dir, "weekly-top", history=False)
     jobs.backfill_price_history(spark, lake)
-    latest = max(jobs.staged_price_dates(spark, lake))
-    jobs.write_leaderboard(spark, lake, latest)
+    if dates := jobs.staged_price_dates(spark, lake):
+        jobs.write_leaderboard(spark, lake, max(dates))
     return jobs._read(spark, lake, WEEKLY_TOP_CARDS)
 
 
 def weekly_catalog_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Run the weekly catalogue chain for the latest pull, twice; returns its leaderboard."""
+    """Run the weekly catalogue chain for the latest pull; returns its leaderboard."""
     t = DerivedTables(spark, raw_dir)
     lake = _fresh_lake(spark, "catalog-refresh")
-    jobs.weekly_catalog_refresh(spark, t.raw_cards, lake)
     return jobs.weekly_catalog_refresh(spark, t.raw_cards, lake)
 
 
@@ -508,9 +507,8 @@ def market_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def weekly_market_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Run the weekly listing chain twice over a full catalogue build; returns the summary."""
+    """Run the weekly listing chain over a full catalogue build; returns the summary."""
     lake, t = _catalog_lake(spark, raw_dir, "market-refresh")
-    jobs.weekly_market_refresh(spark, t.raw_listings, lake)
     return jobs.weekly_market_refresh(spark, t.raw_listings, lake)
 
 

@@ -111,9 +111,9 @@ def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,
                              partition_by: list[str] | tuple[str, ...]) -> list[tuple[str, ...]]:
     """Append only the partitions of ``df`` whose values are not yet on disk.
 
-    Returns the partition value tuples that were skipped. Each write is one job, and a
-    job commits its partitions together, so a crash leaves either the whole new partition
-    or none of it.
+    Returns the partition value tuples that were skipped. New partitions are staged aside and
+    moved into place whole when the job commits, so a crash leaves no half partition that a
+    later run would take for complete.
     """
     present = set(nested_partition_values(spark, path, list(partition_by)))
     if present:
@@ -124,7 +124,7 @@ def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,
         # one row per partition folder already written; broadcast while that list is small
         keys = F.broadcast(keys) if len(present) <= _BROADCAST_PARTITIONS else keys
         df = df.join(keys, cond, "left_anti")
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    replace_partitions(df, path, partition_by)
     return sorted(present)
 
 

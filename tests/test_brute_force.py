@@ -59,13 +59,9 @@ def test_approximate_queries_meet_their_bounds(tables):
         rows[r.card_id] += 1
         if r.listing_id is not None:
             exact[r.card_id].add(r.listing_id)
-    sketch_only = {r.card_id: r.distinct_listings
-                   for r in listing_audit.approx_distinct_listings(staged, exact_below=0, recount_below=0).collect()}
-    for card, ids in exact.items():
-        assert abs(sketch_only[card] - len(ids)) <= 0.03 * len(ids)
-    hybrid = {r.card_id: (r.row_count, r.distinct_listings)
+    counted = {r.card_id: (r.row_count, r.distinct_listings)
               for r in listing_audit.approx_distinct_listings(staged).collect()}
-    assert all(hybrid[c] == (rows[c], len(exact.get(c, ()))) for c in rows if len(exact.get(c, ())) < 100)
+    assert counted == {c: (n, len(exact.get(c, ()))) for c, n in rows.items()}
     top = listing_audit.approx_top_listed_cards(staged, k=5).collect()
     ranked = sorted(rows.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert [(r.card_id, r.estimated_count) for r in top] == ranked

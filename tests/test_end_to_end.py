@@ -51,7 +51,7 @@ def test_raw_json_to_served_answers(spark, tmp_lake):
     lake = Lake(tmp_lake)
     service = catalogue({"2025-01-06": 1.0, "2025-01-13": 2.0})
     for week in ("2025-01-06", "2025-01-13"):
-        assert ingest.ingest_catalog(spark, service, lake, f"run-{week}", week).count() == 0
+        assert ingest.ingest_catalog(spark, service, lake, f"run-{week}", week, wait=lambda attempt: None).count() == 0
     raw_cards = raw.read_catalog_json_lines(spark, f"{tmp_lake}/raw/catalog/cards")
     jobs.full_catalog_build(spark, raw_cards, lake, n=10)
     board = jobs._read(spark, lake, WEEKLY_TOP_CARDS)
@@ -62,7 +62,7 @@ def test_raw_json_to_served_answers(spark, tmp_lake):
     cards = jobs._read_dimension(spark, lake, CARD_MASTER)
     plan = crawl.plan_listing_searches(board, cards, n=3)
     assert plan.count() == 12 and plan.first().q.startswith("Wyvern 11")
-    outcome = ingest.crawl_listings(spark, marketplace(), lake, plan, "2025-01-13", "2025-01-14")
+    outcome = ingest.crawl_listings(spark, marketplace(), lake, plan, "2025-01-13", "2025-01-14", wait=lambda attempt: None)
     assert sorted(r.item_total for r in outcome.collect()) == [30, 30, 30]
 
     landed = raw.read_listing_json_lines(spark, f"{tmp_lake}/raw/listings")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from slabstack.operators import crawl
 from slabstack.plans import ingest
 from slabstack.sources import raw
-from slabstack.sources.lake import Lake
+from slabstack.sources.lake import Lake, read_versioned
+from slabstack.sources.schemas import FAILED_PAGE_LEDGER
 
 
 def catalogue_service(marker, total=120, page_size=50, flaky=(2,), broken=()):
@@ -42,7 +43,7 @@ def catalogue_service(marker, total=120, page_size=50, flaky=(2,), broken=()):
 def test_ingest_catalog_backfills_until_clean(spark, tmp_lake):
     lake = Lake(tmp_lake)
     service = catalogue_service(f"{tmp_lake}-attempts")
-    ledger = ingest.ingest_catalog(spark, service, lake, "run-1", "2025-01-06")
+    ledger = ingest.ingest_catalog(spark, service, lake, "run-1", "2025-01-06", wait=lambda attempt: None)
     assert ledger.count() == 0  # page 2 gave up in the full round, recovered in backfill
     cards = raw.read_catalog_json_lines(spark, f"{tmp_lake}/raw/catalog/cards")
     assert cards.select("id").distinct().count() == 120
@@ -51,10 +52,19 @@ def test_ingest_catalog_backfills_until_clean(spark, tmp_lake):
 
 def test_ingest_catalog_keeps_pages_that_never_recover(spark, tmp_lake):
     ledger = ingest.ingest_catalog(spark, catalogue_service(f"{tmp_lake}-attempts", broken=(3,)), Lake(tmp_lake), "run-2",
-                                   "2025-01-13", pages=3)
+                                   "2025-01-13", pages=3, wait=lambda attempt: None)
     assert [(r.run_id, r.failed_pages) for r in ledger.collect()] == [("run-2", [3])]
 
 
+def test_each_pull_keeps_its_own_failed_pages(spark, tmp_lake):
+    lake = Lake(tmp_lake)
+    for run, page in (("run-4", 2), ("run-5", 3)):
+        service = catalogue_service(f"{tmp_lake}-{run}", broken=(page,))
+        ingest.ingest_catalog(spark, service, lake, run, "2025-01-13", pages=3, wait=lambda attempt: None)
+    kept = read_versioned(spark, lake.path(FAILED_PAGE_LEDGER), FAILED_PAGE_LEDGER.schema).collect()
+    assert {(r.run_id, *r.failed_pages) for r in kept} == {("run-4", 2), ("run-5", 3)}
+
+
 def test_crawl_listings_merges_pages_and_lands_json(spark, tmp_lake):
     def fetch(card_id, page):  # made-up search results: 120 items for a, a failed page 1 for b
         if card_id == "b" and page == 1:
@@ -66,7 +76,7 @@ def test_crawl_listings_merges_pages_and_lands_json(spark, tmp_lake):
 
     plan = spark.createDataFrame([(c, p) for c in ("a", "b") for p in range(4)], "card_id string, page int")
     out = {r.card_id: (r.pages_used, r.item_total, r.complete)
-           for r in ingest.crawl_listings(spark, fetch, Lake(tmp_lake), plan, "2025-01-06", "2025-01-07").collect()}
+           for r in ingest.crawl_listings(spark, fetch, Lake(tmp_lake), plan, "2025-01-06", "2025-01-07", wait=lambda attempt: None).collect()}
     assert out == {"a": (3, 120, True), "b": (1, 50, False)}
     landed = raw.read_listing_json_lines(spark, f"{tmp_lake}/raw/listings")
     assert landed.where("card_id = 'a'").count() == 120 and landed.where("card_id = 'b'").count() == 0
@@ -79,4 +89,4 @@ def test_ingest_catalog_fails_when_the_pull_cannot_be_sized(spark, tmp_lake):
     def down(key, page):  # a made-up service that is always unavailable
         return 503, None
     with pytest.raises(RuntimeError, match="cannot size the pull"):
-        ingest.ingest_catalog(spark, down, Lake(tmp_lake), "run-3", "2025-01-20")
+        ingest.ingest_catalog(spark, down, Lake(tmp_lake), "run-3", "2025-01-20", wait=lambda attempt: None)

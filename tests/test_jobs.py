@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from slabstack.operators import listings
 from slabstack.plans import jobs
 from slabstack.plans.derived import DerivedTables
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
-from slabstack.sources.schemas import CARD_MASTER, EBAY_LISTINGS, PRICE_HISTORY, TCG_CARDS, VARIANT_MASTER
+from slabstack.sources.schemas import CARD_MASTER, EBAY_LISTINGS, MARKET_SNAPSHOT, PRICE_HISTORY, TCG_CARDS, VARIANT_MASTER
 
 
 def _rows(df):
@@ -105,3 +106,17 @@ def test_serving_views_and_quality_reports(spark, tables, tmp_lake):
     assert quality.duplicate_keys(spark.table("card_master"), ["card_id"]).count() == 0
     assert quality.null_counts(tables.staged_prices, schemas.TCG_CARD_PRICES.required).count() == 0
     assert [r.problem for r in quality.column_report(tables.cards.drop("rarity"), schemas.CARD_MASTER).collect()] == ["missing"]
+
+
+def test_second_crawl_of_a_day_joins_its_snapshot(spark, tables, tmp_lake):
+    lake = Lake(tmp_lake)
+    jobs.full_catalog_build(spark, tables.raw_cards, lake)
+    day, week = tables.raw_listings.agg(F.min("ingestion_date"), F.min("price_date")).first()
+    first = tables.raw_listings.where((F.col("ingestion_date") == day) & (F.col("price_date") == week))
+    second = first.withColumn("price_date", F.date_sub("price_date", 7))
+    for crawl in (first, second):
+        jobs.stage_new_crawls(spark, crawl, lake)
+        jobs.write_snapshots(spark, lake)
+    want = listings.market_snapshot_history(jobs._read(spark, lake, EBAY_LISTINGS))
+    got = jobs._read(spark, lake, MARKET_SNAPSHOT)
+    assert got.count() > 0 and _rows(got.select(*want.columns)) == _rows(want)

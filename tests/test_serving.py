@@ -78,3 +78,20 @@ def test_card_listings_order_nulls_last_and_table_wide_latest(spark):
     assert sorted(got[1]) == [(1, "a", 5.0), (2, "b", 5.0), (3, "c", 9.0), (4, "a", None)]
     assert sorted(got[2]) == [(1, "c", 9.0), (2, "a", 5.0)]
     assert 3 not in got  # its only rows are in an older snapshot
+
+
+def test_limits_of_any_length_and_trailing_line_breaks(spark):
+    reqs = requests_df(spark, [
+        request(1, "search", q="dr", limit="-3000000000"), request(2, "search", q="dr", limit="5\n"),
+        request(3, "search", q="dr", limit="-" + "9" * 20), request(4, "search", q="dr", limit="9" * 20),
+        request(5, "card_listings", card_id="s1-1", limit="-" + "9" * 20)])
+    got = {r.request_id: r.status for r in serving.validate_requests(reqs, _cards(spark)).collect()}
+    assert got == {1: 200, 2: 422, 3: 200, 4: 422, 5: 422}
+
+
+def test_search_lowers_case_letter_by_letter(spark):
+    cards = catalog.card_master(catalog.stage_cards(catalog_df(spark, [
+        card(W1, "g1-1", name="\u039f\u03a3\u0391"), card(W1, "g1-2", name="D\u0130NO")])))
+    reqs = requests_df(spark, [request(1, "search", q="\u039f\u03a3"), request(2, "search", q="dino")])
+    found = serving.search_cards(reqs, serving.validate_requests(reqs, cards), cards).collect()
+    assert {(r.request_id, r.card_id) for r in found} == {(1, "g1-1"), (2, "g1-2")}
