@@ -7,6 +7,7 @@ table operations over every run at once: windows over one page's attempts, and a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -243,6 +244,8 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, partitions: int | None = None
                     attempt += 1
                     try:
                         status, payload = fetch(key, int(page))
+                        if status == 200:
+                            json.loads(payload)  # a body cut short counts as a network error
                         error = None if status == 200 else f"status {status}"
                     except Exception as exc:  # a network error: retried like 429
                         status, payload, error = None, None, str(exc)

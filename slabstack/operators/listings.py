@@ -171,3 +171,25 @@ def market_snapshot(staged: DataFrame) -> DataFrame:
 def market_snapshot_history(staged: DataFrame) -> DataFrame:
     """Confident rows of every crawl, as weekly runs leave the snapshot table."""
     return confident(staged)
+
+
+def rematch_rejected(raw: DataFrame, cards: DataFrame) -> DataFrame:
+    """Cards that a listing's title shows although its search was for another card.
+
+    Looks at single-card listings whose title was rejected for the searched card, or whose
+    searched card is not catalogued. A card matches if its number equals the title's and its
+    base name occurs in the title. ``set_match`` tells whether some title behind the match
+    names the card's set too. A title without a card number matches nothing.
+    """
+    known = card_match_keys(cards).withColumn("_known", F.lit(True))
+    rows = score(listing_rows(raw).where("NOT is_non_card AND listing_id IS NOT NULL AND title_card_number IS NOT NULL")
+                 .join(known, "card_id", "left"), keep=("title_card_number", "_known"))
+    # repeats and later crawls of a title add nothing, so they go before the join
+    titles = (rows.where(F.col("_known").isNull() | (F.col("title_match_confidence") == "reject"))
+              .select("listing_id", F.col("card_id").alias("searched_card_id"), "title_normalized",
+                      F.col("title_card_number").alias("card_number")).distinct())
+    shown = F.instr(F.col("title_normalized"), F.col("base_name")) > 0
+    set_match = (F.col("set_normalized") != "") & (F.instr(F.col("title_normalized"), F.col("set_normalized")) > 0)
+    return (titles.join(card_match_keys(cards).where("base_name != ''"), "card_number").where(shown)
+            .groupBy("listing_id", "searched_card_id", "card_id")
+            .agg(F.coalesce(F.bool_or(set_match), F.lit(False)).alias("set_match")))

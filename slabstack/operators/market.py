@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slabstack.operators.stats import exact_median, null_safe_join
+from slabstack.operators.listings import CONFIDENT_TIERS, CRAWL
+from slabstack.operators.stats import exact_median, median_of_ranks, null_safe_join, value_ranks
 
 SUMMARY_CURRENCY = "USD"
 
@@ -143,3 +144,44 @@ __all__ = [
     "listing_vs_tcg_price",
     "market_summary",
 ]
+
+
+def listing_price_vs_peers(staged: DataFrame) -> DataFrame:
+    """Each confident US-dollar listing of the latest crawl against its peers: the listings
+    of the same card in the same grade, itself included (ungraded counts as a grade).
+
+    Gives the number of peers, their exact median price, the listing's price as a share of
+    it (null if it is 0) and how many peers are cheaper. Repeated rows are kept and count.
+    Prices are ranked per distinct price, so listings are never paired with each other.
+    """
+    latest = staged.agg(F.max(F.struct(*CRAWL))).scalar()
+    rows = _usd(staged).where(
+        (F.struct(*CRAWL) == latest) & F.col("title_match_confidence").isin(*CONFIDENT_TIERS)
+        & F.col("listing_id").isNotNull() & F.col("price_value").isNotNull()
+    ).select("card_id", "listing_id", "grade_value", "price_value", "listing_url")
+    peers = ["card_id", "grade_value"]
+    ranks = value_ranks(rows, peers, "price_value")
+    medians = median_of_ranks(ranks, peers, "price_value", "peer_median")
+    places = null_safe_join(ranks, medians, peers).select(
+        *peers, "price_value", F.col("_n").alias("peer_count"), "peer_median",
+        F.col("_below").alias("cheaper_count"))
+    ratio = F.try_divide("price_value", "peer_median")
+    return null_safe_join(rows, places, [*peers, "price_value"]).select(
+        *rows.columns, "peer_count", "peer_median", ratio.alias("price_ratio"), "cheaper_count")
+
+
+def summary_changes(added: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How snapshot rows that were added changed the summary of the cards they belong to.
+
+    A card without a summary before had 0 listings and no median. Added rows that the
+    summary leaves out, such as other currencies, give no card.
+    """
+    def figures(summary: DataFrame, name: str) -> DataFrame:
+        return summary.select("card_id", F.col("listing_count").alias(f"{name}_listing_count"),
+                              F.col("median_price").alias(f"{name}_median_price"))
+
+    counts = _usd(added).groupBy("card_id").agg(F.count(F.lit(1)).alias("added_count"))
+    return (counts.join(figures(before, "old"), "card_id", "left").join(figures(after, "new"), "card_id", "left")
+            .select("card_id", "added_count",
+                    F.coalesce("old_listing_count", F.lit(0).cast("long")).alias("old_listing_count"),
+                    "new_listing_count", "old_median_price", "new_median_price"))

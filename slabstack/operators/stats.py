@@ -19,20 +19,19 @@ from slabstack.session import checkpoint_dir
 SALT_BUCKETS = 32
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median of non-null ``value`` per group of ``keys``; mean of the two middles.
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct non-null ``value`` of a group of ``keys`` with the ranks that it holds.
 
-    A group may hold a third of all rows, so no task ever sees a whole group:
+    Returns ``keys``, ``value`` and three counts: ``_below`` rows of the group hold a smaller
+    value, ``_upto`` a smaller or equal one, and ``_n`` any. A group may hold a third of all
+    rows, so no task ever sees a whole group:
 
     1. rows collapse to distinct ``(keys, value)`` pairs with a count (map-side combine);
     2. the pairs are range-partitioned on ``(keys, value)``, so a hot group spans many
        partitions, each a contiguous slice of its sorted values; the result is
        checkpointed so partition ids stay fixed if a stage is recomputed;
     3. a running count inside each ``(group, partition)`` slice plus the total of the
-       group's earlier slices gives every value its rank interval;
-    4. only the one or two values holding the middle ranks survive to the final group-by.
-
-    Groups whose values are all null get no row; join the result back with a left join.
+       group's earlier slices gives every value its ranks.
     """
     keys = list(keys)
     counted = (df.where(F.col(value).isNotNull())
@@ -52,21 +51,33 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "m
 
     within = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = null_safe_join(ranged.withColumn("_upto", F.sum("_c").over(within)),
+    ranked = null_safe_join(ranged.withColumn("_run", F.sum("_c").over(within)),
                             offsets, [*keys, "_pid"])
-    hi = F.col("_upto") + F.col("_offset")          # 1-based rank of the value's last copy
-    lo = hi - F.col("_c")                            # ranks (lo, hi] hold this value
+    upto = F.col("_run") + F.col("_offset")
+    return ranked.select(*keys, value, (upto - F.col("_c")).alias("_below"), upto.alias("_upto"), "_n")
+
+
+def median_of_ranks(ranks: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+    """The median of each group from :func:`value_ranks`; only the one or two values that
+    hold the middle ranks reach the group-by."""
     lower_mid = F.floor((F.col("_n") + 1) / 2)
     upper_mid = F.floor(F.col("_n") / 2) + 1
-    holds_lower = (lo < lower_mid) & (lower_mid <= hi)
-    holds_upper = (lo < upper_mid) & (upper_mid <= hi)
-    middles = ranked.where(holds_lower | holds_upper)
-    return (middles.groupBy(*keys)
+    holds_lower = (F.col("_below") < lower_mid) & (lower_mid <= F.col("_upto"))
+    holds_upper = (F.col("_below") < upper_mid) & (upper_mid <= F.col("_upto"))
+    return (ranks.where(holds_lower | holds_upper).groupBy(*keys)
             .agg(F.max(F.when(holds_lower, F.col(value))).alias("_lower"),
                  F.max(F.when(holds_upper, F.col(value))).alias("_upper"))
             .select(*keys, ((F.col("_lower") + F.col("_upper")) / 2).alias(alias)))
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact median of non-null ``value`` per group of ``keys``; mean of the two middles.
+
+    Groups whose values are all null get no row; join the result back with a left join.
+    """
+    return median_of_ranks(value_ranks(df, keys, value), keys, value, alias)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (group keys may be null)."""

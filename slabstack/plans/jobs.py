@@ -96,12 +96,14 @@ def stage_catalog(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
         # row counts are gathered while writing, not by extra passes
         seen = {name: Observation(name) for name in ("cards", "prices", "quarantined")}
         rows = F.count(F.lit(1)).alias("rows")
+        pulls = raw.select(required_path_date(F.col("source_file")).cast("string")).distinct().collect()
+        pulls = [tuple(pull) for pull in pulls]
         sinks.replace_partitions(cards.observe(seen["cards"], rows), lake.path(TCG_CARDS),
-                                 TCG_CARDS.partition_by)
+                                 TCG_CARDS.partition_by, pulls)
         sinks.replace_partitions(prices.observe(seen["prices"], rows), lake.path(TCG_CARD_PRICES),
-                                 TCG_CARD_PRICES.partition_by)
+                                 TCG_CARD_PRICES.partition_by, pulls)
         sinks.replace_partitions(quarantine.observe(seen["quarantined"], rows),
-                                 lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by)
+                                 lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by, pulls)
         counts = StagedCounts(*(seen[n].get["rows"] for n in ("cards", "prices", "quarantined")))
     finally:
         raw.unpersist()
@@ -299,11 +301,13 @@ def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lak
     the staging table. A crawl with no kept rows writes nothing. Returns the counts.
     """
     raw = raw_listings if crawls is None else _only_crawls(spark, raw_listings, crawls)
+    crawls = raw_crawls(raw_listings) if crawls is None else crawls
     cards = _read_dimension(spark, lake, CARD_MASTER)
     staged = check_columns(listings.stage_listings(raw, cards), EBAY_LISTINGS)
-    sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by)
+    sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by, crawls)
     report = check_columns(quarantine_listing_items(raw, cards), LISTING_QUARANTINE)
-    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by)
+    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by,
+                             crawls)
     counts = listings.screening_counts(raw, cards)
     _log_screening(counts)
     return counts
@@ -353,13 +357,21 @@ def write_snapshots(spark: SparkSession, lake: Lake, latest_only: bool = False)
         spark, lake.path(EBAY_LISTINGS), ["price_date", "ingestion_date"])]
     have = set(sinks.partition_values(spark, path, "ingestion_date"))
     missing = sorted({day for day in days if day not in have or days.count(day) > 1})
-    if missing:
-        rows = staged.where(F.col("ingestion_date").isin(*[F.lit(d).cast("date") for d in missing]))
-        snap = check_columns(listings.market_snapshot_history(rows), MARKET_SNAPSHOT)
-        sinks.replace_partitions(snap, path, MARKET_SNAPSHOT.partition_by)
+    replace_snapshots(spark, lake, missing)
     return missing
 
 
+def replace_snapshots(spark: SparkSession, lake: Lake, days: list[str]) -> None:
+    """Rewrite the snapshot partitions of the given crawl days from their staged listings."""
+    if not days:
+        return
+    wanted = F.col("ingestion_date").isin(*[F.lit(d).cast("date") for d in days])
+    rows = _read(spark, lake, EBAY_LISTINGS).where(wanted)
+    snap = check_columns(listings.market_snapshot_history(rows), MARKET_SNAPSHOT)
+    sinks.replace_partitions(snap, lake.path(MARKET_SNAPSHOT), MARKET_SNAPSHOT.partition_by,
+                             [(day,) for day in days])
+
+
 def rebuild_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     """Replace the market summary from every snapshot partition and the leaderboard."""
     snapshots = _read(spark, lake, MARKET_SNAPSHOT)
@@ -376,6 +388,29 @@ def weekly_market_refresh(spark: SparkSession, raw_listings: DataFrame, lake: La
     return rebuild_summary(spark, lake)
 
 
+def is_late() -> F.Column:
+    """Whether a raw listing row landed after the day of its crawl had ended."""
+    return F.col("landed_at") >= F.date_add("ingestion_date", 1).cast("timestamp_ntz")
+
+
+def apply_late_listings(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -> DataFrame:
+    """Bring listings that landed after their crawl was staged into every listing table.
+
+    Only the staged and snapshot partitions of crawls with late rows are replaced, then the
+    summary. Returns, per card with late rows that the summary counts, how many there are and
+    the card's listing count and median before and after. A repeat changes no table.
+    """
+    before = _read_dimension(spark, lake, MARKET_SUMMARY)
+    late = raw_listings.where(is_late())
+    crawls = raw_crawls(late)
+    if crawls:
+        stage_listing_crawls(spark, raw_listings, lake, crawls)
+        replace_snapshots(spark, lake, sorted({day for _, day in crawls}))
+    after = rebuild_summary(spark, lake)
+    staged = listings.stage_listings(late, _read_dimension(spark, lake, CARD_MASTER))
+    return market.summary_changes(listings.confident(staged), before, after)
+
+
 def land_listing_json(raw_listings: DataFrame, path: str) -> None:
     """Land raw listing rows as JSON Lines under ``price_date=/ingestion_date=`` folders."""
     sinks.write_json_lines(raw_listings, path, ["price_date", "ingestion_date"])

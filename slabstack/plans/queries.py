@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slabstack.operators import catalog, crawl, history, listing_audit, listings, market, serving
-from slabstack.plans import jobs
+from slabstack.plans import ingest, jobs
 from slabstack.plans.derived import DerivedTables
 from slabstack.session import run_folder
 from slabstack.sources import lake as sinks
@@ -151,6 +151,17 @@ def card_price_moving_average(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.card_price_moving_average(t.history, t.cards)
 
 
+def listing_price_vs_peers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every current US-dollar listing against those of the same card in the same grade."""
+    return market.listing_price_vs_peers(DerivedTables(spark, raw_dir).staged_listings)
+
+
+def rematch_rejected_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cards that listings show although they do not match the card searched for."""
+    t = DerivedTables(spark, raw_dir)
+    return listings.rematch_rejected(t.raw_listings, t.cards)
+
+
 def graded_price_ladder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per card and PSA grade, confident US-dollar listing counts and prices."""
     return market.graded_price_ladder(DerivedTables(spark, raw_dir).staged_listings)
@@ -512,6 +523,32 @@ def weekly_market_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.weekly_market_refresh(spark, t.raw_listings, lake)
 
 
+def apply_late_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the listing tables from the rows that landed in time, then add the late ones;
+    return how the summary of each card with late rows changed."""
+    lake, t = _catalog_lake(spark, raw_dir, "late-listings")
+    jobs.stage_listing_crawls(spark, t.raw_listings.where(~jobs.is_late()), lake)
+    jobs.write_snapshots(spark, lake)
+    jobs.rebuild_summary(spark, lake)
+    return jobs.apply_late_listings(spark, t.raw_listings, lake)
+
+
+def ingest_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the cards of every recorded catalogue pull, backfill included; return them."""
+    return ingest.land_recorded_pulls(spark, raw.catalog_pages(spark, raw_dir), _fresh_lake(spark, "pulls"))
+
+
+def crawl_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land the items of every complete recorded listing search; return them."""
+    return ingest.land_recorded_crawls(spark, raw.search_pages(spark, raw_dir), _fresh_lake(spark, "crawls"))
+
+
+def weekly_run_from_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the whole weekly job from the recorded responses; return the market summary."""
+    return ingest.weekly_run(spark, raw.catalog_pages(spark, raw_dir), raw.search_pages(spark, raw_dir),
+                             _fresh_lake(spark, "weekly-run"))
+
+
 def land_listing_json(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land every listing row as JSON Lines and return the folder read back."""
     t = DerivedTables(spark, raw_dir)

@@ -17,9 +17,10 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,10 +102,29 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> None:
-    """Write ``df`` so that only the partitions it contains are replaced."""
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...],
+                       covers: Iterable[tuple[str, ...]] = ()) -> None:
+    """Write ``df`` so that only the partitions it contains are replaced.
+
+    ``covers`` names the partitions ``df`` was computed for. One of them that holds rows of an
+    earlier run but has none in ``df`` is overwritten with no rows, so a corrected input leaves
+    nothing stale behind.
+    """
+    covers = set(covers)
+    written = Observation()
+    if covers:
+        df = df.observe(written, F.collect_set(F.array(
+            *[F.col(c).cast("string") for c in partition_by])).alias("partitions"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    if covers:
+        spark = df.sparkSession
+        filled = {tuple(values) for values in written.get.get("partitions") or ()}
+        for values in sorted(covers - filled):
+            folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, values)]])
+            if exists(spark, folder):
+                kept = StructType([f for f in df.schema if f.name not in partition_by])
+                spark.createDataFrame([], kept).write.mode("overwrite").parquet(folder)
 
 
 def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,

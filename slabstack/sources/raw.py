@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabstack.sources.schemas import API_REQUEST, PAGE_FETCH, RAW_CATALOG_CARD, RAW_LISTING_ITEM
+from slabstack.sources.schemas import (
+    API_REQUEST,
+    CATALOG_RESPONSE,
+    PAGE_FETCH,
+    RAW_CATALOG_CARD,
+    RAW_LISTING_ITEM,
+    SEARCH_RESPONSE,
+)
 
 
 def _table(spark: SparkSession, raw_dir: str, name: str, schema) -> DataFrame:
@@ -33,6 +40,16 @@ def page_fetches(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _table(spark, raw_dir, "page_fetches", PAGE_FETCH)
 
 
+def catalog_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One recorded response of the catalogue, with its body."""
+    return _table(spark, raw_dir, "catalog_pages", CATALOG_RESPONSE)
+
+
+def search_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One recorded response of the marketplace search, with its body."""
+    return _table(spark, raw_dir, "search_pages", SEARCH_RESPONSE)
+
+
 def api_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One raw read request against the search, card-detail and listings API."""
     return _table(spark, raw_dir, "api_requests", API_REQUEST)

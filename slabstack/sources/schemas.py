@@ -76,6 +76,17 @@ PAGE_FETCH = struct(
     ("item_count", INT), ("total_count", INT), ("fetched_at", TIMESTAMP),
 )
 
+CATALOG_RESPONSE = struct(
+    ("response_id", LONG), ("run_id", STRING), ("ingestion_date", DATE), ("mode", STRING),
+    ("page", INT), ("attempt", INT), ("status", INT), ("body", STRING), ("fetched_at", TIMESTAMP),
+)
+
+SEARCH_RESPONSE = struct(
+    ("response_id", LONG), ("run_id", STRING), ("price_date", DATE), ("ingestion_date", DATE),
+    ("query", STRING), ("page", INT), ("attempt", INT), ("status", INT), ("body", STRING),
+    ("fetched_at", TIMESTAMP),
+)
+
 API_REQUEST = struct(
     ("request_id", LONG), ("requested_at", TIMESTAMP), ("route", STRING), ("q", STRING),
     ("card_id", STRING), ("sort", STRING), ("limit", STRING),
