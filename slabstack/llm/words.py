@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words a worker remembers at once, about 100 bytes each.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 
 
 class WordHashes(dict):
