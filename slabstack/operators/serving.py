@@ -5,8 +5,8 @@ Each operator answers a whole table of requests at once instead of one request p
 Search does not pair every request with every card. Requests are reduced to distinct
 patterns, and each pattern is joined, through an n-gram index of lower-cased card names,
 only to the cards that contain the pattern's rarest literal gram; the exact ``LIKE`` test
-then runs on those candidates. A pattern with no literal character (``%_``) matches on
-length alone, so it is joined to every card, which is the least work its answer needs.
+then runs on those candidates. A pattern with no literal character (``%_``) only asks for
+names of some length, so it is answered from the first cards of each length.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabstack.functions.text import sql_like_contains
+from slabstack.operators.market import market_summary
 from slabstack.operators.stats import top_n_per_group
 
 DEFAULT_LIMIT = 20
@@ -77,25 +78,43 @@ def _grams(text: Column, size: int) -> Column:
 
 
 def _pattern_grams(pattern: Column) -> Column:
-    """Literal grams of a LIKE pattern: bigrams of its literal runs, else its characters,
-    else the empty gram that every card carries."""
+    """Literal grams of a LIKE pattern: bigrams of its literal runs, else its characters;
+    none if it has only wildcards."""
     runs = F.filter(F.split(pattern, "[%_]"), lambda s: s != "")
     bigrams = F.flatten(F.transform(runs, lambda s: _grams(s, GRAM)))
     chars = F.flatten(F.transform(runs, lambda s: _grams(s, 1)))
-    return (F.when(F.size(bigrams) > 0, F.array_distinct(bigrams))
-            .when(F.size(chars) > 0, F.array_distinct(chars))
-            .otherwise(F.array(F.lit(""))))
+    return F.array_distinct(F.when(F.size(bigrams) > 0, bigrams).otherwise(chars))
 
 
 def card_name_grams(cards: DataFrame) -> DataFrame:
     """The search index: (gram, card_id) for every bigram and character of each lower-cased
-    card name, plus the empty gram."""
+    card name."""
     lowered = simple_lower(F.col("card_name"))
-    grams = F.array_union(F.array_union(_grams(lowered, GRAM), _grams(lowered, 1)),
-                          F.array(F.lit("")))
+    grams = F.array_union(_grams(lowered, GRAM), _grams(lowered, 1))
     return cards.select("card_id", F.explode(grams).alias("gram"))
 
 
+def _first_by_name(cards: DataFrame, group: str) -> DataFrame:
+    """The most cards one answer can hold for each ``group``, ranked by name."""
+    return top_n_per_group(cards, [group], [F.col("card_name").asc(), F.col("card_id").asc()],
+                           MAX_LIMIT, rank_col="rank", salt_on=["card_id"])
+
+
+def _first_of_length(patterns: DataFrame, cards: DataFrame) -> DataFrame:
+    """Answers to patterns of wildcards only, each of which asks for names of at least as
+    many characters as it has ``_``.
+
+    Only the first cards of each exact length can be among the first of that length or
+    more, so no pattern meets the whole catalogue.
+    """
+    wild = patterns.where(F.col("pattern").rlike(r"^[%_]+\z")).withColumn(
+        "least_chars", F.length(F.replace("pattern", F.lit("%"))))
+    first = _first_by_name(cards.withColumn("chars", F.length("card_name")).where("chars IS NOT NULL"), "chars")
+    reached = first.drop("rank").withColumn("least_chars", F.explode(F.sequence(F.lit(0), "chars")))
+    asked = reached.join(wild.select("least_chars").distinct(), "least_chars", "left_semi")
+    return wild.join(_first_by_name(asked, "least_chars"), "least_chars").drop("least_chars", "chars")
+
+
 def search_cards(requests: DataFrame, validated: DataFrame, cards: DataFrame) -> DataFrame:
     """First cards by name whose lower-cased name contains the request's term.
 
@@ -114,13 +133,10 @@ def search_cards(requests: DataFrame, validated: DataFrame, cards: DataFrame) ->
     pattern_grams = patterns.select("pattern", F.explode(_pattern_grams(F.col("pattern"))).alias("gram"))
     rarest = (pattern_grams.join(frequency, "gram", "inner")
               .groupBy("pattern").agg(F.min_by("gram", F.struct("_freq", "gram")).alias("gram")))
-    candidates = rarest.join(index, "gram", "inner").join(
-        cards.select("card_id", "card_name", "set_name", "card_number", "image_small_url"),
-        "card_id", "inner")
+    shown = cards.select("card_id", "card_name", "set_name", "card_number", "image_small_url")
+    candidates = rarest.join(index, "gram", "inner").join(shown, "card_id", "inner")
     matched = candidates.where(sql_like_contains(simple_lower(F.col("card_name")), F.col("pattern")))
-    first = top_n_per_group(matched, ["pattern"],
-                            [F.col("card_name").asc(), F.col("card_id").asc()],
-                            MAX_LIMIT, rank_col="rank", salt_on=["card_id"])
+    first = _first_by_name(matched.drop("gram"), "pattern").unionByName(_first_of_length(patterns, shown))
     answered = asks.join(first, "pattern", "inner").where(F.col("rank") <= F.col("effective_limit"))
     return answered.select("request_id", F.col("rank").cast("int").alias("rank"), "card_id",
                            "card_name", "set_name", "card_number", "image_small_url")
@@ -155,14 +171,24 @@ def card_detail_all(cards: DataFrame, history: DataFrame, summary: DataFrame) ->
                     "ebay_market"))
 
 
-def card_detail(requests: DataFrame, validated: DataFrame, details: DataFrame) -> DataFrame:
-    """The card-detail answer for every valid detail request."""
+def detail_requests(requests: DataFrame, validated: DataFrame) -> DataFrame:
+    """``request_id, card_id`` of every valid detail request."""
     ok = validated.where((F.col("route") == "card_detail") & (F.col("status") == 200)).select("request_id")
-    asks = requests.join(ok, "request_id", "inner").select("request_id", "card_id")
-    # only the requested cards' details are built: the semi-join is pushed below the
-    # per-card aggregations where the optimizer can
-    wanted = details.join(asks.select("card_id").distinct(), "card_id", "left_semi")
-    return asks.join(wanted, "card_id", "inner").select(
+    return requests.join(ok, "request_id", "inner").select("request_id", "card_id")
+
+
+def card_detail(asks: DataFrame, cards: DataFrame, history: DataFrame, snapshot_history: DataFrame,
+                leaderboard: DataFrame) -> DataFrame:
+    """The card-detail answer for each of :func:`detail_requests`.
+
+    All tables are cut down to the requested cards first, so that prices are gathered and
+    medians computed for those alone.
+    """
+    wanted = asks.select("card_id").distinct()
+    cards, history, snapshots = (
+        t.join(wanted, "card_id", "left_semi") for t in (cards, history, snapshot_history))
+    details = card_detail_all(cards, history, market_summary(snapshots, leaderboard))
+    return asks.join(details, "card_id", "inner").select(
         "request_id", "card", "latest_tcg_price", "tcg_price_history", "ebay_market")
 
 

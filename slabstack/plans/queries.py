@@ -201,8 +201,8 @@ def card_detail_all(spark: SparkSession, raw_dir: str) -> DataFrame:
 def card_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Answers to every valid card-detail request."""
     t = DerivedTables(spark, raw_dir)
-    details = serving.card_detail_all(t.cards, t.history, t.summary)
-    return serving.card_detail(t.requests, serving.validate_requests(t.requests, t.cards), details)
+    asks = serving.detail_requests(t.requests, serving.validate_requests(t.requests, t.cards))
+    return serving.card_detail(asks, t.cards, t.history, t.snapshot_history, t.leaderboard)
 
 
 def card_listings(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -83,7 +83,9 @@ def test_card_detail_answers_equal_the_bulk_rows(spark, tables):
     details = serving.card_detail_all(tables.cards, tables.history, tables.summary)
     bulk = {r.card_id: tuple(r)[1:] for r in details.collect()}
     asked = {r.request_id: r.card_id for r in tables.requests.where("route = 'card_detail'").collect()}
-    answers = serving.card_detail(tables.requests, val, details).collect()
+    asks = serving.detail_requests(tables.requests, val)
+    answers = serving.card_detail(asks, tables.cards, tables.history, tables.snapshot_history,
+                                  tables.leaderboard).collect()
     assert answers
     for a in answers:
         assert tuple(a)[1:] == bulk[asked[a.request_id]]

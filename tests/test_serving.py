@@ -42,6 +42,7 @@ def test_search_like_semantics(spark):
         request(1, "search", q="DRAK"), request(2, "search", q="dr_k"), request(3, "search", q="50%"),
         request(4, "search", q="k\\s"), request(5, "search", q="%%"), request(6, "search", q="drak", limit="2"),
         request(7, "search", q="drak", limit="0"), request(8, "search", q="__________"),
+        request(9, "search", q="%_____%___", limit="3"), request(10, "search", q="_" * 11),
     ])
     val = serving.validate_requests(reqs, cards)
     got = {}
@@ -56,6 +57,8 @@ def test_search_like_semantics(spark):
     assert got[6] == ["s1-5", "s1-1"]
     assert 7 not in got
     assert got[8] == ["s1-4", "s1-3"]  # names of at least ten characters
+    assert got[9] == ["s1-4", "s1-2", "s1-3"]  # of at least eight
+    assert 10 not in got
 
 
 def test_card_listings_order_nulls_last_and_table_wide_latest(spark):
