@@ -20,13 +20,21 @@ _NAME = "(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][C
         "|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
 _INTRO = _NAME + r"""["']? *[:=] *["']?"""
 
+_KEY_HEAD, _KEY_END = (f"-----{word} (?:[A-Z]+ )?PRIVATE KEY-----" for word in ("BEGIN", "END"))
+#: What may stand between the lines of a key: blanks, line breaks (also written as \n), and marks of quoting or joining.
+_KEY_GAP = r"""(?:\\[nr]|[\s"'>,+\\-])++"""
+# Without an end line the key goes on through its headers and lines of base64; the last line may be short.
+_KEY_LINES = (f"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info): *+[A-Za-z0-9,-]++)*+(?:{_KEY_GAP}[A-Za-z0-9+/]{{20,}}+=*+)++"
+              f"(?:{_KEY_GAP}(?=[A-Za-z]*+[0-9+/=]|[A-Z]*+[a-z]++[A-Z])[A-Za-z0-9+/]++=*+(?![A-Za-z0-9]))?+")
+PRIVATE_KEY = f"{_KEY_HEAD}(?:[^-]*+(?:-(?!----[^-])[^-]*+)*+{_KEY_END}|{_KEY_LINES})?+"
+
 #: Rule name: its version, the pattern, a pattern that a match must satisfy as well, and a
 #: cheap one that is in every text with a match. Raise a rule's version whenever its patterns change; old ledger rows then no longer count.
 RULES = {
     "assign": (1, _INTRO + "[A-Za-z0-9+/_.=-]+", "^" + _INTRO + "[A-Za-z0-9+/_.=-]{12,}$", "[:=]"),
     "access": (1, "AKIA[A-Z0-9]{14,}+", None, "AKIA"),
     "hex": (1, "[0-9a-f]{16,}+", None, "[0-9a-f]{16}"),
-    "private_key": (1, "-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", None, "PRIVATE KEY"),
+    "private_key": (2, PRIVATE_KEY, None, "PRIVATE KEY"),
     "platform_token": (1, "(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{20,}+)",
                        None, "gh[pousr]_|xox[abprs]-"),
 }
