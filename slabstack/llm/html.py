@@ -9,7 +9,7 @@ are left out of its text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import log
@@ -40,6 +40,16 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 WORD_SCORE, TAG_SCORE, ASIDE_SCORE, LIMIT = 1.0, -0.5, -4.0, 6.0
 
 
+class Element:
+    """An element of a page and the one that holds it."""
+    __slots__ = ("name", "parent", "block", "article", "aside")
+
+    def __init__(self, name: str, parent: Element | None, aside: bool):
+        self.name, self.parent, self.aside = name, parent, aside
+        self.block = name if name in BLOCKS or not parent else parent.block
+        self.article = name in ("article", "main") or bool(parent and parent.article)
+
+
 class Page:
     """A page as a row of tokens: tags, and texts with the element that holds them."""
 
@@ -47,43 +57,47 @@ class Page:
         self.tokens: list[tuple[str, str, int]] = []  # kind, text, words
         self.aside: list[bool] = []
         self.in_article: list[bool] = []
-        open_tags: list[tuple[str, bool, bool]] = []
+        open_tags = [Element("", None, False)]
+        places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name
+
+        def close(at: int) -> None:
+            for element in open_tags[at:]:
+                places[element.name].pop()
+            del open_tags[at:]
         at = 0
         for match in PARSE.finditer(html):
-            self._add_text(html[at:match.start()], open_tags)
+            self._add_text(html[at:match.start()], open_tags[-1])
             at = match.end()
             if not (name := match[3]):
                 continue
             name = name.lower()
             if match[2]:
-                for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 200), -1):
-                    if open_tags[i][0] == name:
-                        del open_tags[i:]
-                        break
-                self._add(f"/{name}", "", 0, open_tags)
+                if places[name]:
+                    close(places[name][-1])
+                self._add(f"/{name}", "", 0, open_tags[-1])
                 continue
-            if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()  # its end tag was left out
-            aside, article = open_tags[-1][1:] if open_tags else (False, False)
+            if name in ("p", "li") and open_tags[-1].name == name:
+                close(len(open_tags) - 1)  # its end tag was left out
+            holder = open_tags[-1]
             marks = " ".join(filter(None, (x for m in NAMES.findall(match[4]) for x in m))).lower()
             own = name not in ("html", "body", "main", "article") and (
-                name in ASIDES or name == "header" and not article
+                name in ASIDES or name == "header" and not holder.article
                 or bool(marks and ASIDE_NAMES.search(marks.replace("_", "-"))))
-            self._add(f"{name}!" if own else name, "", 0, open_tags)
+            self._add(f"{name}!" if own else name, "", 0, holder)
             if name not in VOID and not match[4].endswith("/"):
-                open_tags.append((name, aside or own, article or name in ("article", "main")))
-        self._add_text(html[at:], open_tags)
+                places[name].append(len(open_tags))
+                open_tags.append(Element(name, holder, holder.aside or own))
+        self._add_text(html[at:], open_tags[-1])
 
-    def _add(self, kind: str, text: str, words: int, open_tags: list) -> None:
+    def _add(self, kind: str, text: str, words: int, holder: Element) -> None:
         self.tokens.append((kind, text, words))
-        self.aside.append(bool(open_tags) and open_tags[-1][1])
-        self.in_article.append(bool(open_tags) and open_tags[-1][2])
+        self.aside.append(holder.aside)
+        self.in_article.append(holder.article)
 
-    def _add_text(self, raw: str, open_tags: list) -> None:
+    def _add_text(self, raw: str, holder: Element) -> None:
         if raw:
             text = unescape(raw)
-            holder = next((name for name, *_ in reversed(open_tags) if name in BLOCKS), "")
-            self._add(f"#{holder}", text, len(text.split()), open_tags)
+            self._add(f"#{holder.block}", text, len(text.split()), holder)
 
     def counts(self) -> tuple[Counter, Counter] | None:
         """How often each kind stands in the article and outside; None if no element names it."""

@@ -128,6 +128,15 @@ def test_main_text_leaves_everything_else_out(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "Only <", "")
 
 
+WEIGHTS = {"article": -6.0, "/article": -6.0, "aside!": -6.0, "/aside": -6.0, "#p": 2.0}
+
+
+def test_end_tags_close_elements_at_any_depth():
+    options = "".join(f"<option>Country {i}" for i in range(1000))
+    page = html.Page(f"<form><select>{options}</select></form><article><p>The whole story.</p></article>")
+    assert page.main_text(WEIGHTS) == "The whole story."
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
