@@ -37,17 +37,55 @@ PARSE = re.compile(
     r"<!--(?:.*?-->|.*)|<(script|style|noscript|template|textarea|svg)(?=[\s>/])(?:.*?</\1\s*>|.*)|<[!?][^>]*>?"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S | re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: An element is an aside for its class, id or role, or whatever it is called.
+NAMED, TAGGED = 1, 1_000_000
 WORD_SCORE, TAG_SCORE, ASIDE_SCORE, LIMIT = 1.0, -0.5, -4.0, 6.0
 
 
 class Element:
-    """An element of a page and the one that holds it."""
-    __slots__ = ("name", "parent", "block", "article", "aside")
+    """An element of a page and the one that holds it.
 
-    def __init__(self, name: str, parent: Element | None, aside: bool):
-        self.name, self.parent, self.aside = name, parent, aside
+    ``own`` tells what makes it an aside: nothing, ``NAMED`` or ``TAGGED``. ``aside`` is
+    known once the page is read to its end.
+    """
+    __slots__ = ("name", "parent", "block", "article", "own", "named", "at", "words", "depth", "holds", "aside")
+
+    def __init__(self, name: str, parent: Element | None, own: int = 0, named: bool = False, at: int = 0, words: int = 0):
+        self.name, self.parent, self.own, self.named = name, parent, own, named
+        self.at, self.words = at, words  # its start tag's token; words before it, then in it
         self.block = name if name in BLOCKS or not parent else parent.block
         self.article = name in ("article", "main") or bool(parent and parent.article)
+        self.depth, self.holds, self.aside = 0, False, False
+
+
+def keep_holders(element: Element) -> None:
+    """Let no element around this one be an aside for its class, id or role, or as a form."""
+    holder = element.parent
+    while holder and not holder.holds:
+        holder.holds = True
+        if holder.own == NAMED:
+            holder.own = 0
+        holder = holder.parent
+
+
+def settle_asides(elements: list[Element]) -> None:
+    """Decide which elements are asides; ``elements`` has each after the one that holds it.
+
+    Layout wrappers often have names such as "has-sidebar", so an element that holds the
+    page's ``main`` or article is judged by its words. The page's article is the one in the
+    fewest asides, the longest of those. A comment or teaser can be an ``article`` too; one
+    with such a name counts only if the page has nothing else.
+    """
+    mains = [e for e in elements if e.name == "main"]
+    for element in mains:
+        keep_holders(element)
+    for element in elements[1:]:
+        element.depth = element.parent.depth + element.own
+    articles = [e for e in elements if e.name == "article" and e.depth < TAGGED]
+    if articles := [e for e in articles if not e.named] or ([] if mains else articles):
+        keep_holders(max(articles, key=lambda e: (-e.depth, e.words)))
+    for element in elements[1:]:
+        element.aside = element.parent.aside or element.own > 0
 
 
 class Page:
@@ -55,14 +93,16 @@ class Page:
 
     def __init__(self, html: str):
         self.tokens: list[tuple[str, str, int]] = []  # kind, text, words
-        self.aside: list[bool] = []
-        self.in_article: list[bool] = []
-        open_tags = [Element("", None, False)]
+        self.holders: list[Element] = []
+        self.words = 0
+        elements = [Element("", None)]
+        open_tags = elements[:]
         places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name
 
         def close(at: int) -> None:
             for element in open_tags[at:]:
                 places[element.name].pop()
+                element.words = self.words - element.words
             del open_tags[at:]
         at = 0
         for match in PARSE.finditer(html):
@@ -80,19 +120,31 @@ class Page:
                 close(len(open_tags) - 1)  # its end tag was left out
             holder = open_tags[-1]
             marks = " ".join(filter(None, (x for m in NAMES.findall(match[4]) for x in m))).lower()
-            own = name not in ("html", "body", "main", "article") and (
-                name in ASIDES or name == "header" and not holder.article
-                or bool(marks and ASIDE_NAMES.search(marks.replace("_", "-"))))
+            named = bool(marks and ASIDE_NAMES.search(marks.replace("_", "-")))
+            if name in ("html", "body", "main", "article"):
+                own = 0
+            elif name in ASIDES and name != "form" or name == "header" and not holder.article:
+                own = TAGGED
+            else:
+                own = NAMED if named or name == "form" else 0
             self._add(f"{name}!" if own else name, "", 0, holder)
             if name not in VOID and not match[4].endswith("/"):
                 places[name].append(len(open_tags))
-                open_tags.append(Element(name, holder, holder.aside or own))
+                open_tags.append(Element(name, holder, own, named, len(self.tokens) - 1, self.words))
+                elements.append(open_tags[-1])
         self._add_text(html[at:], open_tags[-1])
+        close(1)
+        settle_asides(elements)
+        for element in elements[1:]:
+            if not element.own:
+                self.tokens[element.at] = (element.name, "", 0)
+        self.aside = [holder.aside for holder in self.holders]
+        self.in_article = [holder.article for holder in self.holders]
 
     def _add(self, kind: str, text: str, words: int, holder: Element) -> None:
         self.tokens.append((kind, text, words))
-        self.aside.append(holder.aside)
-        self.in_article.append(holder.article)
+        self.holders.append(holder)
+        self.words += words
 
     def _add_text(self, raw: str, holder: Element) -> None:
         if raw:

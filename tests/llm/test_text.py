@@ -137,6 +137,15 @@ def test_end_tags_close_elements_at_any_depth():
     assert page.main_text(WEIGHTS) == "The whole story."
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form id=page",
+                                     "div class='elementor-widget elementor-widget-theme-post-content'"])
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_wrappers_of_the_article_are_no_asides(wrapper, name):
+    comment = "<div class=comments><article class=comment><p>" + "I disagree. " * 30 + "</p></article></div>"
+    page = f"<{wrapper}><{name}><p>The whole story.</p></{name}><div class=sidebar><p>Read more</p></div>{comment}</{wrapper.split()[0]}>"
+    assert html.Page(page).main_text(WEIGHTS) == "The whole story."
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
