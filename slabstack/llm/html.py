@@ -45,17 +45,19 @@ WORD_SCORE, TAG_SCORE, ASIDE_SCORE, LIMIT = 1.0, -0.5, -4.0, 6.0
 class Element:
     """An element of a page and the one that holds it.
 
-    ``own`` tells what makes it an aside: nothing, ``NAMED`` or ``TAGGED``. ``aside`` is
-    known once the page is read to its end.
+    ``own`` tells what makes it an aside: nothing, ``NAMED`` or ``TAGGED``. ``aside`` and
+    ``cut``, for an aside inside the article, are known once the page is read to its end.
     """
-    __slots__ = ("name", "parent", "block", "article", "own", "named", "at", "words", "depth", "holds", "aside")
+    __slots__ = ("name", "parent", "block", "article", "own", "named", "at", "end", "words",
+                 "depth", "holds", "inside", "aside", "cut")
 
     def __init__(self, name: str, parent: Element | None, own: int = 0, named: bool = False, at: int = 0, words: int = 0):
         self.name, self.parent, self.own, self.named = name, parent, own, named
-        self.at, self.words = at, words  # its start tag's token; words before it, then in it
+        self.at, self.end = at, at  # the tokens of its tags
+        self.words = words  # before it, then in it
         self.block = name if name in BLOCKS or not parent else parent.block
         self.article = name in ("article", "main") or bool(parent and parent.article)
-        self.depth, self.holds, self.aside = 0, False, False
+        self.depth, self.holds, self.inside, self.aside, self.cut = 0, False, False, False, False
 
 
 def keep_holders(element: Element) -> None:
@@ -84,8 +86,12 @@ def settle_asides(elements: list[Element]) -> None:
     articles = [e for e in elements if e.name == "article" and e.depth < TAGGED]
     if articles := [e for e in articles if not e.named] or ([] if mains else articles):
         keep_holders(max(articles, key=lambda e: (-e.depth, e.words)))
+    body = "article" if articles else "main"
     for element in elements[1:]:
-        element.aside = element.parent.aside or element.own > 0
+        holder = element.parent
+        element.inside = holder.inside or element.name == body
+        element.aside = holder.aside or element.own > 0
+        element.cut = holder.cut or element.own > 0 and holder.inside and not holder.aside
 
 
 class Page:
@@ -113,6 +119,7 @@ class Page:
             name = name.lower()
             if match[2]:
                 if places[name]:
+                    open_tags[places[name][-1]].end = len(self.tokens)
                     close(places[name][-1])
                 self._add(f"/{name}", "", 0, open_tags[-1])
                 continue
@@ -128,18 +135,23 @@ class Page:
             else:
                 own = NAMED if named or name == "form" else 0
             self._add(f"{name}!" if own else name, "", 0, holder)
-            if name not in VOID and not match[4].endswith("/"):
+            filled = name not in VOID and not match[4].endswith("/")
+            if filled or own:
+                elements.append(Element(name, holder, own, named, len(self.tokens) - 1, self.words))
+            if filled:
                 places[name].append(len(open_tags))
-                open_tags.append(Element(name, holder, own, named, len(self.tokens) - 1, self.words))
-                elements.append(open_tags[-1])
+                open_tags.append(elements[-1])
         self._add_text(html[at:], open_tags[-1])
         close(1)
         settle_asides(elements)
         for element in elements[1:]:
             if not element.own:
                 self.tokens[element.at] = (element.name, "", 0)
+            elif element.cut:  # its tags go with it
+                self.holders[element.at] = self.holders[element.end] = element
         self.aside = [holder.aside for holder in self.holders]
         self.in_article = [holder.article for holder in self.holders]
+        self.cut = [holder.cut for holder in self.holders]
 
     def _add(self, kind: str, text: str, words: int, holder: Element) -> None:
         self.tokens.append((kind, text, words))
@@ -162,9 +174,14 @@ class Page:
         return inside, outside
 
     def main_text(self, weights: dict[str, float]) -> str:
-        """The text of the highest-scoring region, one line for each block."""
+        """The text of the highest-scoring region, one line for each block.
+
+        An aside inside the article scores nothing, so that it does not split the region.
+        """
         best, region, total, start = 0.0, (0, 0), 0.0, 0
-        for i, ((kind, _, words), aside) in enumerate(zip(self.tokens, self.aside)):
+        for i, ((kind, _, words), aside, cut) in enumerate(zip(self.tokens, self.aside, self.cut)):
+            if cut:
+                continue
             if kind[0] == "#":
                 total += words * (ASIDE_SCORE if aside else max(weights.get(kind, WORD_SCORE), 0.05))
             else:

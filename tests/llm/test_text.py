@@ -146,6 +146,14 @@ def test_wrappers_of_the_article_are_no_asides(wrapper, name):
     assert html.Page(page).main_text(WEIGHTS) == "The whole story."
 
 
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_asides_inside_the_article_do_not_split_it(name):
+    asides = "<aside>" + "Subscribe now. " * 60 + "</aside><img class=ad><div class=newsletter><p>" + "Your address. " * 60 + "</p></div>"
+    page = f"<{name}><h1>A story</h1><p>Short lead.</p>{asides}<p>{'Long text. ' * 20}</p>{asides}<p>The end.</p></{name}>{asides}<p>Imprint</p>"
+    assert html.Page(page).main_text(WEIGHTS | {"img!": -6.0, "div!": -6.0}).split("\n") == [
+        "A story", "Short lead.", ("Long text. " * 20).strip(), "The end."]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
