@@ -17,7 +17,16 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+#: Countries by the length of their account numbers, those that use them outside the registry included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = "(?<![A-Za-z0-9])(?:" + "|".join(
+    f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items()
+) + ")(?![A-Za-z0-9])"
 
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
@@ -65,8 +74,8 @@ def personal_data(text: Column) -> Column:
     """Every span of personal data in ``text``, by kind and then by position.
 
     Kinds are e-mail addresses, IPv4 addresses, payment cards of 16 to 19 digits that pass
-    the Luhn check, international phone numbers of 8 to 15 digits, and bank accounts that
-    pass the modulo-97 check. Each has a score from 0.5 to 1: a checksum adds 0.3, a word
+    the Luhn check, international phone numbers of 8 to 15 digits, and bank accounts of
+    their country's length that pass the modulo-97 check. Each has a score from 0.5 to 1: a checksum adds 0.3, a word
     such as "card" or "call" just before it 0.2. A null or empty text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
