@@ -23,16 +23,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which tells apart texts that share an id or have none."""
+    return docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents without an id take part like others and come after those with one. Different
+    texts under one id are different documents: each stays unless it is a near duplicate, and
+    a hash of the text decides between those of one id.
+    """
+    keyed = _keyed(docs)
+    groups = ngram_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = (keyed.select("doc_id", "_key").distinct().join(groups, "_key")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a test item."""
-    leaks = benchmarks.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain a test item, but not others that share their id."""
+    keyed = _keyed(docs)
+    leaks = benchmarks.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                  spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
