@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstack.session import checkpoint_dir
+
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 OVERLAP = 0.6
@@ -53,18 +55,22 @@ def overlap(part: list[str], passage: list[str]) -> float:
 
 
 class Index:
-    """Postings with the share that each word has in its item's highest possible score."""
+    """Postings with the share that each word has in its item's highest possible score.
+
+    ``totals`` has the number of all items, their mean length and how many hold each word,
+    if ``items`` is only a part of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], totals: tuple[int, float, dict[str, int]] | None = None):
         words = [(i, text, WORDS(text.lower())) for i, text in items]
         self.items = [(i, *question_and_answer(text)) for i, text, own in words if own]
         counts = [Counter(own) for *_, own in words if own]
         sizes = [sum(c.values()) for c in counts]
-        mean = sum(sizes) / max(1, len(sizes))
-        holders = Counter(word for c in counts for word in c)
+        total_items, mean, holders = totals or (
+            len(counts), sum(sizes) / max(1, len(sizes)), Counter(word for c in counts for word in c))
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for number, (count, size) in enumerate(zip(counts, sizes)):
-            score = {w: log(1 + (len(counts) - holders[w] + 0.5) / (holders[w] + 0.5)) * n * (K1 + 1)
+            score = {w: log(1 + (total_items - holders[w] + 0.5) / (holders[w] + 0.5)) * n * (K1 + 1)
                      / (n + K1 * (1 - B + B * size / mean)) for w, n in count.items()}
             total = sum(score.values())
             for word, value in score.items():
@@ -158,6 +164,14 @@ class Index:
         return found
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The length of each text and its distinct words."""
+    for batch in batches:
+        words = [WORDS(text.as_py().lower()) for text in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(map(len, words), pa.int64()), pa.array([sorted(set(w)) for w in words], pa.list_(pa.string()))],
+                                         ["size", "words"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document (``doc_id``, ``text``) and test item (``item_id``, ``text``) in it.
 
@@ -179,13 +193,26 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                     [pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.float64()) for i in range(5)],
                     ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
         return docs.select("doc_id", "text").mapInArrow(run, schema)
-    for row in items.where("item_id is not null and text is not null").select("item_id", "text").distinct().toLocalIterator():
+    chosen = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    several = chosen.count() > INDEX_ITEMS
+    if several:
+        checkpoint_dir(spark)
+        counted = chosen.select("text").mapInArrow(_count_words, "size long, words array<string>").where("size > 0")
+        number, mean = counted.agg(F.count("size"), F.avg("size")).first()
+        holders = counted.select(F.explode("words").alias("word")).groupBy("word").count().checkpoint()
+
+    def index(held: list[tuple[int, str]]) -> Index:
+        if not several:
+            return Index(held)
+        words = spark.createDataFrame([(w,) for w in {w for _, text in held for w in WORDS(text.lower())}], "word string")
+        return Index(held, (number, mean, dict(map(tuple, holders.join(words, "word").collect()))))
+    for row in chosen.toLocalIterator():
         held.append((row["item_id"], row["text"]))
         if len(held) == INDEX_ITEMS:
-            result = search(Index(held)) if result is None else result.unionAll(search(Index(held)))
+            result = search(index(held)) if result is None else result.unionAll(search(index(held)))
             held = []
     if held or result is None:
-        result = search(Index(held)) if result is None else result.unionAll(search(Index(held)))
+        result = search(index(held)) if result is None else result.unionAll(search(index(held)))
     return result
 
 

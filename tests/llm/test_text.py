@@ -85,6 +85,17 @@ def test_leaks_are_found_whole_and_clean_texts_left_alone(spark, documents):
     assert benchmarks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, documents, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices(WORDS[:60], k=rng.randint(8, 30)))) for i in range(50)]
+    docs = documents(*((i, text.rsplit(" ", 2)[0]) for i, text in items))
+    table = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    whole = {(r.doc_id, r.item_id): r.score for r in benchmarks.find_leaks(docs, table).collect()}
+    monkeypatch.setattr(benchmarks, "INDEX_ITEMS", 20)
+    parts = {(r.doc_id, r.item_id): r.score for r in benchmarks.find_leaks(docs, table).collect()}
+    assert whole and parts == pytest.approx(whole)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_equal_the_library_and_decode_back(documents):
     from tokenizers import Tokenizer
