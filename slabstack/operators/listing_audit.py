@@ -1,5 +1,5 @@
 """Audits of the listing crawls: persistence, churn, shared listings, price drops, late rows,
-screening, quarantine, coverage and approximate counts.
+screening, coverage and approximate counts.
 
 Nothing here pairs every listing of a group with every other: shared listings become a
 star of edges to the group's smallest card, and groups are the connected components of
@@ -137,28 +137,6 @@ def non_card_keyword_hits(raw: DataFrame, cards: DataFrame) -> DataFrame:
 
 # Reasons a raw listing row is skipped by staging or breaks the staged contract, in
 # ascending order.
-QUARANTINE_REASONS = ("non_card", "null_currency", "null_listing_id", "null_listing_url",
-                      "null_price_value", "unknown_card")
-
-
-def quarantine_listing_items(raw: DataFrame, cards: DataFrame) -> DataFrame:
-    """Raw listing rows with every reason staging skips them or they break the contract."""
-    known = cards.select("card_id", F.lit(True).alias("_known"))
-    rows = listing_rows(raw).withColumn("title", F.col("_raw_title")).join(known, "card_id", "left")
-    checks = {
-        "non_card": F.col("is_non_card"),
-        "null_currency": F.col("currency").isNull(),
-        "null_listing_id": F.col("listing_id").isNull(),
-        "null_listing_url": F.col("listing_url").isNull(),
-        "null_price_value": F.col("price_value").isNull(),
-        "unknown_card": F.col("_known").isNull(),
-    }
-    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]),
-                       lambda x: x.isNotNull())
-    return (rows.withColumn("reasons", reasons).where(F.size("reasons") > 0)
-            .select("card_id", *CRAWL, "listing_id", "title", "reasons"))
-
-
 def crawl_coverage(leaderboard: DataFrame, staged: DataFrame) -> DataFrame:
     """Per leaderboard card and week: staged, confident and crawl counts of that week."""
     counts = staged.groupBy("card_id", "price_date").agg(

@@ -133,12 +133,53 @@ def stage_listings(raw: DataFrame, cards: DataFrame) -> DataFrame:
         *EBAY_LISTINGS.columns)
 
 
-def screening_counts(raw: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per crawl: rows kept by staging and rows screened out as non-card listings."""
-    rows = listing_rows(raw).join(cards.select("card_id"), "card_id", "left_semi")
-    return rows.groupBy(*CRAWL).agg(
-        F.count_if(~F.col("is_non_card")).alias("kept_count"),
-        F.count_if(F.col("is_non_card")).alias("dropped_count"))
+QUARANTINE_REASONS = ("non_card", "null_currency", "null_listing_id", "null_listing_url",
+                      "null_price_value", "unknown_card")
+
+
+def screen_listings(raw: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every raw row scored once, in ``ebay_listings`` columns, with what becomes of it.
+
+    ``reasons`` says why staging skips the row or how it breaks the staged contract; rows that
+    are ``non_card`` or of an ``unknown_card`` are not staged. ``title_missing`` tells a null
+    title from an empty one. Staged rows, quarantine and counts are all cut from this table, so
+    a title is read by the regular expressions once.
+    """
+    known = card_match_keys(cards).withColumn("_known", F.lit(True))
+    checks = {
+        "non_card": F.col("is_non_card"),
+        "null_currency": F.col("currency").isNull(),
+        "null_listing_id": F.col("listing_id").isNull(),
+        "null_listing_url": F.col("listing_url").isNull(),
+        "null_price_value": F.col("price_value").isNull(),
+        "unknown_card": F.col("_known").isNull(),
+    }
+    reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]))
+    rows = listing_rows(raw).join(known, "card_id", "left").withColumns(
+        {"reasons": reasons, "title_missing": F.col("_raw_title").isNull()})
+    return score(rows, keep=("reasons", "title_missing"))
+
+
+def _has(reason: str) -> F.Column:
+    return F.array_contains("reasons", reason)
+
+
+def staged_rows(screened: DataFrame) -> DataFrame:
+    """The ``ebay_listings`` rows among screened ones."""
+    return screened.where(~_has("non_card") & ~_has("unknown_card")).select(*EBAY_LISTINGS.columns)
+
+
+def quarantined_rows(screened: DataFrame) -> DataFrame:
+    """Screened rows with at least one reason, with their raw title."""
+    return screened.where(F.size("reasons") > 0).select(
+        "card_id", *CRAWL, "listing_id", F.when(~F.col("title_missing"), F.col("title")).alias("title"), "reasons")
+
+
+def screening_counts(screened: DataFrame) -> DataFrame:
+    """Per crawl: rows kept by staging and rows screened out as non-card listings; rows of
+    unknown cards count nowhere."""
+    return screened.where(~_has("unknown_card")).groupBy(*CRAWL).agg(
+        F.count_if(~_has("non_card")).alias("kept_count"), F.count_if(_has("non_card")).alias("dropped_count"))
 
 
 def confidence_tier_counts(raw: DataFrame, cards: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ single task, because one searched card can hold a tenth of all listing rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabstack.operators.listings import CONFIDENT_TIERS, CRAWL
 from slabstack.operators.stats import exact_median, median_of_ranks, null_safe_join, value_ranks
+from slabstack.session import checkpoint_dir
 
 SUMMARY_CURRENCY = "USD"
 
@@ -24,13 +27,13 @@ def _usd(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("currency") == SUMMARY_CURRENCY)
 
 
-def _summary_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.min("price_value").alias("min_price"),
-        F.max("price_value").alias("max_price"),
-        F.count_if(F.col("is_graded")).alias("graded_listing_count"),
-        F.count_if(~F.col("is_graded")).alias("ungraded_listing_count"))
+def price_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many rows each group of ``keys`` has at each price, null included.
+
+    These counts hold all that the summaries need, exact medians too, and counts of different
+    crawls can be added up.
+    """
+    return rows.groupBy(*keys, "price_value").agg(F.count(F.lit(1)).alias("listing_count"))
 
 
 def _latest_week(leaderboard: DataFrame) -> F.Column:
@@ -41,6 +44,35 @@ SUMMARY_COLUMNS = ("card_id", "price_date", "listing_count", "min_price", "media
                    "max_price", "graded_listing_count", "ungraded_listing_count")
 
 
+COUNT_KEYS = ("card_id", "is_graded")
+
+
+def snapshot_price_counts(snapshots: DataFrame, *keys: str) -> DataFrame:
+    """Price counts of the US-dollar listings in snapshots, by card, graded or not and ``keys``."""
+    return price_counts(_usd(snapshots), [*COUNT_KEYS, *keys])
+
+
+def summary_of_counts(counts: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    """The market summary from :func:`snapshot_price_counts`, whose rows are read twice."""
+    n = F.col("listing_count")
+    stats = counts.groupBy("card_id").agg(
+        F.sum(n).alias("listing_count"),
+        F.min("price_value").alias("min_price"),
+        F.max("price_value").alias("max_price"),
+        F.sum(F.when(F.col("is_graded"), n).otherwise(0)).alias("graded_listing_count"),
+        F.sum(F.when(~F.col("is_graded"), n).otherwise(0)).alias("ungraded_listing_count"))
+    medians = exact_median(counts, ["card_id"], "price_value", "median_price", weight="listing_count")
+    return (stats.join(medians, "card_id", "left")
+            .withColumn("price_date", _latest_week(leaderboard))
+            .select(*SUMMARY_COLUMNS))
+
+
+def _written(counts: DataFrame) -> DataFrame:
+    """Counts that are read twice, computed once."""
+    checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint()
+
+
 def market_summary(snapshot_history: DataFrame, leaderboard: DataFrame) -> DataFrame:
     """Per card, US-dollar listings: count, min, exact median, max and graded split.
 
@@ -48,11 +80,7 @@ def market_summary(snapshot_history: DataFrame, leaderboard: DataFrame) -> DataF
     prices count as listings but not in the price statistics. ``price_date`` is the
     latest leaderboard week, the same on every row.
     """
-    rows = _usd(snapshot_history)
-    medians = exact_median(rows, ["card_id"], "price_value", "median_price")
-    return (_summary_counts(rows).join(medians, "card_id", "left")
-            .withColumn("price_date", _latest_week(leaderboard))
-            .select(*SUMMARY_COLUMNS))
+    return summary_of_counts(_written(snapshot_price_counts(snapshot_history)), leaderboard)
 
 
 def approx_market_summary(snapshot_history: DataFrame, leaderboard: DataFrame,
@@ -76,13 +104,13 @@ def approx_market_summary(snapshot_history: DataFrame, leaderboard: DataFrame,
 
 def graded_price_ladder(staged: DataFrame) -> DataFrame:
     """Per card and PSA grade (null = ungraded): confident US-dollar listings and prices."""
-    rows = confident_with_grade(staged)
     keys = ["card_id", "grade_value"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listing_count"),
+    prices = _written(price_counts(confident_with_grade(staged), keys))
+    counts = prices.groupBy(*keys).agg(
+        F.sum("listing_count").alias("listing_count"),
         F.min("price_value").alias("min_price"),
         F.max("price_value").alias("max_price"))
-    medians = exact_median(rows, keys, "price_value", "median_price")
+    medians = exact_median(prices, keys, "price_value", "median_price", weight="listing_count")
     return (null_safe_join(counts, medians, keys, "left")
             .select(*keys, "listing_count", "min_price", "median_price", "max_price"))
 

@@ -19,9 +19,11 @@ from slabstack.session import checkpoint_dir
 SALT_BUCKETS = 32
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Each distinct non-null ``value`` of a group of ``keys`` with the ranks that it holds.
 
+    A row counts as often as its ``weight`` says, or once.
+
     Returns ``keys``, ``value`` and three counts: ``_below`` rows of the group hold a smaller
     value, ``_upto`` a smaller or equal one, and ``_n`` any. A group may hold a third of all
     rows, so no task ever sees a whole group:
@@ -35,7 +37,7 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     keys = list(keys)
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+               .groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c")))
     checkpoint_dir(df.sparkSession)
     ranged = (counted.repartitionByRange(*keys, value)
               .withColumn("_pid", F.spark_partition_id())
@@ -70,12 +72,15 @@ def median_of_ranks(ranks: DataFrame, keys: Sequence[str], value: str, alias: st
             .select(*keys, ((F.col("_lower") + F.col("_upper")) / 2).alias(alias)))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median",
+                 weight: str | None = None) -> DataFrame:
     """Exact median of non-null ``value`` per group of ``keys``; mean of the two middles.
 
+    With ``weight``, a row stands for that many equal ones.
+
     Groups whose values are all null get no row; join the result back with a left join.
     """
-    return median_of_ranks(value_ranks(df, keys, value), keys, value, alias)
+    return median_of_ranks(value_ranks(df, keys, value, weight), keys, value, alias)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

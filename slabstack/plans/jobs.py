@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
 from slabstack.operators import catalog, crawl, history, listings, market, quality
-from slabstack.operators.listing_audit import quarantine_listing_items
 from slabstack.operators.stats import broadcast_if_small
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -281,7 +280,12 @@ def merge_card_history(spark: SparkSession, lake: Lake, ingestion_dates: list[st
 # ---- listing chain ---------------------------------------------------------------------------
 
 def _only_crawls(spark: SparkSession, rows: DataFrame, crawls: list[tuple[str, str]]) -> DataFrame:
-    """Rows of the given (price_date, ingestion_date) crawls, as a semi-join to a crawl list."""
+    """Rows of the given (price_date, ingestion_date) crawls, as a semi-join to a crawl list.
+
+    The days are also given as plain values, by which partition folders are skipped.
+    """
+    days = [F.lit(day).cast("date") for day in sorted({day for _, day in crawls})]
+    rows = rows.where(F.col("ingestion_date").isin(*days))
     wanted = spark.createDataFrame(crawls, "price_date string, ingestion_date string").select(
         F.col("price_date").cast("date"), F.col("ingestion_date").cast("date"))
     return rows.join(broadcast_if_small(wanted), ["price_date", "ingestion_date"], "left_semi")
@@ -293,22 +297,38 @@ def raw_crawls(raw_listings: DataFrame) -> list[tuple[str, str]]:
     return sorted((r[0].isoformat(), r[1].isoformat()) for r in rows)
 
 
+SCREENED_LISTINGS = "ebay_listings_screened"
+
+
+def _screen_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake,
+                   crawls: list[tuple[str, str]]) -> DataFrame:
+    """Score the raw rows of the given crawls once, write them and return them as written.
+
+    The quarantine is cut from them right away.
+    """
+    cards = _read_dimension(spark, lake, CARD_MASTER)
+    path = lake.path(SCREENED_LISTINGS)
+    screened = listings.screen_listings(_only_crawls(spark, raw_listings, crawls), cards)
+    sinks.replace_partitions(screened, path, EBAY_LISTINGS.partition_by, crawls)
+    written = _only_crawls(spark, sinks.read_table(spark, path, screened.schema), crawls)
+    report = check_columns(listings.quarantined_rows(written), LISTING_QUARANTINE)
+    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by, crawls)
+    return written
+
+
 def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake,
                          crawls: list[tuple[str, str]] | None = None) -> DataFrame:
     """Stage and score the given crawls (default: all), replacing their partitions.
 
-    Logs kept and screened-out counts per crawl and writes the quarantine report beside
-    the staging table. A crawl with no kept rows writes nothing. Returns the counts.
+    Every raw row is scored once; the staged rows, the quarantine report beside them and the
+    counts of kept and screened-out rows, which are logged and returned, are cut from the
+    result. A crawl with no kept rows writes nothing.
     """
-    raw = raw_listings if crawls is None else _only_crawls(spark, raw_listings, crawls)
     crawls = raw_crawls(raw_listings) if crawls is None else crawls
-    cards = _read_dimension(spark, lake, CARD_MASTER)
-    staged = check_columns(listings.stage_listings(raw, cards), EBAY_LISTINGS)
+    screened = _screen_crawls(spark, raw_listings, lake, crawls)
+    staged = check_columns(listings.staged_rows(screened), EBAY_LISTINGS)
     sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by, crawls)
-    report = check_columns(quarantine_listing_items(raw, cards), LISTING_QUARANTINE)
-    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by,
-                             crawls)
-    counts = listings.screening_counts(raw, cards)
+    counts = listings.screening_counts(screened)
     _log_screening(counts)
     return counts
 
@@ -330,11 +350,10 @@ def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -
     present = set(sinks.nested_partition_values(spark, path, ["price_date", "ingestion_date"]))
     new = [c for c in raw_crawls(raw_listings) if c not in present]
     if new:
-        cards = _read_dimension(spark, lake, CARD_MASTER)
-        rows = _only_crawls(spark, raw_listings, new)
-        staged = check_columns(listings.stage_listings(rows, cards), EBAY_LISTINGS)
+        screened = _screen_crawls(spark, raw_listings, lake, new)
+        staged = check_columns(listings.staged_rows(screened), EBAY_LISTINGS)
         sinks.append_absent_partitions(spark, staged, path, EBAY_LISTINGS.partition_by)
-        _log_screening(listings.screening_counts(rows, cards))
+        _log_screening(listings.screening_counts(screened))
     return _read(spark, lake, EBAY_LISTINGS)
 
 
@@ -372,11 +391,66 @@ def replace_snapshots(spark: SparkSession, lake: Lake, days: list[str]) -> None:
                              [(day,) for day in days])
 
 
+PRICE_COUNTS = "listing_price_counts"
+PRICE_COUNTS_BY_DAY = "listing_price_counts_by_day"
+COUNTED_DAYS = "listing_price_counted_days"
+_COUNTS_SCHEMA = "card_id string, is_graded boolean, price_value double, listing_count bigint"
+_DAY_SCHEMA = "ingestion_date date, contents string"
+
+
+def update_price_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Bring the counts of snapshot listings per card and price up to date; returns them.
+
+    Only snapshot days that are new, or were written again since, are read. Their counts are
+    kept by day, so that a replaced or removed day can be taken off the total again. Each
+    version of the total goes with a list of the days in it, written before; a run that stops
+    half-way leaves the version before in force, and the next run does the same work again.
+    """
+    days = sinks.partition_contents(spark, lake.path(MARKET_SNAPSHOT), "ingestion_date")
+    total_path, days_path, daily_path = (
+        lake.path(name, "processed") for name in (PRICE_COUNTS, COUNTED_DAYS, PRICE_COUNTS_BY_DAY))
+    current = sinks.current_version(spark, total_path)
+    counted = {} if current is None else {
+        r.ingestion_date.isoformat(): r.contents
+        for r in spark.read.schema(_DAY_SCHEMA).parquet(f"{days_path}/{current.rsplit('/', 1)[1]}").collect()}
+    total = sinks.read_versioned(spark, total_path, StructType.fromDDL(_COUNTS_SCHEMA))
+    added = {day: name for day, name in days.items() if counted.get(day) != name}
+    removed = {day: name for day, name in counted.items() if days.get(day) != name}
+    if current is not None and not added and not removed:
+        return total
+
+    def listed(changes: list[tuple]) -> DataFrame:
+        rows = spark.createDataFrame(changes, "ingestion_date string, contents string, sign int")
+        return broadcast_if_small(rows.withColumn("ingestion_date", F.col("ingestion_date").cast("date")))
+
+    if added:
+        fresh = _read(spark, lake, MARKET_SNAPSHOT).where(
+            F.col("ingestion_date").isin(*[F.lit(day).cast("date") for day in added]))
+        daily = market.snapshot_price_counts(fresh, "ingestion_date").join(
+            listed([(*change, 1) for change in added.items()]).drop("sign"), "ingestion_date")
+        sinks.replace_partitions(daily, daily_path, ["ingestion_date", "contents"])
+    changes = [(*change, 1) for change in added.items()] + [(*change, -1) for change in removed.items()]
+    if changes:
+        daily = sinks.read_table(spark, daily_path, StructType.fromDDL(f"{_COUNTS_SCHEMA}, {_DAY_SCHEMA}")).where(
+            F.col("ingestion_date").isin(*[F.lit(day).cast("date") for day, _, _ in changes]))
+        changed = daily.join(listed(changes), ["ingestion_date", "contents"]).withColumn(
+            "listing_count", F.col("listing_count") * F.col("sign"))
+        total = total.unionByName(changed.select(*total.columns)).groupBy(
+            "card_id", "is_graded", "price_value").agg(F.sum("listing_count").alias("listing_count")).where("listing_count != 0")
+    version = sinks.next_version(spark, total_path).rsplit("/", 1)[1]
+    spark.createDataFrame(sorted(days.items()), "ingestion_date string, contents string").select(
+        F.col("ingestion_date").cast("date"), "contents").write.mode("overwrite").parquet(f"{days_path}/{version}")
+    sinks.overwrite_table(spark, total, total_path)
+    return sinks.read_versioned(spark, total_path, StructType.fromDDL(_COUNTS_SCHEMA))
+
+
 def rebuild_summary(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Replace the market summary from every snapshot partition and the leaderboard."""
-    snapshots = _read(spark, lake, MARKET_SNAPSHOT)
+    """Replace the market summary from the price counts and the leaderboard.
+
+    Old snapshots are not read again; see :func:`update_price_counts`.
+    """
     board = _read(spark, lake, WEEKLY_TOP_CARDS)
-    summary = check_columns(market.market_summary(snapshots, board), MARKET_SUMMARY)
+    summary = check_columns(market.summary_of_counts(update_price_counts(spark, lake), board), MARKET_SUMMARY)
     sinks.overwrite_table(spark, summary, lake.path(MARKET_SUMMARY))
     return _read_dimension(spark, lake, MARKET_SUMMARY)
 

@@ -97,7 +97,7 @@ def staged_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
 def screening_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per crawl, listing rows kept and screened out."""
     t = DerivedTables(spark, raw_dir)
-    return listings.screening_counts(t.raw_listings, t.cards)
+    return listings.screening_counts(listings.screen_listings(t.raw_listings, t.cards))
 
 
 def confidence_tier_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

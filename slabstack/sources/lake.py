@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,25 @@ def nested_partition_values(spark: SparkSession, path: str, columns: list[str])
     return [v for v in found if v]
 
 
+def partition_contents(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """A name for what each partition folder holds now, by the value of ``column``.
+
+    Every write makes files with new names, so the name changes whenever the partition is
+    written again. Sub-folders count with their files.
+    """
+    found = {}
+    for value in partition_values(spark, path, column):
+        fs, folder = _fs(spark, f"{path.rstrip('/')}/{column}={value}")
+        files, names = fs.listFiles(folder, True), []
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().getName()
+            if not name.startswith(("_", ".")):
+                names.append(f"{name}:{file.getLen()}")
+        found[value] = "files-" + sha256("\n".join(sorted(names)).encode()).hexdigest()[:32]
+    return found
+
+
 @dataclass(frozen=True)
 class Lake:
     """Root of the lake; each table lives in ``<root>/<zone>/<table>``."""
@@ -86,6 +106,7 @@ _ZONES = {
     "tcg_cards_quarantine": "staging",
     "ebay_listings": "staging",
     "ebay_listings_quarantine": "staging",
+    "ebay_listings_screened": "staging",
     "card_master": "processed",
     "card_price_variant_master": "processed",
     "tcg_price_history": "processed",
@@ -109,8 +130,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
     ``covers`` names the partitions ``df`` was computed for. One of them that holds rows of an
     earlier run but has none in ``df`` is overwritten with no rows, so a corrected input leaves
     nothing stale behind.
+
+    Rows are first brought together by partition, and large partitions are split, so the number
+    of files follows the size of each partition and not the number of tasks.
     """
     covers = set(covers)
+    df = df.hint("rebalance", *partition_by)
     written = Observation()
     if covers:
         df = df.observe(written, F.collect_set(F.array(
@@ -161,13 +186,18 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder that the next version of a table will be written to."""
+    versions = _versions(spark, path)
+    return f"{path.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of an unpartitioned table and return its folder.
 
     A version left half-written by a crash is skipped by readers and never reused.
     """
-    versions = _versions(spark, path)
-    target = f"{path.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
+    target = next_version(spark, path)
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -186,7 +216,7 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | tuple[s
     Null fields are written as explicit ``null`` so a null list stays distinct from an
     empty one, and timestamps keep their microseconds.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .partitionBy(*partition_by).json(path))

@@ -120,3 +120,55 @@ def test_second_crawl_of_a_day_joins_its_snapshot(spark, tables, tmp_lake):
     want = listings.market_snapshot_history(jobs._read(spark, lake, EBAY_LISTINGS))
     got = jobs._read(spark, lake, MARKET_SNAPSHOT)
     assert got.count() > 0 and _rows(got.select(*want.columns)) == _rows(want)
+
+
+def _listing_lake(spark, tables, tmp_lake):
+    lake = Lake(tmp_lake)
+    jobs.full_catalog_build(spark, tables.raw_cards, lake)
+    return lake
+
+
+def _spoil(folder):
+    """Overwrite the data files of a partition with zeros, so that reading them fails."""
+    for file in folder.rglob("*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+
+def test_summary_reads_only_new_days_and_equals_the_full_one(spark, tables, tmp_lake, tmp_path):
+    lake = _listing_lake(spark, tables, tmp_lake)
+    crawls = jobs.raw_crawls(tables.raw_listings)
+    early = tables.raw_listings.where(~jobs.is_late())
+    jobs.stage_listing_crawls(spark, early, lake, crawls[:4])
+    jobs.write_snapshots(spark, lake)
+    jobs.rebuild_summary(spark, lake)
+
+    # the late rows of one crawl and two new crawls arrive; the other old days can't be read
+    late_day = crawls[1][1]
+    for _, day in crawls[:4]:
+        if day != late_day:
+            _spoil(tmp_path / "lake" / "analytics" / "ebay_market_snapshot" / f"ingestion_date={day}")
+    jobs.stage_listing_crawls(spark, tables.raw_listings, lake, [crawls[1], *crawls[4:6]])
+    jobs.replace_snapshots(spark, lake, [late_day, *[day for _, day in crawls[4:6]]])
+    got = _rows(jobs.rebuild_summary(spark, lake))
+
+    full = _listing_lake(spark, tables, tmp_lake + "-full")
+    jobs.stage_listing_crawls(spark, early, full, [crawls[0], *crawls[2:4]])
+    jobs.stage_listing_crawls(spark, tables.raw_listings, full, [crawls[1], *crawls[4:6]])
+    jobs.write_snapshots(spark, full)
+    assert got == _rows(jobs.rebuild_summary(spark, full))
+    assert got == _rows(jobs.rebuild_summary(spark, lake))
+
+
+def test_partitions_have_as_many_files_as_their_size_needs(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 16).select(
+        F.when(F.col("id") % 100 == 0, F.col("id") % 7).otherwise(99).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "200k")
+        sinks.replace_partitions(rows, str(tmp_path / "t"), ["day"])
+    finally:
+        spark.conf.set(size, before)
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "t").iterdir() if d.is_dir()}
+    assert len(files) == 8 and files.pop("day=99") > 2 and set(files.values()) == {1}
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 20_000

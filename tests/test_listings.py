@@ -46,7 +46,7 @@ def test_golden_titles(spark, cards):
         assert got.grade_value == grade, title
         assert got.is_graded == (grade is not None)
         assert got.parsed_grade == (f"PSA {grade}" if grade is not None else None)
-    counts = listings.screening_counts(raw, cards).first()
+    counts = listings.screening_counts(listings.screen_listings(raw, cards)).first()
     assert (counts.kept_count, counts.dropped_count) == (9, 3)
     tiers = {r.tier: r.listing_count for r in listings.confidence_tier_counts(raw, cards).collect()}
     assert tiers == {"high": 2, "medium": 2, "low": 2, "reject": 3, "dropped": 3}
