@@ -182,20 +182,24 @@ def _with_variant_ids(rows: DataFrame, variants: DataFrame) -> DataFrame:
     return rows.join(variants, ["card_id", "price_type"], "inner")
 
 
-def price_history_slice(staged_prices: DataFrame, variants: DataFrame, price_date) -> DataFrame:
+def price_history_slice(staged_prices: DataFrame, variants: DataFrame, price_date,
+                        previous: DataFrame | None = None) -> DataFrame:
     """One dated slice of the fact: each known variant's latest price as of ``price_date``.
 
-    A variant missing from recent pulls keeps its older price.
+    A variant missing from recent pulls keeps its older price. With ``previous``, an earlier
+    slice, ``staged_prices`` need only hold the pulls since.
     """
     p = F.lit(price_date).cast("date")
+    ids = ["card_id", "card_price_variant_id"]
     upto = staged_prices.where(F.col("ingestion_date") <= p)
-    latest = (upto.groupBy("card_id", "price_type")
-              .agg(F.max(F.struct("ingestion_date", "market", "tcg_update_date")).alias("b")))
-    rows = latest.select("card_id", "price_type",
-                         F.col("b.ingestion_date").alias("ingestion_date"),
-                         F.col("b.market").alias("market_price"),
-                         F.col("b.tcg_update_date").alias("tcg_update_date"))
-    return _history_columns(_with_variant_ids(rows, variants), p)
+    found = (upto.groupBy("card_id", "price_type")
+             .agg(F.max(F.struct("ingestion_date", F.col("market").alias("market_price"), "tcg_update_date")).alias("b")))
+    latest = _with_variant_ids(found, variants).select(*ids, "b")
+    if previous is not None:
+        held = previous.join(variants, "card_price_variant_id", "left_semi").select(
+            *ids, F.struct("ingestion_date", "market_price", "tcg_update_date").alias("b"))
+        latest = latest.unionByName(held).groupBy(*ids).agg(F.max("b").alias("b"))
+    return _history_columns(latest.select(*ids, "b.*"), p)
 
 
 def _history_columns(df: DataFrame, price_date: F.Column) -> DataFrame:

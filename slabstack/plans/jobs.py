@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -124,22 +125,58 @@ def staged_price_dates(spark: SparkSession, lake: Lake) -> list[str]:
     return sinks.partition_values(spark, lake.path(TCG_CARD_PRICES), "ingestion_date")
 
 
+SLICE_SOURCES = "tcg_price_history_sources"
+_SOURCES_SCHEMA = "price_date date, pulls string"
+
+
+def _pulls_upto(pulls: dict[str, str], price_date: str) -> str:
+    """A name for the contents of all staged pulls that a slice is made from."""
+    return sha256("\n".join(f"{day} {pulls[day]}" for day in sorted(pulls) if day <= price_date).encode()).hexdigest()
+
+
+def _record_slices(spark: SparkSession, lake: Lake, pulls: dict[str, str], price_dates: list[str]) -> None:
+    """Note what the slices were made from, after they are written."""
+    rows = spark.createDataFrame([(d, _pulls_upto(pulls, d)) for d in price_dates], "price_date string, pulls string")
+    sinks.replace_partitions(rows.withColumn("price_date", F.col("price_date").cast("date")),
+                             lake.path(SLICE_SOURCES, "processed"), ["price_date"])
+
+
+def _slice_to_carry_on(spark: SparkSession, lake: Lake, pulls: dict[str, str], price_date: str) -> str | None:
+    """The date of the slice before, if the pulls it was made from are still the same."""
+    earlier = [d for d in sinks.partition_values(spark, lake.path(PRICE_HISTORY), "price_date") if d < price_date]
+    if not earlier:
+        return None
+    last = max(earlier)
+    made_from = sinks.read_table(spark, lake.path(SLICE_SOURCES, "processed"), StructType.fromDDL(_SOURCES_SCHEMA)) \
+        .where(F.col("price_date") == F.lit(last).cast("date")).first()
+    return last if made_from and made_from.pulls == _pulls_upto(pulls, last) else None
+
+
 def append_price_history(spark: SparkSession, lake: Lake, price_date: str | None = None) -> bool:
     """Append the fact's slice for ``price_date`` (default: the latest staged pull) if absent.
 
-    Returns whether a slice was written; a rerun for the same date writes nothing.
+    The slice carries the one before it on, so only the pulls since are read. If an older pull
+    was added or staged again in the meantime, all pulls are. The dimensions must have been
+    rebuilt since the last pull was staged. Returns whether a slice was written; a rerun for
+    the same date writes nothing.
     """
-    dates = staged_price_dates(spark, lake)
+    pulls = sinks.partition_contents(spark, lake.path(TCG_CARD_PRICES), "ingestion_date")
     if price_date is None:
-        if not dates:
+        if not pulls:
             return False
-        price_date = max(dates)
+        price_date = max(pulls)
     if price_date in sinks.partition_values(spark, lake.path(PRICE_HISTORY), "price_date"):
         return False
     prices = _read(spark, lake, TCG_CARD_PRICES)
+    previous = None
+    if last := _slice_to_carry_on(spark, lake, pulls, price_date):
+        since = F.lit(last).cast("date")
+        prices = prices.where(F.col("ingestion_date") > since)
+        previous = _read(spark, lake, PRICE_HISTORY).where(F.col("price_date") == since)
     variants = _read_dimension(spark, lake, VARIANT_MASTER)
-    rows = check_columns(catalog.price_history_slice(prices, variants, price_date), PRICE_HISTORY)
+    rows = check_columns(catalog.price_history_slice(prices, variants, price_date, previous), PRICE_HISTORY)
     sinks.append_absent_partitions(spark, rows, lake.path(PRICE_HISTORY), PRICE_HISTORY.partition_by)
+    _record_slices(spark, lake, pulls, [price_date])
     return True
 
 
@@ -151,7 +188,8 @@ def backfill_price_history(spark: SparkSession, lake: Lake) -> list[str]:
     present are never rewritten.
     """
     present = set(sinks.partition_values(spark, lake.path(PRICE_HISTORY), "price_date"))
-    missing = sorted(set(staged_price_dates(spark, lake)) - present)
+    pulls = sinks.partition_contents(spark, lake.path(TCG_CARD_PRICES), "ingestion_date")
+    missing = sorted(set(pulls) - present)
     if not missing:
         return []
     prices = _read(spark, lake, TCG_CARD_PRICES)
@@ -160,6 +198,7 @@ def backfill_price_history(spark: SparkSession, lake: Lake) -> list[str]:
         F.col("price_date").cast("date").alias("price_date"))
     rows = check_columns(catalog.price_history_all(prices, variants, dates), PRICE_HISTORY)
     sinks.append_absent_partitions(spark, rows, lake.path(PRICE_HISTORY), PRICE_HISTORY.partition_by)
+    _record_slices(spark, lake, pulls, missing)
     return missing
 
 

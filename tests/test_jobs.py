@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from slabstack.operators import listings
+from slabstack.operators import catalog, listings
 from slabstack.plans import jobs
 from slabstack.plans.derived import DerivedTables
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
-from slabstack.sources.schemas import CARD_MASTER, EBAY_LISTINGS, MARKET_SNAPSHOT, PRICE_HISTORY, TCG_CARDS, VARIANT_MASTER
+from slabstack.sources.schemas import CARD_MASTER, EBAY_LISTINGS, MARKET_SNAPSHOT, PRICE_HISTORY, TCG_CARD_PRICES, TCG_CARDS, VARIANT_MASTER
 
 
 def _rows(df):
@@ -172,3 +172,29 @@ def test_partitions_have_as_many_files_as_their_size_needs(spark, tmp_path):
     files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "t").iterdir() if d.is_dir()}
     assert len(files) == 8 and files.pop("day=99") > 2 and set(files.values()) == {1}
     assert spark.read.parquet(str(tmp_path / "t")).count() == 20_000
+
+
+def test_price_slices_carry_on_from_the_last_one(spark, tables, tmp_lake, tmp_path):
+    lake = Lake(tmp_lake)
+    first, second, third, fourth = sorted({r[0].isoformat() for r in tables.staged_prices.select("ingestion_date").distinct().collect()})[:4]
+    for day in (first, third):  # the second pull comes late
+        jobs.stage_catalog(spark, tables.raw_cards, lake, day)
+        jobs.rebuild_dimensions(spark, lake)
+        assert jobs.append_price_history(spark, lake, day)
+    jobs.stage_catalog(spark, tables.raw_cards, lake, second)
+    jobs.stage_catalog(spark, tables.raw_cards, lake, fourth)
+    jobs.rebuild_dimensions(spark, lake)
+    assert jobs.append_price_history(spark, lake, fourth)
+
+    # now all pulls but the newest are as the last slice saw them, and can't be read
+    fifth = "2030-01-01"
+    raised = tables.staged_prices.where(F.col("ingestion_date") == fourth).withColumns(
+        {"ingestion_date": F.lit(fifth).cast("date"), "market": F.col("market") + 1}).where("price_type = 'normal'")
+    sinks.replace_partitions(raised, lake.path("tcg_card_prices"), ["ingestion_date"])
+    expected = catalog.price_history_slice(jobs._read(spark, lake, TCG_CARD_PRICES), jobs._read_dimension(spark, lake, VARIANT_MASTER), fifth)
+    want = {day: _rows(tables.history.where(F.col("price_date") == day)) for day in (first, fourth)} | {fifth: _rows(expected)}
+    for day in (first, second, third, fourth):
+        _spoil(tmp_path / "lake" / "staging" / "tcg_card_prices" / f"ingestion_date={day}")
+    assert jobs.append_price_history(spark, lake, fifth)
+    history = jobs._read(spark, lake, PRICE_HISTORY)
+    assert {day: _rows(history.where(F.col("price_date") == day)) for day in want} == want
