@@ -60,3 +60,34 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "table") -> No
     dup = duplicate_keys(df, keys).limit(1).collect()
     if dup:
         raise ValueError(f"{what}: key {tuple(dup[0][k] for k in keys)} repeats")
+
+
+VIOLATIONS = "table_name string, rule string, column_names array<string>, violations bigint"
+
+
+def contract_violations(df: DataFrame, contract: TableContract, name: str) -> DataFrame:
+    """Every rule of its contract that a table breaks: ``table_name, rule, column_names, violations``.
+
+    ``missing_column`` and ``unexpected_column`` name one column each. ``null`` counts the rows
+    without a value in one required column. ``repeated_key`` counts the rows beyond the first
+    of each key, where a null equals a null. Rules on missing columns are left out. Nulls are
+    counted in one pass and keys are grouped in parallel, so a hot key costs no more than others.
+    """
+    missing = [(name, "missing_column", [c], 1) for c in contract.columns if c not in df.columns]
+    unexpected = [(name, "unexpected_column", [c], 1) for c in df.columns if c not in contract.columns]
+    found = df.sparkSession.createDataFrame(missing + unexpected, VIOLATIONS)
+
+    def rule(kind: str, columns: Sequence[str], count: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("table_name"), F.lit(kind).alias("rule"),
+                        F.array(*[F.lit(c) for c in sorted(columns)]).alias("column_names"), count.alias("violations"))
+    counted = []
+    if required := [c for c in contract.required if c in df.columns]:
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+        counted.append(nulls.select(F.explode(F.array(*[rule("null", [c], F.col(c)) for c in required])).alias("r")))
+    if contract.key and set(contract.key) <= set(df.columns):
+        groups = df.groupBy(*contract.key).agg((F.count(F.lit(1)) - 1).alias("_more"))
+        counted.append(groups.agg(F.coalesce(F.sum("_more"), F.lit(0)).alias("_more")).select(
+            rule("repeated_key", contract.key, F.col("_more")).alias("r")))
+    for counts in counted:
+        found = found.unionByName(counts.select("r.*").where("violations > 0"))
+    return found

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstack.operators import crawl
@@ -36,6 +36,37 @@ def settled_pages(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "page", "answer.fetched_at", "answer.body"))
 
 
+def _is_object(body: F.Column) -> F.Column:
+    return F.coalesce(F.try_parse_json(body).isNotNull() & F.ltrim(body).startswith("{"), F.lit(False))
+
+
+def taken_responses(recorded: DataFrame) -> DataFrame:
+    """The responses that a catalogue pull gets when it asks for each page until it has an answer.
+
+    A page is asked for at most five times. A JSON object with status 200 answers it, and a
+    status not worth retrying ends it. ``card_count`` is the number of cards in an answer and
+    null in any other response; ``request`` counts a page's requests from 1.
+    """
+    status = F.col("status")
+    page = Window.partitionBy("run_id", "mode", "page")
+    cards = F.greatest(F.size(F.from_json("body", "struct<data: array<string>>")["data"]), F.lit(0))
+    answered = F.coalesce(status == 200, F.lit(False)) & _is_object(F.col("body"))
+    refused = F.coalesce((status != 200) & ~status.isin(*crawl.RETRYABLE), F.lit(False))
+    return (recorded.withColumn("request", F.row_number().over(page.orderBy("attempt", "response_id")))
+            .where(F.col("request") <= crawl.MAX_ATTEMPTS)
+            .withColumn("card_count", F.when(answered, F.coalesce(cards, F.lit(0))))
+            .withColumn("_last", F.min(F.when(answered | refused, F.col("request"))).over(page))
+            .where(F.col("_last").isNull() | (F.col("request") <= F.col("_last"))).drop("_last"))
+
+
+def requested_pages(taken: DataFrame) -> DataFrame:
+    """Per page asked for: number of requests, last status and cards (null if it failed)."""
+    return taken.groupBy("run_id", "mode", "page").agg(
+        F.count(F.lit(1)).cast("int").alias("request_count"),
+        F.max(F.struct("request", "status"))["status"].alias("status"),
+        F.max("card_count").alias("card_count"))
+
+
 def pulled_catalog_pages(responses: DataFrame) -> DataFrame:
     """Pages that each catalogue pull asked for, with their cards after the backfill.
 

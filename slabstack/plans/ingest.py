@@ -4,7 +4,8 @@
 client, and run it on the executors through
 :func:`~slabstack.operators.crawl.fetch_pages` with the retry policy. Fetch results are
 written to the lake before anything reads them twice, because Spark may rerun a task
-after an executor is lost and a rerun would fetch again. The ``recorded`` jobs land responses that were saved
+after an executor is lost and a rerun would fetch again. What is written is never asked for
+again: a pull that is started again under its run id goes on where it stopped. The ``recorded`` jobs land responses that were saved
 with their bodies, and ``weekly_run`` builds every table from them.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slabstack.operators import crawl, responses
@@ -27,6 +28,7 @@ from slabstack.sources.schemas import FAILED_PAGE_LEDGER, SEARCH_RESULT
 CATALOG_PAGE_SIZE = 50
 BACKFILL_ROUNDS = 2
 WAVE_PAGES = 10  # requested at once beyond the total that the catalogue states
+MOST_PAGES = 200  # requested at once at most, so that a pull which stops loses little
 
 
 def back_off(attempt: int) -> None:
@@ -36,7 +38,9 @@ def back_off(attempt: int) -> None:
 
 def _fetch_and_keep(spark: SparkSession, requests: DataFrame, fetch, path: str,
                     partitions: int | None, wait=None) -> DataFrame:
-    crawl.fetch_pages(requests, fetch, partitions, wait=wait or back_off).write.mode("overwrite").parquet(path)
+    """The answers to ``requests``, from ``path`` if an earlier run has them already."""
+    if not sinks.exists(spark, f"{path}/_SUCCESS"):
+        crawl.fetch_pages(requests, fetch, partitions, wait=wait or back_off).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,7 +67,7 @@ def _walk_catalog(spark: SparkSession, fetch, run_id: str, root: str, page_size:
                 raise RuntimeError(f"catalogue pull {run_id}: page 1 failed; cannot size the pull")
             return answers.where(F.col("page") < start)
         start += size
-        size = max(WAVE_PAGES, math.ceil((seen.total or 0) / page_size) + 2 - start)
+        size = min(MOST_PAGES, max(WAVE_PAGES, math.ceil((seen.total or 0) / page_size) + 2 - start))
 
 
 def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestion_date: str,
@@ -78,7 +82,8 @@ def ingest_catalog(spark: SparkSession, fetch, lake: Lake, run_id: str, ingestio
     :func:`~slabstack.sources.raw.read_catalog_json_lines`. The failed-page ledger is
     written after the full round and replaced after each backfill round, which retries
     only the pages still failing and keeps the pull's run id; other runs' records stay.
-    ``wait(attempt)`` runs between attempts at a page, by default :func:`back_off`. Returns the
+    ``wait(attempt)`` runs between attempts at a page, by default :func:`back_off`. A pull that
+    stopped goes on from its stored answers when it is started again. Returns the
     final ledger (no row when every page arrived).
     """
     root = f"{lake.root.rstrip('/')}/ingestion/catalog/{run_id}"
@@ -130,6 +135,58 @@ def land_recorded_pulls(spark: SparkSession, recorded: DataFrame, lake: Lake) ->
     return raw.read_catalog_json_lines(spark, landed)
 
 
+def _open_pages(recorded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Recorded responses of the pages that each pull has yet to ask for.
+
+    Pages are walked up to the first that answers without cards. Once no such page is left in
+    any pull, those that failed are asked for again in mode ``backfill``.
+    """
+    done = responses.requested_pages(stored)
+    walked = done.where("mode = 'full'")
+    ends = walked.groupBy("run_id").agg(F.max("page").alias("_walked"),
+                                        F.min(F.when(F.col("card_count") == 0, F.col("page"))).alias("_end"))
+    pages = recorded.join(ends, "run_id", "left")
+    full = pages.where("mode = 'full' AND _end IS NULL AND page > coalesce(_walked, 0)")
+    if full.limit(1).count():
+        return full.select(*recorded.columns)
+    settled = walked.where("card_count IS NOT NULL").select("run_id", "page").unionByName(
+        done.where("mode = 'backfill'").select("run_id", "page"))
+    return (pages.where("mode = 'backfill' AND (_end IS NULL OR page < _end)")
+            .join(settled, ["run_id", "page"], "left_anti").select(*recorded.columns))
+
+
+def pull_recorded_catalog(spark: SparkSession, recorded: DataFrame, lake: Lake,
+                          pages_at_once: int = MOST_PAGES, steps: int | None = None) -> DataFrame:
+    """Pull the catalogue from recorded responses, storing them step by step.
+
+    Each step asks for the next ``pages_at_once`` pages of every pull and stores the responses
+    in one commit. Where a pull stands follows from what is stored, so after a stop, such as
+    that after ``steps`` steps, another call goes on and asks for no stored page again. The
+    last step is followed by landing the cards and the ledger of pages still failing.
+    Returns the requests so far by run, mode and page.
+    """
+    root = f"{lake.root.rstrip('/')}/ingestion/catalog/responses"
+    schema = responses.taken_responses(recorded).schema
+    step = 0
+    while True:
+        stored = sinks.read_table(spark, root, schema)
+        if steps is not None and step == steps:
+            return responses.requested_pages(stored)
+        wanted = _open_pages(recorded, stored)
+        first = wanted.groupBy("run_id").agg(F.min("page").alias("_first"))
+        taken = responses.taken_responses(
+            wanted.join(first, "run_id").where(F.col("page") < F.col("_first") + pages_at_once).drop("_first"))
+        ends = taken.where("mode = 'full' AND card_count = 0").groupBy("run_id").agg(F.min("page").alias("_end"))
+        count = Observation()
+        (taken.join(ends, "run_id", "left").where("_end IS NULL OR page <= _end").drop("_end")
+         .observe(count, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(root))
+        if not count.get["rows"]:
+            break
+        step += 1
+    land_recorded_pulls(spark, stored, lake)
+    return responses.requested_pages(stored)
+
+
 def land_recorded_crawls(spark: SparkSession, recorded: DataFrame, lake: Lake) -> DataFrame:
     """Land the items of every complete search of recorded listing crawls; returns them."""
     kept = f"{lake.root.rstrip('/')}/ingestion/listings/recorded"

@@ -524,6 +524,27 @@ def apply_late_listings(spark: SparkSession, raw_listings: DataFrame, lake: Lake
     return market.summary_changes(listings.confident(staged), before, after)
 
 
+#: The tables that :func:`contract_report` checks. The snapshots go by their full name in it.
+CHECKED_TABLES = {contract.name: contract for contract in (
+    TCG_CARDS, TCG_CARD_PRICES, CARD_MASTER, VARIANT_MASTER, PRICE_HISTORY, WEEKLY_TOP_CARDS, EBAY_LISTINGS,
+)} | {"ebay_card_market_snapshot": MARKET_SNAPSHOT}
+
+
+def contract_report(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Check every table of the lake, as it is stored, against its contract.
+
+    One row for each broken rule, see :func:`~slabstack.operators.quality.contract_violations`.
+    A table that was never written misses all its columns. No table is changed.
+    """
+    report = spark.createDataFrame([], quality.VIOLATIONS)
+    for name, contract in CHECKED_TABLES.items():
+        path = lake.path(contract)
+        stored = path if contract.partition_by and sinks.exists(spark, path) else sinks.current_version(spark, path)
+        df = spark.range(0).select() if stored is None else spark.read.option("mergeSchema", "true").parquet(stored)
+        report = report.unionByName(quality.contract_violations(df, contract, name))
+    return report
+
+
 def land_listing_json(raw_listings: DataFrame, path: str) -> None:
     """Land raw listing rows as JSON Lines under ``price_date=/ingestion_date=`` folders."""
     sinks.write_json_lines(raw_listings, path, ["price_date", "ingestion_date"])

@@ -533,11 +533,26 @@ def apply_late_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.apply_late_listings(spark, t.raw_listings, lake)
 
 
+def lake_contract_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the whole lake and report every contract rule that its tables break."""
+    lake, t = _catalog_lake(spark, raw_dir, "contracts")
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    jobs.write_snapshots(spark, lake)
+    return jobs.contract_report(spark, lake)
+
+
 def ingest_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land the cards of every recorded catalogue pull, backfill included; return them."""
     return ingest.land_recorded_pulls(spark, raw.catalog_pages(spark, raw_dir), _fresh_lake(spark, "pulls"))
 
 
+def resume_catalog_pull(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stop every catalogue pull after two pages and go on; the requests that were made."""
+    recorded, lake = raw.catalog_pages(spark, raw_dir), _fresh_lake(spark, "stopped-pulls")
+    ingest.pull_recorded_catalog(spark, recorded, lake, pages_at_once=2, steps=1)
+    return ingest.pull_recorded_catalog(spark, recorded, lake)
+
+
 def crawl_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Land the items of every complete recorded listing search; return them."""
     return ingest.land_recorded_crawls(spark, raw.search_pages(spark, raw_dir), _fresh_lake(spark, "crawls"))

@@ -102,6 +102,7 @@ TCG_CARDS = TableContract(
            ("image_small_url", STRING), ("image_large_url", STRING), ("ingestion_date", DATE)),
     required=("card_id", "name", "supertype", "set_printedTotal", "number", "set_id",
               "set_name", "ingestion_date"),
+    key=("card_id", "ingestion_date"),
     partition_by=("ingestion_date",),
 )
 
@@ -110,6 +111,7 @@ TCG_CARD_PRICES = TableContract(
     struct(("card_id", STRING), ("price_type", STRING), ("market", DOUBLE),
            ("tcg_update_date", DATE), ("ingestion_date", DATE)),
     required=("card_id", "price_type", "market", "tcg_update_date", "ingestion_date"),
+    key=("card_id", "price_type", "ingestion_date"),
     partition_by=("ingestion_date",),
 )
 
@@ -134,7 +136,7 @@ VARIANT_MASTER = TableContract(
     "card_price_variant_master",
     struct(("card_price_variant_id", LONG), ("card_id", STRING), ("price_type", STRING)),
     required=("card_price_variant_id", "card_id", "price_type"),
-    key=("card_id", "price_type"),
+    key=("card_price_variant_id",),
 )
 
 PRICE_HISTORY = TableContract(
@@ -165,6 +167,10 @@ EBAY_LISTINGS = TableContract(
            ("listing_url", STRING), ("is_graded", BOOL), ("grade_value", INT),
            ("parsed_grade", STRING), ("card_number_match", BOOL), ("set_match", BOOL),
            ("title_match_confidence", STRING)),
+    required=("listing_id", "card_id", "price_date", "ingestion_date", "title", "title_normalized",
+              "price_value", "currency", "listing_url", "is_graded", "card_number_match", "set_match",
+              "title_match_confidence"),
+    key=("card_id", "listing_id", "ingestion_date", "price_date"),
     partition_by=("price_date", "ingestion_date"),
 )
 
@@ -181,6 +187,9 @@ MARKET_SNAPSHOT = TableContract(
            ("currency", STRING), ("condition", STRING), ("is_graded", BOOL),
            ("title_match_confidence", STRING), ("title", STRING), ("listing_url", STRING),
            ("ingestion_date", DATE)),
+    required=("listing_id", "card_id", "price_value", "currency", "is_graded", "title_match_confidence",
+              "title", "listing_url", "ingestion_date"),
+    key=("card_id", "listing_id", "ingestion_date"),
     partition_by=("ingestion_date",),
 )
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from slabstack.operators import crawl
@@ -90,3 +91,27 @@ def test_ingest_catalog_fails_when_the_pull_cannot_be_sized(spark, tmp_lake):
         return 503, None
     with pytest.raises(RuntimeError, match="cannot size the pull"):
         ingest.ingest_catalog(spark, down, Lake(tmp_lake), "run-3", "2025-01-20", wait=lambda attempt: None)
+
+
+def test_a_stopped_pull_asks_only_for_what_it_lacks(spark, tmp_lake, monkeypatch):
+    monkeypatch.setattr(ingest, "MOST_PAGES", 2)
+    log = f"{tmp_lake}-asked"
+
+    def logged(service, breaks_at=None):
+        def fetch(key, page):
+            if page == breaks_at:
+                raise SystemExit("the machine goes down")
+            with open(log, "a") as f:
+                f.write(f"{page}\n")
+            return service(key, page)
+        return fetch
+
+    service, lake = catalogue_service(f"{tmp_lake}-attempts", total=260, flaky=()), Lake(tmp_lake)
+    with pytest.raises(Exception, match="goes down"):
+        ingest.ingest_catalog(spark, logged(service, breaks_at=4), lake, "run-1", "2025-01-06", partitions=1)
+    with open(log) as f:
+        assert f.read().split() == ["1", "2", "3"]
+    assert ingest.ingest_catalog(spark, logged(service), lake, "run-1", "2025-01-06", partitions=1).count() == 0
+    with open(log) as f:
+        assert f.read().split() == ["1", "2", "3", "4", "5", "6", "7"]
+    assert raw.read_catalog_json_lines(spark, f"{tmp_lake}/raw/catalog/cards").count() == 260

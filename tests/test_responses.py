@@ -95,3 +95,51 @@ def test_the_weekly_run_can_be_repeated(spark, data_dir, tmp_lake):
     runs = [sorted(map(repr, ingest.weekly_run(spark, raw.catalog_pages(spark, folder), raw.search_pages(spark, folder),
                                                Lake(tmp_lake)).collect())) for _ in range(2)]
     assert runs[0] == runs[1] and runs[0]
+
+
+def replayed_requests(rows):
+    """Each pull walked page by page: run, mode, page, requests, last status, cards."""
+    recorded = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r.attempt, r.response_id)):
+        recorded[row.run_id, row.mode, row.page].append(row)
+
+    def ask(*page):
+        cards, count = None, 0
+        for count, row in enumerate(recorded[page][:5], 1):
+            if row.status == 200:
+                try:
+                    body = json.loads(row.body)
+                except (TypeError, ValueError):
+                    continue
+                if isinstance(body, dict):
+                    cards = len(body.get("data") or [])
+                    break
+            elif row.status not in RETRIED:
+                break
+        if count:
+            asked.append((*page, count, recorded[page][count - 1].status, cards))
+        return cards
+    asked = []
+    for run in {r.run_id for r in rows}:
+        failed = []
+        for page in range(1, 1 + max((r.page for r in rows if (r.run_id, r.mode) == (run, "full")), default=0)):
+            cards = ask(run, "full", page)
+            if cards == 0:
+                break
+            if cards is None:
+                failed.append(page)
+        for page in failed:
+            ask(run, "backfill", page)
+    return asked
+
+
+def test_stopped_pulls_ask_for_the_same_pages_as_whole_ones(spark, data_dir, tmp_lake):
+    recorded = raw.catalog_pages(spark, str(data_dir / "odd"))
+    want = sorted(replayed_requests(recorded.collect()), key=str)
+    for steps in (1, 1, 0, None):
+        got = ingest.pull_recorded_catalog(spark, recorded, Lake(tmp_lake), pages_at_once=3, steps=steps)
+    assert sorted(map(tuple, got.collect()), key=str) == want
+    stored = spark.read.parquet(f"{tmp_lake}/ingestion/catalog/responses")
+    assert stored.count() == sum(r[3] for r in want) and stored.select("response_id").distinct().count() == stored.count()
+    landed = raw.read_catalog_json_lines(spark, f"{tmp_lake}/raw/catalog/cards")
+    assert landed.count() == sum(r[5] or 0 for r in want)
