@@ -35,7 +35,7 @@ ASIDE_NAMES = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
 PARSE = re.compile(
     r"<!--(?:.*?-->|.*)|<(script|style|noscript|template|textarea|svg)(?=[\s>/])(?:.*?</\1\s*>|.*)|<[!?][^>]*>?"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S | re.I)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S | re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: An element is an aside for its class, id or role, or whatever it is called.
 NAMED, TAGGED = 1, 1_000_000
@@ -76,7 +76,8 @@ def settle_asides(elements: list[Element]) -> None:
     Layout wrappers often have names such as "has-sidebar", so an element that holds the
     page's ``main`` or article is judged by its words. The page's article is the one in the
     fewest asides, the longest of those. A comment or teaser can be an ``article`` too; one
-    with such a name counts only if the page has nothing else.
+    with such a name counts only if the page has nothing else. All words outside the page's
+    article, or outside ``main`` if it has none, are asides.
     """
     mains = [e for e in elements if e.name == "main"]
     for element in mains:
@@ -84,14 +85,18 @@ def settle_asides(elements: list[Element]) -> None:
     for element in elements[1:]:
         element.depth = element.parent.depth + element.own
     articles = [e for e in elements if e.name == "article" and e.depth < TAGGED]
+    bodies = mains
     if articles := [e for e in articles if not e.named] or ([] if mains else articles):
-        keep_holders(max(articles, key=lambda e: (-e.depth, e.words)))
-    body = "article" if articles else "main"
+        bodies = [max(articles, key=lambda e: (-e.depth, e.words))]
+        keep_holders(bodies[0])
     for element in elements[1:]:
         holder = element.parent
-        element.inside = holder.inside or element.name == body
+        element.inside = holder.inside or element in bodies
         element.aside = holder.aside or element.own > 0
         element.cut = holder.cut or element.own > 0 and holder.inside and not holder.aside
+    if any(e.words for e in bodies if not e.aside):
+        for element in elements:
+            element.aside = element.aside or not element.inside
 
 
 class Page:
