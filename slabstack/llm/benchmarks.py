@@ -23,8 +23,11 @@ from slabstack.session import checkpoint_dir
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 OVERLAP = 0.6
-#: Items in one index, a few dozen megabytes; more items are searched in further passes.
+#: Items and characters in one index, a few dozen megabytes; further passes search the rest.
 INDEX_ITEMS = 20_000
+INDEX_CHARS = 10_000_000
+#: The shortest half of a passage, in words.
+LEAST_STEP = 16
 POSTINGS_BLOCK = 64
 #: Words in more items than this only bound a score until the rarer ones are known.
 RARE_ITEMS = 8
@@ -40,6 +43,14 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words[:len(words) // 2], words[len(words) // 2:]
 
 
+def passage_step(words: int) -> int:
+    """Half the length of the passages in which an item of so many words is looked for.
+
+    It depends on the item alone. Passages begin every half, so the item stands whole in one.
+    """
+    return max(LEAST_STEP, 1 << (words - 1).bit_length())
+
+
 def triples(words: list[str]) -> set[tuple[str, ...]]:
     size = min(3, len(words))
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if size else set()
@@ -78,7 +89,7 @@ class Index:
         self.tops = {w: [max(s for _, s in p[i:i + POSTINGS_BLOCK]) for i in range(0, len(p), POSTINGS_BLOCK)]
                      for w, p in self.postings.items()}
         self.top = {w: max(tops) for w, tops in self.tops.items()}
-        self.step = max(sizes, default=1)
+        self.steps = np.array([passage_step(size) for size in sizes], int)
         rest = np.zeros(len(counts))
         self.rare: dict[str, int] = {}
         for word, posts in self.postings.items():
@@ -92,24 +103,26 @@ class Index:
         self.number = np.array([n for p in rare for n, _ in p], int)
         self.share = np.array([s for p in rare for _, s in p])
         self.needed = THRESHOLD - rest - 1e-9
-        self.always = bool((self.needed <= 0).any())
+        self.always = np.unique(self.steps[self.needed <= 0]).tolist()
 
-    def possible(self, words: list[str]) -> list[int]:
-        """The passages in which the rare words leave some item a chance to reach the threshold."""
-        if self.always:
-            return list(range(max(1, -(-len(words) // self.step))))
+    def possible(self, words: list[str]) -> set[tuple[int, int]]:
+        """The passages, as step and number, in which the rare words leave some item of that
+        step a chance to reach the threshold."""
+        passages = {(step, number) for step in self.always for number in range(max(1, -(-len(words) // step)))}
         found = self.rare.get
         hits = [(at, word) for at, word in enumerate(map(found, words)) if word is not None]
         if not hits:
-            return []
+            return passages
         at, word = np.array(hits).T
         sizes = self.first[word + 1] - self.first[word]
         posting = np.repeat(self.first[word], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        passage = np.repeat(at // self.step, sizes)
-        key = np.concatenate((passage, passage - 1)) * len(self.items) + np.tile(self.number[posting], 2)
+        items = self.number[posting]
+        passage = np.repeat(at, sizes) // self.steps[items]
+        key = np.concatenate((passage, passage - 1)) * len(self.items) + np.tile(items, 2)
         keys, where = np.unique(key, return_inverse=True)
-        reached = np.bincount(where, np.tile(self.share[posting], 2)) >= self.needed[keys % len(self.items)]
-        return np.unique(np.maximum(0, keys[reached] // len(self.items))).tolist()
+        keys = keys[np.bincount(where, np.tile(self.share[posting], 2)) >= self.needed[keys % len(self.items)]]
+        steps, numbers = self.steps[keys % len(self.items)], np.maximum(0, keys // len(self.items))
+        return passages | set(zip(steps.tolist(), numbers.tolist()))
 
     def search(self, words: set[str]) -> list[tuple[int, float]]:
         """Every item whose score for the words reaches the threshold, by block-max WAND."""
@@ -153,10 +166,11 @@ class Index:
         """Score, question overlap and answer overlap of each item that the text contains."""
         words = WORDS(text.lower())
         found: dict[int, tuple[float, float, float]] = {}
-        for number in self.possible(words):
-            # twice the longest item, so that each stands whole in some passage
-            passage = words[number * self.step:(number + 2) * self.step]
+        for step, number in self.possible(words):
+            passage = words[number * step:(number + 2) * step]
             for item, score in self.search(set(passage)):
+                if self.steps[item] != step:
+                    continue
                 name, question, answer = self.items[item]
                 shares = overlap(question, passage), overlap(answer, passage)
                 if min(shares) >= OVERLAP:
@@ -177,7 +191,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Columns are ``doc_id, item_id, score, question_overlap, answer_overlap``, the best passage
     counting. Items and documents without words match nothing; repeated documents give
-    repeated rows. Only an index of at most 20,000 items is on a node at a time.
+    repeated rows. An item is looked for in passages whose length follows from its own, with word
+    statistics of all items. Only an index of bounded size is on a node at a time.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     spark, result, held = docs.sparkSession, None, []
@@ -194,7 +209,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                     ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
         return docs.select("doc_id", "text").mapInArrow(run, schema)
     chosen = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    several = chosen.count() > INDEX_ITEMS
+    size = chosen.agg(F.count("text"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    several = size[0] > INDEX_ITEMS or size[1] > INDEX_CHARS
     if several:
         checkpoint_dir(spark)
         counted = chosen.select("text").mapInArrow(_count_words, "size long, words array<string>").where("size > 0")
@@ -206,11 +222,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             return Index(held)
         words = spark.createDataFrame([(w,) for w in {w for _, text in held for w in WORDS(text.lower())}], "word string")
         return Index(held, (number, mean, dict(map(tuple, holders.join(words, "word").collect()))))
+    chars = 0
     for row in chosen.toLocalIterator():
         held.append((row["item_id"], row["text"]))
-        if len(held) == INDEX_ITEMS:
+        chars += len(row["text"])
+        if len(held) == INDEX_ITEMS or chars > INDEX_CHARS:
             result = search(index(held)) if result is None else result.unionAll(search(index(held)))
-            held = []
+            held, chars = [], 0
     if held or result is None:
         result = search(index(held)) if result is None else result.unionAll(search(index(held)))
     return result
