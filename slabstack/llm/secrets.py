@@ -105,10 +105,17 @@ def scan_history(versions: DataFrame, ledger: str, text_column: str = "text") ->
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every secret found in it replaced by ``mask``, the longest first."""
-    longest = F.array_sort(F.transform(secrets, lambda s: s["text"]),
-                           lambda x, y: F.length(y) - F.length(x))
-    return F.aggregate(longest, text, lambda rest, secret: F.replace(rest, secret, F.lit(mask)))
+    """``text`` with ``mask`` in place of its ``secrets``, which are ordered by start.
+
+    Secrets that overlap get one mask. The same characters elsewhere stay.
+    """
+    def cut(state: Column, secret: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, secret["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], secret["end"]).alias("at"), F.when(
+            secret["start"] >= state["at"], F.concat(state["parts"], F.array(before, F.lit(mask)))).otherwise(state["parts"]).alias("parts"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(secrets, start, cut, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

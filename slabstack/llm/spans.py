@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,rank:int,kind:string,text:string,score:double>"
 CONTEXT_CHARS = 48
+#: Matches placed together. Spans are appended to short lists, which are joined at the end.
+BLOCK = 256
 
 
 def find_spans(text: Column, kind: str, rank: int, pattern: str,
@@ -32,7 +34,9 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str,
         F.when(x["hit"].isNotNull(), score(x["hit"], F.right(x["gap"], F.lit(CONTEXT_CHARS))))
         .cast("double").alias("score")))
 
-    def step(state: Column, x: Column) -> Column:
+    nothing = F.array().cast(f"array<{SPAN}>")
+
+    def place(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
         span = F.struct(start.alias("start"), (start + x["size"]).alias("end"),
                         F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
@@ -41,9 +45,21 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str,
                         F.when(x["score"].isNull(), state["spans"])
                         .otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    nothing = F.array().cast(f"array<{SPAN}>")
-    return F.when(hint, F.aggregate(measured, F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-                                    step, lambda state: state["spans"])).otherwise(nothing)
+    def start_block(state: Column, block: Column) -> Column:
+        chars = F.aggregate(block, F.lit(0), lambda total, x: total + x["gap"] + x["size"])
+        return F.struct((state["at"] + chars).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def spans(matches: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK))
+        return F.transform(F.array(F.transform(first, lambda i: F.slice(matches, i, BLOCK))), spans_of_blocks)[0]
+
+    def spans_of_blocks(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
+                             start_block, lambda state: state["starts"])
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.aggregate(
+            block, F.struct(start.alias("at"), nothing.alias("spans")), place, lambda state: state["spans"])))
+
+    return F.when(hint, F.transform(F.array(measured), spans)[0]).otherwise(nothing)
 
 
 def listed(spans: Column) -> Column:

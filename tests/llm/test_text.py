@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,31 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark, documents, monkeyp
     assert whole and parts == pytest.approx(whole)
 
 
+def test_leaks_equal_a_plain_search_however_items_are_split(spark, documents, monkeypatch):
+    rng = random.Random(9)
+    items = [(i, " ".join(rng.choices(WORDS, k=rng.choice([4, 20, 60])))) for i in range(12)] + [(50, " ".join(rng.choices(WORDS, k=300)))]
+    texts = [(i, " ".join(rng.choices(WORDS, k=90) + text.split()[:rng.randint(2, 300)] + rng.choices(WORDS, k=150) + text.split()[-9:]))
+             for i, text in items for _ in range(2)] + [(99, items[3][1]), (99, items[3][1]), (100, "")]
+    index = benchmarks.Index(items)
+    want = set()
+    for doc, text in texts:
+        words = text.split()
+        for number, (item, item_text) in enumerate(items):
+            step = benchmarks.passage_step(len(item_text.split()))
+            for at in range(0, len(words), step):
+                passage = words[at:at + 2 * step]
+                score = sum(share for word in set(passage) for n, share in index.postings.get(word, ()) if n == number)
+                parts = benchmarks.question_and_answer(item_text)
+                if score >= benchmarks.THRESHOLD - 1e-9 and min(benchmarks.overlap(p, passage) for p in parts) >= benchmarks.OVERLAP:
+                    want.add((doc, item))
+    table = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    for most in (100, 5):
+        monkeypatch.setattr(benchmarks, "INDEX_ITEMS", most)
+        got = [(r.doc_id, r.item_id) for r in benchmarks.find_leaks(documents(*texts), table).collect()]
+        assert len(want) > 5 and set(got) == want and got.count((99, 3)) == 2
+    assert benchmarks.find_leaks(documents((1, "")).limit(0), table).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_equal_the_library_and_decode_back(documents):
     from tokenizers import Tokenizer
@@ -165,6 +191,20 @@ def test_asides_inside_the_article_do_not_split_it(name):
         "A story", "Short lead.", ("Long text. " * 20).strip(), "The end."]
 
 
+def test_nothing_after_the_article_counts():
+    page = ("<main><article><p>The whole story.</p></article><p>Copyright by our company, all rights reserved everywhere.</p>"
+            "<div><h2>More stories</h2><p>Another story that you may like to read.</p><article><p>A teaser.</p></article></div></main>")
+    assert html.Page(page).main_text(WEIGHTS) == "The whole story."
+    assert html.Page("<article></article><p>All of the text.</p>").main_text(WEIGHTS) == "All of the text."
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '>", "<a b=\"", "<", "<p", "<div>"])
+def test_long_broken_pages_take_seconds(broken):
+    start = time.process_time()
+    html.Page(broken * (1_000_000 // len(broken))).main_text(WEIGHTS)
+    assert time.process_time() - start < 30
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = []
