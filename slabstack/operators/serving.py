@@ -86,6 +86,11 @@ def _pattern_grams(pattern: Column) -> Column:
     return F.array_distinct(F.when(F.size(bigrams) > 0, bigrams).otherwise(chars))
 
 
+def pattern_grams(patterns: DataFrame) -> DataFrame:
+    """``pattern, gram``: what a name must contain to match each LIKE pattern."""
+    return patterns.select("pattern", F.explode(_pattern_grams(F.col("pattern"))).alias("gram"))
+
+
 def card_name_grams(cards: DataFrame) -> DataFrame:
     """The search index: (gram, card_id) for every bigram and character of each lower-cased
     card name."""
@@ -130,8 +135,7 @@ def search_cards(requests: DataFrame, validated: DataFrame, cards: DataFrame) ->
     patterns = asks.select("pattern").distinct()
     index = card_name_grams(cards)
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    pattern_grams = patterns.select("pattern", F.explode(_pattern_grams(F.col("pattern"))).alias("gram"))
-    rarest = (pattern_grams.join(frequency, "gram", "inner")
+    rarest = (pattern_grams(patterns).join(frequency, "gram", "inner")
               .groupBy("pattern").agg(F.min_by("gram", F.struct("_freq", "gram")).alias("gram")))
     shown = cards.select("card_id", "card_name", "set_name", "card_number", "image_small_url")
     candidates = rarest.join(index, "gram", "inner").join(shown, "card_id", "inner")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
-from slabstack.operators import catalog, crawl, history, listings, market, quality
+from slabstack.operators import catalog, crawl, history, listings, market, quality, serving
 from slabstack.operators.stats import broadcast_if_small
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -121,6 +121,42 @@ def rebuild_dimensions(spark: SparkSession, lake: Lake) -> None:
     catalog.assert_unique_ids(_read_dimension(spark, lake, VARIANT_MASTER))
 
 
+NAME_INDEX = "card_name_index"
+INDEXED_NAMES = "card_names_indexed"
+NAME_BUCKETS = 128
+_INDEX_SCHEMA = "gram string, card_id string, bucket int"
+
+
+def _gram_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("gram"), F.lit(NAME_BUCKETS)).cast("int")
+
+
+def update_name_index(spark: SparkSession, lake: Lake) -> list[int]:
+    """Bring the index of card names up to date with the card dimension.
+
+    The index holds, in folders by a hash of the part, every letter and pair of letters of each
+    name. The names that it was made from are kept beside it; only folders with a part of a
+    name that is new, changed or gone are written again. Returns those folders' numbers.
+    """
+    cards = _read_dimension(spark, lake, CARD_MASTER).select("card_id", "card_name")
+    names_path = lake.path(INDEXED_NAMES, "processed")
+    indexed = sinks.read_versioned(spark, names_path, cards.schema)
+    changed = cards.exceptAll(indexed).unionByName(indexed.exceptAll(cards))
+    buckets = sorted(r[0] for r in serving.card_name_grams(changed).select(_gram_bucket()).distinct().collect())
+    if buckets:
+        grams = serving.card_name_grams(cards).withColumn("bucket", _gram_bucket()).where(F.col("bucket").isin(buckets))
+        sinks.replace_partitions(grams, lake.path(NAME_INDEX, "processed"), ["bucket"], [(str(b),) for b in buckets])
+        sinks.overwrite_table(spark, cards, names_path)
+    return buckets
+
+
+def read_name_index(spark: SparkSession, lake: Lake, grams: DataFrame) -> DataFrame:
+    """``gram, card_id`` for the folders of the name index that may hold the given grams."""
+    buckets = [r[0] for r in grams.select(_gram_bucket()).distinct().collect()]
+    index = sinks.read_table(spark, lake.path(NAME_INDEX, "processed"), StructType.fromDDL(_INDEX_SCHEMA))
+    return index.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+
 def staged_price_dates(spark: SparkSession, lake: Lake) -> list[str]:
     return sinks.partition_values(spark, lake.path(TCG_CARD_PRICES), "ingestion_date")
 
@@ -232,6 +268,7 @@ def weekly_catalog_refresh(spark: SparkSession, raw_cards: DataFrame, lake: Lake
     first_run = not staged_price_dates(spark, lake) and not sinks.exists(spark, lake.path(TCG_CARDS))
     stage_catalog(spark, raw_cards, lake, None if first_run else d)
     rebuild_dimensions(spark, lake)
+    update_name_index(spark, lake)
     append_price_history(spark, lake, d)
     write_leaderboard(spark, lake, d, n)
     return _read(spark, lake, WEEKLY_TOP_CARDS).where(F.col("price_date") == F.lit(d).cast("date"))
@@ -242,6 +279,7 @@ def full_catalog_build(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
     """Stage every pull, build both dimensions, the whole fact and every leaderboard week."""
     stage_catalog(spark, raw_cards, lake)
     rebuild_dimensions(spark, lake)
+    update_name_index(spark, lake)
     backfill_price_history(spark, lake)
     write_leaderboard(spark, lake, None, n)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slabstack.operators import catalog, crawl, history, listing_audit, listings, market, serving
-from slabstack.plans import ingest, jobs
+from slabstack.plans import ingest, jobs, read_api
 from slabstack.plans.derived import DerivedTables
 from slabstack.session import run_folder
 from slabstack.sources import lake as sinks
@@ -533,6 +533,14 @@ def apply_late_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.apply_late_listings(spark, t.raw_listings, lake)
 
 
+def answer_api_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the lake and answer every read request from it in SQL."""
+    t, lake = DerivedTables(spark, raw_dir), _fresh_lake(spark, "read-api")
+    jobs.full_catalog_build(spark, t.raw_cards, lake)
+    jobs.weekly_market_refresh(spark, t.raw_listings, lake)
+    return read_api.answer_requests(spark, lake, t.requests)
+
+
 def lake_contract_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build the whole lake and report every contract rule that its tables break."""
     lake, t = _catalog_lake(spark, raw_dir, "contracts")
