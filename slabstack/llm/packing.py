@@ -16,9 +16,9 @@ import pyarrow as pa
 PART_RECORDS = 2_000_000
 
 
-def part_count(records: int) -> int:
-    """In how many parts to deal so many records."""
-    return max(8, -(-int(records) // PART_RECORDS))
+def part_count(records: int, each: int = PART_RECORDS) -> int:
+    """In how many parts to deal so many records, with about ``each`` in one."""
+    return max(8, -(-int(records) // each))
 
 
 def schema(columns: dict[str, str]) -> str:
