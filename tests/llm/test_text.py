@@ -29,7 +29,9 @@ def _texts(seed):
     return [(i, " ".join(t)) for i, t in enumerate(texts)] + [(900, None), (3, " ".join(texts[3]))]
 
 
-def test_similar_documents_match_all_pairs(documents):
+@pytest.mark.parametrize("block", [256, 3])
+def test_similar_documents_match_all_pairs(documents, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = _texts(1)
     sets = {}
     for i, text in rows:
@@ -47,6 +49,23 @@ def test_similar_documents_match_all_pairs(documents):
     assert sorted(got) == sorted((i, len(sets[i]), root[i]) for i, _ in rows)
 
 
+def test_near_copies_are_compared_in_proportion_to_their_number(spark):
+    def compared(size):
+        members = spark.range(size).selectExpr("id AS doc_id", "id AS node", "0L AS component")
+        # all but two texts of the group are linked after the first comparisons
+        found = spark.range(size - 2).selectExpr("id AS node", "0L AS class")
+        return (ngram_join.first_comparisons(members).count()
+                + ngram_join.remaining_comparisons(members, found).count())
+    assert compared(8000) < 2.1 * compared(4000) < 2.1 * 2.1 * 4000
+
+
+def test_no_documents_have_no_near_duplicates(documents, spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert ngram_join.similar_documents(empty).collect() == []
+    odd = ngram_join.similar_documents(documents((None, "a b"), (None, "c d"), (7, "c d"))).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in odd) == [(0, 0), (0, 7), (7, 7)]
+
+
 def test_repeated_windows_match_a_plain_search(documents):
     rows = _texts(2)
     first = {}
