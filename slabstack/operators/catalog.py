@@ -54,13 +54,13 @@ def card_candidates(raw: DataFrame) -> DataFrame:
         "failed_columns", _failed_columns())
 
 
-def stage_cards(raw: DataFrame) -> DataFrame:
-    """Typed ``tcg_cards`` rows for records whose required fields are all present.
+def stage_cards(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed ``tcg_cards`` rows for records whose required fields are all present, plus ``keep``.
 
     Text passes unchanged; repeated records stay repeated.
     """
     return (card_candidates(raw).where(F.size("failed_columns") == 0)
-            .select(*TCG_CARDS.columns))
+            .select(*TCG_CARDS.columns, *keep))
 
 
 def quarantine_cards(raw: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def quarantine_cards(raw: DataFrame) -> DataFrame:
             .select("source_file", "card_id", "ingestion_date", "failed_columns"))
 
 
-def price_candidates(raw: DataFrame) -> DataFrame:
+def price_candidates(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per price entry whose metrics object has a numeric ``market``.
 
     ``tcg_update_date`` may still be null here; :func:`stage_prices` drops those rows.
@@ -79,20 +79,21 @@ def price_candidates(raw: DataFrame) -> DataFrame:
         F.col("id").alias("card_id"),
         parse_slash_date(F.col("tcgplayer.updatedAt")).alias("tcg_update_date"),
         required_path_date(F.col("source_file")).alias("ingestion_date"),
+        *keep,
         F.explode(F.col("tcgplayer.prices")).alias("price_type", "metrics"))
     metrics = F.from_json(F.col("metrics"), "market double", {"mode": "PERMISSIVE"})
     market = metrics.getField("market")
     priced = entries.withColumn("market", market).where(
         F.col("market").isNotNull() & ~F.isnan("market")
         & (F.abs(F.col("market")) != F.lit(float("inf"))))
-    return priced.select("card_id", "price_type", "market", "tcg_update_date", "ingestion_date")
+    return priced.select("card_id", "price_type", "market", "tcg_update_date", "ingestion_date", *keep)
 
 
-def stage_prices(raw: DataFrame) -> DataFrame:
+def stage_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed ``tcg_card_prices`` rows: one market price per card, price type and pull."""
-    return price_candidates(raw).where(
+    return price_candidates(raw, keep).where(
         F.col("tcg_update_date").isNotNull() & F.col("card_id").isNotNull()
-    ).select(*TCG_CARD_PRICES.columns)
+    ).select(*TCG_CARD_PRICES.columns, *keep)
 
 
 def null_report(raw: DataFrame) -> DataFrame:

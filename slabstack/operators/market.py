@@ -52,18 +52,22 @@ def snapshot_price_counts(snapshots: DataFrame, *keys: str) -> DataFrame:
     return price_counts(_usd(snapshots), [*COUNT_KEYS, *keys])
 
 
-def summary_of_counts(counts: DataFrame, leaderboard: DataFrame) -> DataFrame:
-    """The market summary from :func:`snapshot_price_counts`, whose rows are read twice."""
+def count_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The summary's figures for each group of ``keys``, from price counts that are read twice."""
     n = F.col("listing_count")
-    stats = counts.groupBy("card_id").agg(
+    stats = counts.groupBy(*keys).agg(
         F.sum(n).alias("listing_count"),
         F.min("price_value").alias("min_price"),
         F.max("price_value").alias("max_price"),
         F.sum(F.when(F.col("is_graded"), n).otherwise(0)).alias("graded_listing_count"),
         F.sum(F.when(~F.col("is_graded"), n).otherwise(0)).alias("ungraded_listing_count"))
-    medians = exact_median(counts, ["card_id"], "price_value", "median_price", weight="listing_count")
-    return (stats.join(medians, "card_id", "left")
-            .withColumn("price_date", _latest_week(leaderboard))
+    medians = exact_median(counts, keys, "price_value", "median_price", weight="listing_count")
+    return stats.join(medians, list(keys), "left")
+
+
+def summary_of_counts(counts: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    """The market summary from :func:`snapshot_price_counts`."""
+    return (count_statistics(counts, ["card_id"]).withColumn("price_date", _latest_week(leaderboard))
             .select(*SUMMARY_COLUMNS))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slabstack.functions import required_path_date
-from slabstack.operators import catalog, crawl, history, listings, market, quality, serving
+from slabstack.operators import catalog, crawl, history, listings, market, market_reports, quality, serving
 from slabstack.operators.stats import broadcast_if_small
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -36,6 +36,7 @@ from slabstack.sources.schemas import (
     LISTING_QUARANTINE,
     MARKET_SNAPSHOT,
     MARKET_SUMMARY,
+    MARKET_SUMMARY_HISTORY,
     PRICE_HISTORY,
     TCG_CARD_PRICES,
     TCG_CARDS,
@@ -475,6 +476,20 @@ _COUNTS_SCHEMA = "card_id string, is_graded boolean, price_value double, listing
 _DAY_SCHEMA = "ingestion_date date, contents string"
 
 
+def _listed_days(spark: SparkSession, days: list[tuple[str, str, int]]) -> DataFrame:
+    """Snapshot days as a small table: each with the name of its contents and a sign."""
+    rows = spark.createDataFrame(days, "ingestion_date string, contents string, sign int")
+    return broadcast_if_small(rows.withColumn("ingestion_date", F.col("ingestion_date").cast("date")))
+
+
+def _daily_price_counts(spark: SparkSession, lake: Lake, days: list[tuple[str, str, int]]) -> DataFrame:
+    """The stored price counts of the given days, with their ``sign``."""
+    daily = sinks.read_table(spark, lake.path(PRICE_COUNTS_BY_DAY, "processed"),
+                             StructType.fromDDL(f"{_COUNTS_SCHEMA}, {_DAY_SCHEMA}"))
+    wanted = daily.where(F.col("ingestion_date").isin(*[F.lit(day).cast("date") for day, _, _ in days]))
+    return wanted.join(_listed_days(spark, days), ["ingestion_date", "contents"])
+
+
 def update_price_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Bring the counts of snapshot listings per card and price up to date; returns them.
 
@@ -496,21 +511,15 @@ def update_price_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     if current is not None and not added and not removed:
         return total
 
-    def listed(changes: list[tuple]) -> DataFrame:
-        rows = spark.createDataFrame(changes, "ingestion_date string, contents string, sign int")
-        return broadcast_if_small(rows.withColumn("ingestion_date", F.col("ingestion_date").cast("date")))
-
     if added:
         fresh = _read(spark, lake, MARKET_SNAPSHOT).where(
             F.col("ingestion_date").isin(*[F.lit(day).cast("date") for day in added]))
         daily = market.snapshot_price_counts(fresh, "ingestion_date").join(
-            listed([(*change, 1) for change in added.items()]).drop("sign"), "ingestion_date")
+            _listed_days(spark, [(*change, 1) for change in added.items()]).drop("sign"), "ingestion_date")
         sinks.replace_partitions(daily, daily_path, ["ingestion_date", "contents"])
     changes = [(*change, 1) for change in added.items()] + [(*change, -1) for change in removed.items()]
     if changes:
-        daily = sinks.read_table(spark, daily_path, StructType.fromDDL(f"{_COUNTS_SCHEMA}, {_DAY_SCHEMA}")).where(
-            F.col("ingestion_date").isin(*[F.lit(day).cast("date") for day, _, _ in changes]))
-        changed = daily.join(listed(changes), ["ingestion_date", "contents"]).withColumn(
+        changed = _daily_price_counts(spark, lake, changes).withColumn(
             "listing_count", F.col("listing_count") * F.col("sign"))
         total = total.unionByName(changed.select(*total.columns)).groupBy(
             "card_id", "is_graded", "price_value").agg(F.sum("listing_count").alias("listing_count")).where("listing_count != 0")
@@ -532,6 +541,29 @@ def rebuild_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     return _read_dimension(spark, lake, MARKET_SUMMARY)
 
 
+def write_summary_history(spark: SparkSession, lake: Lake, since: str | None = None) -> DataFrame:
+    """Write the market summary as it stood after each crawl day, one partition a day.
+
+    With ``since`` only that day and later ones are written, which is all that a new or changed
+    crawl of that day can alter. Listings come from the stored price counts of each day, so
+    older snapshots are not read again. Returns the whole table.
+    """
+    update_price_counts(spark, lake)
+    contents = sinks.partition_contents(spark, lake.path(MARKET_SNAPSHOT), "ingestion_date")
+    # a day can have listings without having one in US dollars
+    snapshots = _read(spark, lake, MARKET_SNAPSHOT)
+    if since is not None:
+        snapshots = snapshots.where(F.col("ingestion_date") >= F.lit(since).cast("date"))
+    days = sorted(r.ingestion_date.isoformat() for r in snapshots.select("ingestion_date").distinct().collect())
+    if days:
+        daily = _daily_price_counts(spark, lake, [(*day, 1) for day in contents.items()])
+        rows = market_reports.summaries_as_of(daily, days, _read(spark, lake, WEEKLY_TOP_CARDS))
+        rows = check_columns(rows.select(*MARKET_SUMMARY_HISTORY.columns), MARKET_SUMMARY_HISTORY)
+        sinks.replace_partitions(rows, lake.path(MARKET_SUMMARY_HISTORY), MARKET_SUMMARY_HISTORY.partition_by,
+                                 [(day,) for day in days])
+    return _read(spark, lake, MARKET_SUMMARY_HISTORY)
+
+
 def weekly_market_refresh(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -> DataFrame:
     """Stage new crawls, write their snapshot partitions, replace the summary; returns it."""
     stage_new_crawls(spark, raw_listings, lake)

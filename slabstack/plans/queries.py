@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabstack.operators import catalog, crawl, history, listing_audit, listings, market, serving
+from slabstack.operators import catalog, crawl, history, listing_audit, listings, market, market_reports, serving
 from slabstack.plans import ingest, jobs, read_api
 from slabstack.plans.derived import DerivedTables
 from slabstack.session import run_folder
@@ -134,6 +134,21 @@ def market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
+def market_summary_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the market summary as it stood after every crawl day; return all of them."""
+    lake, t = _catalog_lake(spark, raw_dir, "summary-history")
+    jobs.stage_listing_crawls(spark, t.raw_listings, lake)
+    jobs.write_snapshots(spark, lake)
+    return jobs.write_summary_history(spark, lake)
+
+
+def market_by_shown_card(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each card's US-dollar market, every listing once and under the card that it shows."""
+    t = DerivedTables(spark, raw_dir)
+    return market_reports.market_by_shown_card(t.snapshot_history, listings.rematch_rejected(t.raw_listings, t.cards),
+                                               listings.flatten_listing_items(t.raw_listings))
+
+
 def approx_market_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The market summary with a sketch median of bounded rank error."""
     t = DerivedTables(spark, raw_dir)

@@ -561,3 +561,29 @@ SELECT price_date, ingestion_date, card_id,
        count(*) FILTER (WHERE now = 0 AND before = 1) AS ended_count,
        count(*) FILTER (WHERE now = 1 AND before = 1) AS continuing_count
 FROM flags GROUP BY ALL"""
+MARKET_SUMMARY_HISTORY = _LIST + f"""
+SELECT as_of_date, card_id, (SELECT max(price_date) FROM leaderboard WHERE price_date <= as_of_date) AS price_date,
+       count(*) AS listing_count, min(price_value) AS min_price, {_median("price_value")} AS median_price,
+       max(price_value) AS max_price, count(*) FILTER (WHERE is_graded) AS graded_listing_count,
+       count(*) FILTER (WHERE NOT is_graded) AS ungraded_listing_count
+FROM (SELECT DISTINCT ingestion_date AS as_of_date FROM snapshot_history)
+JOIN snapshot_history ON ingestion_date <= as_of_date WHERE currency = 'USD' GROUP BY as_of_date, card_id"""
+MARKET_BY_SHOWN_CARD = _LIST + f"""
+, considered AS (
+    SELECT DISTINCT listing_id, title_normalized, title_card_number FROM features2 f
+    WHERE listing_id IS NOT NULL AND NOT is_non_card AND (card_id NOT IN (SELECT card_id FROM card_master)
+        OR EXISTS (SELECT 1 FROM staged_listings s WHERE s.title_match_confidence = 'reject'
+                   AND s.card_id = f.card_id AND s.title_normalized = f.title_normalized))),
+shown AS (
+    SELECT listing_id, card_id, true AS own FROM snapshot_history
+    UNION SELECT listing_id, k.card_id, false FROM considered JOIN match_keys k ON k.card_number = title_card_number
+    WHERE base_name <> '' AND set_normalized <> '' AND contains(title_normalized, base_name)
+        AND contains(title_normalized, set_normalized)),
+placed AS (SELECT listing_id, min(card_id) AS card_id, bool_or(own) AS own FROM shown
+           GROUP BY listing_id HAVING count(DISTINCT card_id) = 1),
+priced AS (SELECT listing_id, ingestion_date, price_value FROM items WHERE currency = 'USD' AND price_value IS NOT NULL),
+newest AS (SELECT listing_id, min(price_value) AS price_value FROM priced p WHERE ingestion_date =
+           (SELECT max(ingestion_date) FROM priced q WHERE q.listing_id = p.listing_id) GROUP BY listing_id)
+SELECT card_id, count(*) AS listing_count, count(*) FILTER (WHERE NOT own) AS other_search_count,
+       min(price_value) AS min_price, {_median("price_value")} AS median_price, max(price_value) AS max_price
+FROM placed JOIN newest USING (listing_id) GROUP BY card_id"""

@@ -201,6 +201,13 @@ MARKET_SUMMARY = TableContract(
     key=("card_id",),
 )
 
+MARKET_SUMMARY_HISTORY = TableContract(
+    "ebay_card_market_summary_history",
+    StructType([StructField("as_of_date", DATE, True), *MARKET_SUMMARY.schema.fields]),
+    key=("as_of_date", "card_id"),
+    partition_by=("as_of_date",),
+)
+
 FAILED_PAGE_LEDGER = TableContract(
     "failed_page_ledger",
     struct(("source", STRING), ("run_id", STRING), ("failed_pages", ArrayType(INT, True))),

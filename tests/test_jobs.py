@@ -159,6 +159,24 @@ def test_summary_reads_only_new_days_and_equals_the_full_one(spark, tables, tmp_
     assert got == _rows(jobs.rebuild_summary(spark, lake))
 
 
+def test_a_new_crawl_changes_the_summaries_from_its_day_on(spark, tables, tmp_lake, tmp_path):
+    lake = _listing_lake(spark, tables, tmp_lake)
+    crawls = jobs.raw_crawls(tables.raw_listings)
+    days = sorted(day for _, day in crawls[:5])
+    late = next(crawl for crawl in crawls if crawl[1] == days[2])
+    jobs.stage_listing_crawls(spark, tables.raw_listings, lake, [crawl for crawl in crawls[:5] if crawl != late])
+    jobs.write_snapshots(spark, lake)
+    before = _rows(jobs.write_summary_history(spark, lake).where(F.col("as_of_date") < days[2]))
+    jobs.stage_listing_crawls(spark, tables.raw_listings, lake, [late])
+    jobs.write_snapshots(spark, lake)
+    for day in days[:2]:  # counted before, and not needed again
+        _spoil(tmp_path / "lake" / "analytics" / "ebay_market_snapshot" / f"ingestion_date={day}")
+    got = jobs.write_summary_history(spark, lake, since=days[2])
+    assert before and _rows(got.where(F.col("as_of_date") < days[2])) == before
+    newest = got.where(F.col("as_of_date") == days[-1]).drop("as_of_date", "price_date")
+    assert _rows(newest) == _rows(jobs.rebuild_summary(spark, lake).drop("price_date"))
+
+
 def test_partitions_have_as_many_files_as_their_size_needs(spark, tmp_path):
     rows = spark.range(0, 20_000, 1, 16).select(
         F.when(F.col("id") % 100 == 0, F.col("id") % 7).otherwise(99).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))

@@ -35,6 +35,8 @@ PAIRS = {
     "stage_listings": (q.stage_listings, ref.STAGED_LISTINGS),
     "market_snapshot_history": (q.market_snapshot_history, ref.MARKET_SNAPSHOT_HISTORY),
     "market_summary": (q.market_summary, ref.MARKET_SUMMARY),
+    "market_summary_history": (q.market_summary_history, ref.MARKET_SUMMARY_HISTORY),
+    "market_by_shown_card": (q.market_by_shown_card, ref.MARKET_BY_SHOWN_CARD),
     "weekly_market_refresh": (q.weekly_market_refresh, ref.MARKET_SUMMARY),
     "latest_crawl": (q.latest_crawl, ref.LATEST_CRAWL),
     "screening_counts": (q.screening_counts, ref.SCREENING_COUNTS),
