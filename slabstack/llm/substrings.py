@@ -53,7 +53,35 @@ def symbols(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return names, starts, np.diff(np.append(starts, np.uint32(len(words)))).astype("u1")
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal values together, where each run of them starts, and its length."""
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return order, starts, np.diff(np.append(starts, len(order)))
+
+
+def _several(names: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each symbol's name occurs in at least two texts; one symbol for each such name."""
+    order, starts, sizes = _runs(names)
+    held = node[order]
+    several = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
+    shared = np.empty(len(names), bool)
+    shared[order] = np.repeat(several, sizes)
+    return shared, order[starts[several]]
+
+
+def _settled(table: pa.Table, parts: int) -> bool:
+    """Whether a group holds results that were clear before the shuffle, by text."""
+    return table.column("part")[0].as_py() >= parts
+
+
 def _name(parts: int):
+    """Name the symbols of each text and send them to the part of their name.
+
+    What several texts of a batch share needs no comparison: it goes to parts by text, numbered
+    from ``parts`` on, and one symbol stands for it in the part of its name. So a frequent word
+    gives that part one entry a batch, not one for each use.
+    """
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, seen = WordHashes(), set()
         for batch in batches:
@@ -67,10 +95,15 @@ def _name(parts: int):
                     rows.append((node, *symbols(words)))
             if rows:
                 names = np.concatenate([r[1] for r in rows])
-                yield from pack(((names >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16), parts, {
-                    "low": names.astype("u4"), "high": (names >> np.uint64(32)).astype("u2"),
-                    "node": np.repeat(np.array([r[0] for r in rows], "i8"), [len(r[1]) for r in rows]),
-                    "start": np.concatenate([r[2] for r in rows]), "size": np.concatenate([r[3] for r in rows])})
+                node = np.repeat(np.array([r[0] for r in rows], "i8"), [len(r[1]) for r in rows])
+                start, size = (np.concatenate([r[i] for r in rows]) for i in (2, 3))
+                shared, ones = _several(names, node)
+                part = (((names >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)).astype("i8")
+                sent = np.concatenate((np.arange(len(names)), ones))
+                part = np.concatenate((np.where(shared, parts + node % parts, part), part[ones]))
+                yield from pack(part, 2 * parts, {
+                    "low": names[sent].astype("u4"), "high": (names[sent] >> np.uint64(32)).astype("u2"),
+                    "node": node[sent], "start": start[sent], "size": size[sent]})
     return name
 
 
@@ -82,12 +115,7 @@ def _shared(parts: int):
     def shared(table: pa.Table) -> pa.Table:
         """The symbols that at least two texts have."""
         low, high, node, start, size = unpack(table, SYMBOL)
-        name = low | high.astype("u8") << np.uint64(32)
-        order = np.argsort(name, kind="stable")
-        starts = run_starts(name[order])
-        held = node[order]
-        several = np.minimum.reduceat(held, starts) != np.maximum.reduceat(held, starts)
-        kept = np.sort(order[np.repeat(several, np.diff(np.append(starts, len(order))))])  # texts in order compress well
+        kept = slice(None) if _settled(table, parts) else _several(low | high.astype("u8") << np.uint64(32), node)[0]
         rows = list(pack(node[kept] % parts, parts, {"node": node[kept], "start": start[kept], "size": size[kept]}))
         return pa.Table.from_batches(rows) if rows else _empty(SHARED)
     return shared
@@ -118,14 +146,19 @@ def _regions(table: pa.Table) -> pa.Table:
     return _spans(node, start, start + size, CORE)
 
 
+def _later(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each window also starts in a document with a smaller id."""
+    order, starts, sizes = _runs(window)
+    later = np.empty(len(doc), bool)
+    later[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], starts), sizes) if len(doc) else False
+    return later
+
+
 def _first_places(parts: int):
     def first_places(table: pa.Table) -> pa.Table:
         """The windows that also start in a document with a smaller id."""
         window, doc, node, start = unpack(table, PLACE)
-        order = np.argsort(window, kind="stable")
-        starts = run_starts(window[order])
-        least = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(np.append(starts, len(order))))
-        kept = np.sort(order[doc[order] > least])
+        kept = slice(None) if _settled(table, parts) else _later(window, doc)
         rows = list(pack(node[kept] % parts, parts, {"node": node[kept], "start": start[kept]}))
         return pa.Table.from_batches(rows) if rows else _empty(REPEAT)
     return first_places
@@ -151,7 +184,10 @@ def _windows(parts: int):
                 rows.append((found[at], np.full(len(at), doc), np.full(len(at), node), at.astype("u4")))
             if rows:
                 columns = dict(zip(PLACE, map(np.concatenate, zip(*rows))))
-                yield from pack(columns["window"] % np.uint64(parts), parts, columns)
+                window, doc, node, _ = columns.values()
+                # only the first document of a batch with a window may turn out to be the first of all
+                part = np.where(_later(window, doc), parts + node % parts, (window % np.uint64(parts)).astype("i8"))
+                yield from pack(part, 2 * parts, columns)
     return place
 
 

@@ -5,9 +5,11 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slabstack.llm import benchmarks, bpe, html, language, ngram_join, substrings, vectors
+from slabstack.llm.words import WordHashes
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -59,6 +61,20 @@ def test_near_copies_are_compared_in_proportion_to_their_number(spark):
     assert compared(8000) < 2.1 * compared(4000) < 2.1 * 2.1 * 4000
 
 
+def test_a_frequent_word_gives_its_part_one_entry_a_batch():
+    # made up: 500 texts that all use one word between words of their own
+    texts = [" ".join(f"own{i}_{k} the" for k in range(40)) for i in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500), pa.int64()), pa.array(texts)], ["node", "text"])
+    rows = pa.Table.from_batches(substrings._name(8)([batch]))
+    low = np.uint64(WordHashes().of([b"the"])[0]).astype("u4")
+    sent = [b for part, b in zip(rows.column("part").to_pylist(), rows.column("low").to_pylist()) if part < 8]
+    assert sum(int((np.frombuffer(b, "u4") == low).sum()) for b in sent) <= 1
+
+
+def test_no_documents_have_no_repeats(spark):
+    assert substrings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_no_documents_have_no_near_duplicates(documents, spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_documents(empty).collect() == []
@@ -66,7 +82,10 @@ def test_no_documents_have_no_near_duplicates(documents, spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in odd) == [(0, 0), (0, 7), (7, 7)]
 
 
-def test_repeated_windows_match_a_plain_search(documents):
+@pytest.mark.parametrize("batch", ["10000", "7"])
+def test_repeated_windows_match_a_plain_search(documents, spark, batch):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
     rows = _texts(2)
     first = {}
     for i, text in rows:
@@ -79,7 +98,11 @@ def test_repeated_windows_match_a_plain_search(documents):
         words = (text or "").split()
         gone = {k + j for k in range(len(words) - 49) if first[tuple(words[k:k + 50])] < i for j in range(50)}
         want.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    got = substrings.remove_repeats(documents(*rows)).collect()
+    spark.conf.set(size, batch)
+    try:
+        got = substrings.remove_repeats(documents(*rows)).collect()
+    finally:
+        spark.conf.set(size, before)
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == sorted(want)
 
 
