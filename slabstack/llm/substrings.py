@@ -101,8 +101,9 @@ def _name(parts: int):
                 part = (((names >> np.uint64(48)) * np.uint64(parts)) >> np.uint64(16)).astype("i8")
                 sent = np.concatenate((np.arange(len(names)), ones))
                 part = np.concatenate((np.where(shared, parts + node % parts, part), part[ones]))
+                names = np.where(part < parts, names[sent], np.uint64(0))  # a settled symbol needs no name
                 yield from pack(part, 2 * parts, {
-                    "low": names[sent].astype("u4"), "high": (names[sent] >> np.uint64(32)).astype("u2"),
+                    "low": names.astype("u4"), "high": (names >> np.uint64(32)).astype("u2"),
                     "node": node[sent], "start": start[sent], "size": size[sent]})
     return name
 
@@ -186,7 +187,9 @@ def _windows(parts: int):
                 columns = dict(zip(PLACE, map(np.concatenate, zip(*rows))))
                 window, doc, node, _ = columns.values()
                 # only the first document of a batch with a window may turn out to be the first of all
-                part = np.where(_later(window, doc), parts + node % parts, (window % np.uint64(parts)).astype("i8"))
+                later = _later(window, doc)
+                part = np.where(later, parts + node % parts, (window % np.uint64(parts)).astype("i8"))
+                window[later], doc[later] = 0, 0  # not needed any more
                 yield from pack(part, 2 * parts, columns)
     return place
 
