@@ -61,6 +61,15 @@ def test_near_copies_are_compared_in_proportion_to_their_number(spark):
     assert compared(8000) < 2.1 * compared(4000) < 2.1 * 2.1 * 4000
 
 
+def test_a_text_sends_less_than_a_number_for_each_of_its_shingles():
+    # made up: texts of 300 words of their own
+    texts = [" ".join(f"own{i}_{k}" for k in range(300)) for i in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), pa.array(texts)], ["node", "text"])
+    rows = pa.Table.from_batches(ngram_join._enter(64)([batch]))
+    sent = sum(len(value) for name in rows.column_names[1:] for value in rows.column(name).to_pylist())
+    assert sent < 8 * 50 * 296
+
+
 def test_a_frequent_word_gives_its_part_one_entry_a_batch():
     # made up: 500 texts that all use one word between words of their own
     texts = [" ".join(f"own{i}_{k} the" for k in range(40)) for i in range(500)]
