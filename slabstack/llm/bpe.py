@@ -14,7 +14,6 @@ import os
 from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -167,10 +166,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text") ->
 
     A null text counts as empty and has no ids. The vocabulary file must be on every node.
     """
-    @F.pandas_udf("array<int>")
-    def ids(texts):
-        own = codec(vocabulary)
-        return texts.map(lambda text: np.array(own.encode(text or ""), np.int32))
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        own, packed, ends = codec(vocabulary), bytearray(), [0]
+        for text in texts:
+            packed += own.encode(text.as_py() or "").tobytes()
+            ends.append(len(packed) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
     return docs.withColumn("ids", ids(text_column))
 
 

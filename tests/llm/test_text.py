@@ -70,6 +70,19 @@ def test_a_text_sends_less_than_a_number_for_each_of_its_shingles():
     assert sent < 8 * 50 * 296
 
 
+def test_texts_outside_all_groups_are_not_shuffled(spark, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    texts = spark.range(100).selectExpr("id AS doc_id", "id AS node", "'a b' AS text")
+    tasks = spark.range(5).selectExpr("id AS doc_id", "id AS node", "0L AS component", "0 AS i", "0 AS j")
+    spark.conf.set(limit, "-1")  # as if the groups were a large table
+    try:
+        ngram_join._links(texts, tasks).explain()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_frequent_word_gives_its_part_one_entry_a_batch():
     # made up: 500 texts that all use one word between words of their own
     texts = [" ".join(f"own{i}_{k} the" for k in range(40)) for i in range(500)]
