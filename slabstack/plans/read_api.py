@@ -17,16 +17,24 @@ from slabstack.sources.schemas import CARD_MASTER, MARKET_SNAPSHOT, MARKET_SUMMA
 
 CONTRACTS = {c.name: c for c in (WEEKLY_TOP_CARDS, MARKET_SNAPSHOT, CARD_MASTER, PRICE_HISTORY, MARKET_SUMMARY)}
 
+#: Tasks that search terms are dealt to.
+SEARCH_TASKS = 256
+
+#: Which cards a search term is compared with: those with the part of it that the fewest names have.
+CANDIDATES = f"""held AS (
+  SELECT gram, count(*) AS cards FROM card_name_grams GROUP BY gram
+), rarest AS (  -- few short patterns can have very many candidates, so they are dealt to many tasks
+  SELECT /*+ REPARTITION({SEARCH_TASKS}, pattern) */ pattern, min_by(gram, struct(coalesce(cards, 0), gram)) AS gram
+  FROM pattern_grams LEFT JOIN held USING (gram) GROUP BY pattern
+), candidates AS (
+  SELECT pattern, card_id FROM rarest JOIN card_name_grams USING (gram)
+)"""
+
 #: Views beside the lake's tables: ``checked_requests`` (requests with status, effective limit
 #: and sort, and ``pattern``, the lower-cased search term), ``pattern_grams`` (the parts that a
 #: matching name must have, none for a pattern of wildcards) and ``card_name_grams``.
 ANSWERS = f"""
-WITH wanted AS (
-  SELECT pattern, count(*) AS grams FROM pattern_grams GROUP BY pattern
-), candidates AS (  -- cards whose names have all parts of a pattern
-  SELECT pattern, card_id FROM pattern_grams JOIN card_name_grams USING (gram) JOIN wanted USING (pattern)
-  GROUP BY pattern, card_id, grams HAVING count(*) = grams
-), first_of_length AS (  -- a pattern of wildcards only asks for names of some length or more
+WITH {CANDIDATES}, first_of_length AS (  -- a pattern of wildcards only asks for names of some length or more
   SELECT * FROM (
     SELECT card_id, length(card_name) AS chars,
            row_number() OVER (PARTITION BY length(card_name) ORDER BY card_name, card_id) AS place

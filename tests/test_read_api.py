@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import request, requests_df
+from slabstack.operators import serving
 from slabstack.plans import jobs, queries, read_api
 from slabstack.sources import lake as sinks
 from slabstack.sources.lake import Lake
@@ -61,3 +62,13 @@ def test_a_rename_changes_only_its_part_of_the_name_index(spark, tmp_lake):
     assert store("Drakon", "Old Wyvern", "Gryph 100%", "a\\c") == []
     store("Drakon")
     assert search("wyvern", "on") == [[], ["c-0"]]
+
+
+def test_a_search_term_meets_only_names_with_its_rarest_part(spark):
+    names = spark.range(300).selectExpr("concat('c-', id) AS card_id", "if(id = 0, 'anax', 'anan') AS card_name")
+    serving.card_name_grams(names).createOrReplaceTempView("card_name_grams")
+    terms = spark.createDataFrame([("anax",), ("zana",)], "pattern string")
+    serving.pattern_grams(terms).createOrReplaceTempView("pattern_grams")
+    found = spark.sql(f"WITH {read_api.CANDIDATES} SELECT * FROM candidates")
+    assert [tuple(r) for r in found.collect()] == [("anax", "c-0")]
+    assert found.rdd.getNumPartitions() >= read_api.SEARCH_TASKS
