@@ -390,7 +390,7 @@ def _screen_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake,
     sinks.replace_partitions(screened, path, EBAY_LISTINGS.partition_by, crawls)
     written = _only_crawls(spark, sinks.read_table(spark, path, screened.schema), crawls)
     report = check_columns(listings.quarantined_rows(written), LISTING_QUARANTINE)
-    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by, crawls)
+    sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by, crawls, gather=False)
     return written
 
 
@@ -405,7 +405,7 @@ def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lak
     crawls = raw_crawls(raw_listings) if crawls is None else crawls
     screened = _screen_crawls(spark, raw_listings, lake, crawls)
     staged = check_columns(listings.staged_rows(screened), EBAY_LISTINGS)
-    sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by, crawls)
+    sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by, crawls, gather=False)
     counts = listings.screening_counts(screened)
     _log_screening(counts)
     return counts
@@ -430,7 +430,7 @@ def stage_new_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -
     if new:
         screened = _screen_crawls(spark, raw_listings, lake, new)
         staged = check_columns(listings.staged_rows(screened), EBAY_LISTINGS)
-        sinks.append_absent_partitions(spark, staged, path, EBAY_LISTINGS.partition_by)
+        sinks.append_absent_partitions(spark, staged, path, EBAY_LISTINGS.partition_by, gather=False)
         _log_screening(listings.screening_counts(screened))
     return _read(spark, lake, EBAY_LISTINGS)
 
@@ -466,7 +466,7 @@ def replace_snapshots(spark: SparkSession, lake: Lake, days: list[str]) -> None:
     rows = _read(spark, lake, EBAY_LISTINGS).where(wanted)
     snap = check_columns(listings.market_snapshot_history(rows), MARKET_SNAPSHOT)
     sinks.replace_partitions(snap, lake.path(MARKET_SNAPSHOT), MARKET_SNAPSHOT.partition_by,
-                             [(day,) for day in days])
+                             [(day,) for day in days], gather=False)
 
 
 PRICE_COUNTS = "listing_price_counts"

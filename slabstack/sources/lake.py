@@ -124,7 +124,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...],
-                       covers: Iterable[tuple[str, ...]] = ()) -> None:
+                       covers: Iterable[tuple[str, ...]] = (), gather: bool = True) -> None:
     """Write ``df`` so that only the partitions it contains are replaced.
 
     ``covers`` names the partitions ``df`` was computed for. One of them that holds rows of an
@@ -132,10 +132,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
     nothing stale behind.
 
     Rows are first brought together by partition, and large partitions are split, so the number
-    of files follows the size of each partition and not the number of tasks.
+    of files follows the size of each partition and not the number of tasks. Rows read from a
+    table with the same partitions lie together already; without ``gather`` they stay where
+    they are, which saves a shuffle.
     """
     covers = set(covers)
-    df = df.hint("rebalance", *partition_by)
+    df = df.hint("rebalance", *partition_by) if gather else df
     written = Observation()
     if covers:
         df = df.observe(written, F.collect_set(F.array(
@@ -153,10 +155,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
 
 
 def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,
-                             partition_by: list[str] | tuple[str, ...]) -> list[tuple[str, ...]]:
+                             partition_by: list[str] | tuple[str, ...], gather: bool = True) -> list[tuple[str, ...]]:
     """Append only the partitions of ``df`` whose values are not yet on disk.
 
-    Returns the partition value tuples that were skipped. New partitions are staged aside and
+    Returns the partition value tuples that were skipped; see :func:`replace_partitions` for ``gather``. New partitions are staged aside and
     moved into place whole when the job commits, so a crash leaves no half partition that a
     later run would take for complete.
     """
@@ -169,7 +171,7 @@ def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,
         # one row per partition folder already written; broadcast while that list is small
         keys = F.broadcast(keys) if len(present) <= _BROADCAST_PARTITIONS else keys
         df = df.join(keys, cond, "left_anti")
-    replace_partitions(df, path, partition_by)
+    replace_partitions(df, path, partition_by, gather=gather)
     return sorted(present)
 
 

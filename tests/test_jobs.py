@@ -177,6 +177,24 @@ def test_a_new_crawl_changes_the_summaries_from_its_day_on(spark, tables, tmp_la
     assert _rows(newest) == _rows(jobs.rebuild_summary(spark, lake).drop("price_date"))
 
 
+def test_rows_of_a_table_with_the_same_partitions_are_not_shuffled_again(spark, tmp_path, monkeypatch):
+    gathered = {}
+    replace = sinks.replace_partitions
+
+    def watched(df, path, *args, gather=True, **kwargs):
+        gathered[path.rsplit("/", 1)[1]] = gather
+        replace(df, path, *args, gather=gather, **kwargs)
+    monkeypatch.setattr(sinks, "replace_partitions", watched)
+    lake = Lake(str(tmp_path))
+    days = [date(2025, 1, 7), date(2025, 1, 8)]
+    raw = listings_df(spark, [listing("x-1", "Drakon", day=day, item=f"i{n}") for day in days for n in range(40)])
+    jobs.stage_listing_crawls(spark, raw.repartition(4), lake)
+    jobs.replace_snapshots(spark, lake, [day.isoformat() for day in days])
+    assert gathered.pop("ebay_listings_screened") and len(gathered) == 3 and not any(gathered.values())
+    files = [len(list(d.glob("*.parquet"))) for d in tmp_path.glob("*/ebay_listings_quarantine/*/*")]
+    assert files == [1, 1]
+
+
 def test_partitions_have_as_many_files_as_their_size_needs(spark, tmp_path):
     rows = spark.range(0, 20_000, 1, 16).select(
         F.when(F.col("id") % 100 == 0, F.col("id") % 7).otherwise(99).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
