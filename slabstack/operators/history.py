@@ -191,9 +191,9 @@ def dropped_variants(staged_prices: DataFrame, staged_cards: DataFrame) -> DataF
     pulls = staged_prices.select("ingestion_date").distinct().withColumn(
         "_next", F.lead("ingestion_date").over(Window.orderBy("ingestion_date")))
     present = staged_prices.select("card_id", "price_type", "ingestion_date").distinct()
-    before = present.join(broadcast_if_small(pulls), "ingestion_date").where(F.col("_next").isNotNull())
-    gone = before.join(present.withColumnRenamed("ingestion_date", "_next"),
-                       ["card_id", "price_type", "_next"], "left_anti")
+    priced_again = F.lead("ingestion_date").over(Window.partitionBy("card_id", "price_type").orderBy("ingestion_date"))
+    gone = (present.withColumn("_again", priced_again).join(broadcast_if_small(pulls), "ingestion_date")
+            .where(F.col("_next").isNotNull() & ~F.col("_again").eqNullSafe(F.col("_next"))))
     cards_at = staged_cards.select("card_id", F.col("ingestion_date").alias("_next"),
                                    F.lit(True).alias("_card")).distinct()
     return (gone.join(cards_at, ["card_id", "_next"], "left")

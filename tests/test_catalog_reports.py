@@ -107,3 +107,8 @@ def test_rank_movement_skips_weeks_off_the_board(spark):
     assert _rows(history.rank_movement(board)) == {
         (W1, "a", 1, None, None), (W1, "b", 2, None, None), (W2, "b", 1, 2, 1),
         (W3, "a", 1, None, None), (W3, "b", 2, 1, -1)}
+
+
+def test_prices_are_not_joined_with_themselves_to_find_dropped_variants(lake, capsys):
+    history.dropped_variants(lake.prices, lake.staged).explain()
+    assert "LeftAnti" not in capsys.readouterr().out
