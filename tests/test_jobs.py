@@ -1,6 +1,9 @@
 """Table jobs over the small given tables: reruns, resumes and merge order change nothing."""
 
+from datetime import date
+
 import pytest
+from builders import listing, listings_df
 from pyspark.sql import functions as F
 
 from slabstack.operators import catalog, listings
