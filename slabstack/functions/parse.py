@@ -34,8 +34,9 @@ def parse_price(c: Column | str) -> Column:
     ``' 12.50'`` gives 12.5; ``'1,299.00'``, ``'12,50'``, ``'n/a'`` and ``''`` give null.
     """
     number = F.regexp_extract(_col(c), "^" + _SPACE + "(" + PLAIN_DECIMAL[1:-1] + ")" + _SPACE + "$", 1)
-    value = F.nullif(number, F.lit("")).try_cast("double")
-    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
+    # no number gives '', which is null as a double; the value is named once, so it is parsed once
+    finite = F.filter(F.array(number.try_cast("double")), lambda value: F.abs(value) <= F.lit(1.7976931348623157e308))
+    return F.get(finite, F.lit(0))
 
 
 def parse_whole_number(c: Column | str) -> Column:

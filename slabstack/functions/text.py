@@ -7,6 +7,8 @@ is ASCII-only while titles carry accents, emoji and non-Latin digits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,9 +41,6 @@ FOIL = r"(?:^| )(?:" + "|".join(FOIL_COLOURS) + r") ?foil(?: |$)"
 # Label used for the colour-foil rule in keyword audits.
 FOIL_RULE_LABEL = "colour foil"
 
-# The whole screen as one alternation, so a title is normalised and scanned once.
-NON_CARD = "|".join(NON_CARD_KEYWORDS) + "|" + FOIL
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -91,9 +90,15 @@ def foil_hit(title_normalized: Column | str) -> Column:
 def is_non_card(title_normalized: Column | str) -> Column:
     """True for proxies, fan art, stickers, novelty foils and other non-card listings.
 
-    Equivalent to any :func:`keyword_hit` or :func:`foil_hit`, evaluated as one regex.
+    Equivalent to any :func:`keyword_hit` or :func:`foil_hit`. Plain substring tests take a
+    fraction of the time of one regex over all words; the colour rule only sees titles with foil.
+    The title is named once, so a filter on the result does not normalise it again for each word.
     """
-    return _col(title_normalized).rlike(NON_CARD)
+    def hit(title: Column) -> Column:
+        words = [F.contains(title, F.lit(keyword)) for keyword in NON_CARD_KEYWORDS]
+        return reduce(Column.__or__, words, F.contains(title, F.lit("foil")) & foil_hit(title))
+
+    return F.exists(F.array(_col(title_normalized)), hit)
 
 
 def sql_like_contains(text: Column, term: Column) -> Column:

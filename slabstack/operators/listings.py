@@ -75,12 +75,13 @@ def card_match_keys(cards: DataFrame) -> DataFrame:
                         "card_number")
 
 
-def listing_rows(raw: DataFrame) -> DataFrame:
+def listing_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows with flattened fields and title features side by side (one narrow pass).
 
-    ``title`` is the raw title with null as ``''``; ``_raw_title`` keeps the null.
+    ``title`` is the raw title with null as ``''``; ``_raw_title`` keeps the null. Columns of
+    ``raw`` named in ``keep`` stay as they are.
     """
-    df = raw.select(*_flat_fields(), *_title_fields(), F.col("title").alias("_raw_title"))
+    df = raw.select(*_flat_fields(), *_title_fields(), F.col("title").alias("_raw_title"), *keep)
     return df.withColumns({
         "grade_value": extract_grade("title_normalized"),
         "is_non_card": is_non_card("title_normalized"),
@@ -137,13 +138,13 @@ QUARANTINE_REASONS = ("non_card", "null_currency", "null_listing_id", "null_list
                       "null_price_value", "unknown_card")
 
 
-def screen_listings(raw: DataFrame, cards: DataFrame) -> DataFrame:
+def screen_listings(raw: DataFrame, cards: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row scored once, in ``ebay_listings`` columns, with what becomes of it.
 
     ``reasons`` says why staging skips the row or how it breaks the staged contract; rows that
     are ``non_card`` or of an ``unknown_card`` are not staged. ``title_missing`` tells a null
     title from an empty one. Staged rows, quarantine and counts are all cut from this table, so
-    a title is read by the regular expressions once.
+    a title is read by the regular expressions once. Columns of ``raw`` named in ``keep`` stay.
     """
     known = card_match_keys(cards).withColumn("_known", F.lit(True))
     checks = {
@@ -155,9 +156,9 @@ def screen_listings(raw: DataFrame, cards: DataFrame) -> DataFrame:
         "unknown_card": F.col("_known").isNull(),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]))
-    rows = listing_rows(raw).join(known, "card_id", "left").withColumns(
+    rows = listing_rows(raw, keep).join(known, "card_id", "left").withColumns(
         {"reasons": reasons, "title_missing": F.col("_raw_title").isNull()})
-    return score(rows, keep=("reasons", "title_missing"))
+    return score(rows, keep=("reasons", "title_missing", *keep))
 
 
 def _has(reason: str) -> F.Column:

@@ -15,13 +15,14 @@ parameters with data-derived defaults.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from slabstack.functions import required_path_date
 from slabstack.operators import catalog, crawl, history, listings, market, market_reports, quality, serving
@@ -376,19 +377,69 @@ def raw_crawls(raw_listings: DataFrame) -> list[tuple[str, str]]:
 
 
 SCREENED_LISTINGS = "ebay_listings_screened"
+_SCREENED_SCHEMA = (StructType([*EBAY_LISTINGS.schema]).add("reasons", ArrayType(StringType())).add("title_missing", "boolean")
+                    .add("row_hash", "long").add("late", "integer").add("cards_version", "string"))
 
 
-def _screen_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake,
-                   crawls: list[tuple[str, str]]) -> DataFrame:
+def is_late() -> F.Column:
+    """Whether a raw listing row landed after the day of its crawl had ended."""
+    return F.col("landed_at") >= F.date_add("ingestion_date", 1).cast("timestamp_ntz")
+
+
+def _cards_version(spark: SparkSession, lake: Lake) -> str:
+    """The name of the card dimension's current version."""
+    return (sinks.current_version(spark, lake.path(CARD_MASTER)) or "none").rsplit("/", 1)[-1]
+
+
+def _landed(raw_listings: DataFrame) -> DataFrame:
+    """Raw rows with a hash of all their fields, and 1 for late ones or 0."""
+    return raw_listings.withColumns({"row_hash": F.xxhash64(*sorted(raw_listings.columns)),
+                                     "late": F.coalesce(is_late(), F.lit(False)).cast("int")})
+
+
+def _screened(spark: SparkSession, landed: DataFrame, lake: Lake) -> DataFrame:
+    """Landed rows as the screened table holds them: scored, with their hash and the version of
+    the card dimension that they were scored against."""
+    return listings.screen_listings(landed, _read_dimension(spark, lake, CARD_MASTER), keep=("row_hash", "late")) \
+        .withColumn("cards_version", F.lit(_cards_version(spark, lake)))
+
+
+def _screened_on_time(spark: SparkSession, raw_listings: DataFrame, lake: Lake,
+                      crawls: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Those of the given crawls whose rows that landed in time are stored as screened already.
+
+    The same rows must be there, scored against the cards as they are now.
+    """
+    path, landed = lake.path(SCREENED_LISTINGS), _landed(raw_listings)
+    if not crawls or not sinks.exists(spark, path):
+        return []
+    version = _cards_version(spark, lake)
+    stored = sinks.read_table(spark, path, _SCREENED_SCHEMA)
+
+    def contents(rows: DataFrame, cards_version: F.Column) -> DataFrame:
+        return _only_crawls(spark, rows.where("late = 0"), crawls).groupBy(*listings.CRAWL).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(F.hash("row_hash").cast("long")).alias("checksum"),
+            F.min(cards_version).alias("oldest_cards"), F.max(cards_version).alias("newest_cards"))
+
+    now = contents(landed, F.lit(version))
+    return raw_crawls(now.join(contents(stored, F.col("cards_version")), now.columns, "left_semi"))
+
+
+def _screen_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lake, crawls: list[tuple[str, str]],
+                   on_time: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Score the raw rows of the given crawls once, write them and return them as written.
 
-    The quarantine is cut from them right away.
+    Of the crawls in ``on_time`` only the late rows are scored; the others are stored already.
+    The quarantine is cut from the written rows right away.
     """
-    cards = _read_dimension(spark, lake, CARD_MASTER)
-    path = lake.path(SCREENED_LISTINGS)
-    screened = listings.screen_listings(_only_crawls(spark, raw_listings, crawls), cards)
-    sinks.replace_partitions(screened, path, EBAY_LISTINGS.partition_by, crawls)
-    written = _only_crawls(spark, sinks.read_table(spark, path, screened.schema), crawls)
+    path, landed = lake.path(SCREENED_LISTINGS), _landed(raw_listings)
+    whole = [crawl for crawl in crawls if crawl not in on_time]
+    for rows, part, folders in ((landed, whole, "01"), (landed.where("late = 1"), list(on_time), "1")):
+        if part:
+            sinks.replace_partitions(_screened(spark, _only_crawls(spark, rows, part), lake), path,
+                                     [*EBAY_LISTINGS.partition_by, "late"],
+                                     [(*crawl, late) for crawl in part for late in folders])
+    written = _only_crawls(spark, sinks.read_table(spark, path, _SCREENED_SCHEMA), crawls)
     report = check_columns(listings.quarantined_rows(written), LISTING_QUARANTINE)
     sinks.replace_partitions(report, lake.path(LISTING_QUARANTINE), LISTING_QUARANTINE.partition_by, crawls, gather=False)
     return written
@@ -403,7 +454,11 @@ def stage_listing_crawls(spark: SparkSession, raw_listings: DataFrame, lake: Lak
     result. A crawl with no kept rows writes nothing.
     """
     crawls = raw_crawls(raw_listings) if crawls is None else crawls
-    screened = _screen_crawls(spark, raw_listings, lake, crawls)
+    return _stage_screened(_screen_crawls(spark, raw_listings, lake, crawls), lake, crawls)
+
+
+def _stage_screened(screened: DataFrame, lake: Lake, crawls: list[tuple[str, str]]) -> DataFrame:
+    """Replace the staged partitions of the given crawls by their screened rows; returns the counts."""
     staged = check_columns(listings.staged_rows(screened), EBAY_LISTINGS)
     sinks.replace_partitions(staged, lake.path(EBAY_LISTINGS), EBAY_LISTINGS.partition_by, crawls, gather=False)
     counts = listings.screening_counts(screened)
@@ -571,27 +626,24 @@ def weekly_market_refresh(spark: SparkSession, raw_listings: DataFrame, lake: La
     return rebuild_summary(spark, lake)
 
 
-def is_late() -> F.Column:
-    """Whether a raw listing row landed after the day of its crawl had ended."""
-    return F.col("landed_at") >= F.date_add("ingestion_date", 1).cast("timestamp_ntz")
-
-
 def apply_late_listings(spark: SparkSession, raw_listings: DataFrame, lake: Lake) -> DataFrame:
     """Bring listings that landed after their crawl was staged into every listing table.
 
     Only the staged and snapshot partitions of crawls with late rows are replaced, then the
-    summary. Returns, per card with late rows that the summary counts, how many there are and
-    the card's listing count and median before and after. A repeat changes no table.
+    summary. Rows that landed in time are not scored again, unless they or the cards have changed
+    since their crawl was staged. Returns, per card with late rows that the summary counts, how
+    many there are and the card's listing count and median before and after. A repeat changes no
+    table.
     """
     before = _read_dimension(spark, lake, MARKET_SUMMARY)
-    late = raw_listings.where(is_late())
-    crawls = raw_crawls(late)
+    crawls = raw_crawls(raw_listings.where(is_late()))
+    screened = _screen_crawls(spark, raw_listings, lake, crawls, _screened_on_time(spark, raw_listings, lake, crawls))
     if crawls:
-        stage_listing_crawls(spark, raw_listings, lake, crawls)
+        _stage_screened(screened, lake, crawls)
         replace_snapshots(spark, lake, sorted({day for _, day in crawls}))
     after = rebuild_summary(spark, lake)
-    staged = listings.stage_listings(late, _read_dimension(spark, lake, CARD_MASTER))
-    return market.summary_changes(listings.confident(staged), before, after)
+    late = listings.staged_rows(screened.where("late = 1"))
+    return market.summary_changes(listings.confident(late), before, after)
 
 
 #: The tables that :func:`contract_report` checks. The snapshots go by their full name in it.

@@ -106,7 +106,7 @@ _ZONES = {
     "tcg_cards_quarantine": "staging",
     "ebay_listings": "staging",
     "ebay_listings_quarantine": "staging",
-    "ebay_listings_screened": "staging",
+    "ebay_listings_screened": "processed",
     "card_master": "processed",
     "card_price_variant_master": "processed",
     "tcg_price_history": "processed",

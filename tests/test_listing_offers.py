@@ -7,7 +7,7 @@ from builders import card, catalog_df, listing, listings_df
 from slabstack.operators import catalog, listings, market
 from slabstack.plans import jobs
 from slabstack.sources.lake import Lake
-from slabstack.sources.schemas import CATALOG_QUARANTINE, LISTING_QUARANTINE
+from slabstack.sources.schemas import CATALOG_QUARANTINE, EBAY_LISTINGS, LISTING_QUARANTINE
 
 DAY = "raw/2025-01-06/full.json"
 
@@ -59,3 +59,31 @@ def test_a_corrected_rerun_leaves_nothing_in_quarantine(spark, tmp_lake):
     for searched, kept in (("gone", 1), ("a", 0)):
         jobs.stage_listing_crawls(spark, listings_df(spark, [listing(searched, "Drakon 4/102")]), lake)
         assert jobs._read(spark, lake, LISTING_QUARANTINE).count() == kept
+
+
+def test_late_rows_are_added_without_scoring_the_others_again(spark, tmp_lake, monkeypatch):
+    lake = Lake(tmp_lake)
+    jobs.full_catalog_build(spark, catalog_df(spark, [card(DAY, "a", prices={"normal": '{"market": 5.0}'})]), lake)
+    rows = [listing("a", "Drakon EX 4/102", price="10", item="1"), listing("a", "Drakon EX 4/102", price="20", item="2"),
+            listing("a", "Drakon EX 4/102", price="30", item="3", landed=datetime(2025, 1, 8))]
+    raw = listings_df(spark, rows)
+    jobs.weekly_market_refresh(spark, raw.where(~jobs.is_late()), lake)
+    scored, screen = [], listings.screen_listings
+
+    def watched(raw, cards, keep=()):
+        scored.append({r.itemId for r in raw.select("itemId").collect()})
+        return screen(raw, cards, keep)
+    monkeypatch.setattr(listings, "screen_listings", watched)
+
+    def staged_prices():
+        return {r.listing_id: r.price_value for r in jobs._read(spark, lake, EBAY_LISTINGS).collect()}
+
+    jobs.apply_late_listings(spark, raw, lake)
+    assert staged_prices() == {"1": 10.0, "2": 20.0, "3": 30.0}
+    # a row that landed in time was corrected since, then the cards are built again
+    rows[1] = listing("a", "Drakon EX 4/102", price="25", item="2")
+    jobs.apply_late_listings(spark, listings_df(spark, rows), lake)
+    assert staged_prices() == {"1": 10.0, "2": 25.0, "3": 30.0}
+    jobs.rebuild_dimensions(spark, lake)
+    jobs.apply_late_listings(spark, listings_df(spark, rows), lake)
+    assert scored == [{"3"}, {"1", "2", "3"}, {"1", "2", "3"}]
