@@ -2,6 +2,7 @@
 
 from slabstack.functions.ids import variant_id
 from slabstack.functions.parse import (
+    parse_market_price,
     parse_price,
     parse_slash_date,
     parse_whole_number,
@@ -23,6 +24,7 @@ __all__ = [
     "extract_grade",
     "is_non_card",
     "normalize_text",
+    "parse_market_price",
     "parse_price",
     "parse_slash_date",
     "parse_whole_number",

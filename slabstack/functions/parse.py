@@ -11,6 +11,11 @@ PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # Optional sign and ASCII digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
+# A JSON object of plain numbers and nulls that names "market" once, with a number.
+_OTHER_METRIC = r'"(?!(?i:market)")[A-Za-z]{1,40}": ?(?:null|-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?)'
+PLAIN_METRICS = (r'^\{(?:' + _OTHER_METRIC + r', ?)*"market": ?((?:0|[1-9][0-9]{0,14})(?:\.[0-9]{1,15})?)'
+                 r'(?:, ?' + _OTHER_METRIC + r')*\}$')
+
 # Leading or trailing white space of any kind.
 EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 _SPACE = r"[\s\p{Z}]*"
@@ -39,6 +44,16 @@ def parse_price(c: Column | str) -> Column:
     return F.get(finite, F.lit(0))
 
 
+def parse_market_price(metrics: Column | str) -> Column:
+    """The number ``market`` of a JSON object as a double; null if the text has none.
+
+    Most objects hold plain numbers only, and one regular expression reads those in a fraction
+    of the time of a JSON parser. The parser reads all others.
+    """
+    plain = F.regexp_extract(_col(metrics), PLAIN_METRICS, 1).try_cast("double")
+    return F.coalesce(plain, F.from_json(_col(metrics), "market double", {"mode": "PERMISSIVE"}).getField("market"))
+
+
 def parse_whole_number(c: Column | str) -> Column:
     """Whole-number text to int; null when it is not a whole number or overflows."""
     number = F.regexp_extract(_col(c), "^" + _SPACE + "(" + WHOLE_NUMBER[1:-1] + ")" + _SPACE + "$", 1)

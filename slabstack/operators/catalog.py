@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slabstack.functions import parse_slash_date, required_path_date, variant_id
+from slabstack.functions import parse_market_price, parse_slash_date, required_path_date, variant_id
 from slabstack.operators import quality
 from slabstack.operators.stats import broadcast_if_small, top_n_per_group
 from slabstack.sources.schemas import TCG_CARD_PRICES, TCG_CARDS
@@ -59,13 +59,22 @@ def stage_cards(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Text passes unchanged; repeated records stay repeated.
     """
-    return (card_candidates(raw).where(F.size("failed_columns") == 0)
-            .select(*TCG_CARDS.columns, *keep))
+    return accepted_cards(card_candidates(raw), keep)
+
+
+def accepted_cards(candidates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``tcg_cards`` rows among :func:`card_candidates`, plus ``keep``."""
+    return candidates.where(F.size("failed_columns") == 0).select(*TCG_CARDS.columns, *keep)
 
 
 def quarantine_cards(raw: DataFrame) -> DataFrame:
     """Raw records card staging rejects, with the null required fields, sorted."""
-    return (card_candidates(raw).where(F.size("failed_columns") > 0)
+    return rejected_cards(card_candidates(raw))
+
+
+def rejected_cards(candidates: DataFrame) -> DataFrame:
+    """The quarantine rows among :func:`card_candidates`."""
+    return (candidates.where(F.size("failed_columns") > 0)
             .select("source_file", "card_id", "ingestion_date", "failed_columns"))
 
 
@@ -75,15 +84,15 @@ def price_candidates(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``tcg_update_date`` may still be null here; :func:`stage_prices` drops those rows.
     Entries that are not JSON objects, lack ``market`` or hold a non-number give no row.
     """
+    # read before the entries become rows: a filter on rows would parse the text again
     entries = raw.select(
         F.col("id").alias("card_id"),
         parse_slash_date(F.col("tcgplayer.updatedAt")).alias("tcg_update_date"),
         required_path_date(F.col("source_file")).alias("ingestion_date"),
         *keep,
-        F.explode(F.col("tcgplayer.prices")).alias("price_type", "metrics"))
-    metrics = F.from_json(F.col("metrics"), "market double", {"mode": "PERMISSIVE"})
-    market = metrics.getField("market")
-    priced = entries.withColumn("market", market).where(
+        F.explode(F.transform_values("tcgplayer.prices", lambda _, metrics: parse_market_price(metrics)))
+        .alias("price_type", "market"))
+    priced = entries.where(
         F.col("market").isNotNull() & ~F.isnan("market")
         & (F.abs(F.col("market")) != F.lit(float("inf"))))
     return priced.select("card_id", "price_type", "market", "tcg_update_date", "ingestion_date", *keep)

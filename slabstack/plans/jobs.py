@@ -88,17 +88,18 @@ def stage_catalog(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
     raw = raw_cards
     if ingestion_date is not None:
         raw = raw.where(required_path_date(F.col("source_file")) == F.lit(ingestion_date).cast("date"))
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    # typed rows are kept between check and write, so dates and prices are parsed once
+    candidates = catalog.card_candidates(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    prices = check_columns(catalog.stage_prices(raw), TCG_CARD_PRICES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cards = check_columns(catalog.stage_cards(raw), TCG_CARDS)
-        prices = check_columns(catalog.stage_prices(raw), TCG_CARD_PRICES)
-        quarantine = check_columns(catalog.quarantine_cards(raw), CATALOG_QUARANTINE)
+        cards = check_columns(catalog.accepted_cards(candidates), TCG_CARDS)
+        quarantine = check_columns(catalog.rejected_cards(candidates), CATALOG_QUARANTINE)
         check_not_null(cards, TCG_CARDS)
         check_not_null(prices, TCG_CARD_PRICES)
         # row counts are gathered while writing, not by extra passes
         seen = {name: Observation(name) for name in ("cards", "prices", "quarantined")}
         rows = F.count(F.lit(1)).alias("rows")
-        pulls = raw.select(required_path_date(F.col("source_file")).cast("string")).distinct().collect()
+        pulls = candidates.select(F.col("ingestion_date").cast("string")).distinct().collect()
         pulls = [tuple(pull) for pull in pulls]
         sinks.replace_partitions(cards.observe(seen["cards"], rows), lake.path(TCG_CARDS),
                                  TCG_CARDS.partition_by, pulls)
@@ -108,7 +109,8 @@ def stage_catalog(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
                                  lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by, pulls)
         counts = StagedCounts(*(seen[n].get["rows"] for n in ("cards", "prices", "quarantined")))
     finally:
-        raw.unpersist()
+        candidates.unpersist()
+        prices.unpersist()
     log.info("staged catalogue %s: %s", ingestion_date or "all pulls", counts)
     return counts
 

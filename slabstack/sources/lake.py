@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,18 @@ def nested_partition_values(spark: SparkSession, path: str, columns: list[str])
     return [v for v in found if v]
 
 
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """Name and size of every data file in a folder and its sub-folders, sorted."""
+    fs, folder = _fs(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        name = file.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found.append(f"{name}:{file.getLen()}")
+    return sorted(found)
+
+
 def partition_contents(spark: SparkSession, path: str, column: str) -> dict[str, str]:
     """A name for what each partition folder holds now, by the value of ``column``.
 
@@ -77,14 +89,8 @@ def partition_contents(spark: SparkSession, path: str, column: str) -> dict[str,
     """
     found = {}
     for value in partition_values(spark, path, column):
-        fs, folder = _fs(spark, f"{path.rstrip('/')}/{column}={value}")
-        files, names = fs.listFiles(folder, True), []
-        while files.hasNext():
-            file = files.next()
-            name = file.getPath().getName()
-            if not name.startswith(("_", ".")):
-                names.append(f"{name}:{file.getLen()}")
-        found[value] = "files-" + sha256("\n".join(sorted(names)).encode()).hexdigest()[:32]
+        names = _data_files(spark, f"{path.rstrip('/')}/{column}={value}")
+        found[value] = "files-" + sha256("\n".join(names).encode()).hexdigest()[:32]
     return found
 
 
@@ -136,22 +142,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
     table with the same partitions lie together already; without ``gather`` they stay where
     they are, which saves a shuffle.
     """
-    covers = set(covers)
+    spark = df.sparkSession
+    folders = ["/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, values)]])
+               for values in sorted(set(covers))]
+    earlier = {folder: _data_files(spark, folder) for folder in folders if exists(spark, folder)}
     df = df.hint("rebalance", *partition_by) if gather else df
-    written = Observation()
-    if covers:
-        df = df.observe(written, F.collect_set(F.array(
-            *[F.col(c).cast("string") for c in partition_by])).alias("partitions"))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    if covers:
-        spark = df.sparkSession
-        filled = {tuple(values) for values in written.get.get("partitions") or ()}
-        for values in sorted(covers - filled):
-            folder = "/".join([path.rstrip("/"), *[f"{c}={v}" for c, v in zip(partition_by, values)]])
-            if exists(spark, folder):
-                kept = StructType([f for f in df.schema if f.name not in partition_by])
-                spark.createDataFrame([], kept).write.mode("overwrite").parquet(folder)
+    # new files have new names, so a folder that still holds the same ones got no rows
+    for folder, files in earlier.items():
+        if _data_files(spark, folder) == files:
+            kept = StructType([f for f in df.schema if f.name not in partition_by])
+            spark.createDataFrame([], kept).write.mode("overwrite").parquet(folder)
 
 
 def append_absent_partitions(spark: SparkSession, df: DataFrame, path: str,

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import card, catalog_df
+from slabstack.functions import parse_market_price
 from slabstack.operators import catalog
 
 W1 = "raw/catalog/cards/2025-01-06/cards_a.json"
@@ -56,6 +57,20 @@ def test_card_master_keeps_first_ingestion_and_smallest_on_ties(spark):
     assert master["s1-9"].card_name == "Late"
 
 
+def test_a_price_text_is_parsed_once_and_like_json(spark):
+    # made-up price objects: plain, then with everything that only a JSON parser reads right
+    texts = ['{"low": 1.50, "market": 2.9, "mid": null}', '{"market": 7}', '{"market":0.5,"low":-1}', '{"market": 1, "market": 2}',
+             '{"Market": 3.0, "market": 4.0}', '{"market": 1e3}', '{"market": null}', '{"low": 1.0}', '{"low": 1.2.3, "market": 4}',
+             '{"market": 01}', '{"market": "5"}', '{"a": {"market": 6}, "low": 1}', '{"market": 12345678901234567890}',
+             '{"market": 2.5} ', '[1]', '', 'n/a', '{"market": 1,}', '{"market": -2.5}', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "metrics string").select(
+        parse_market_price("metrics").alias("got"), F.from_json("metrics", "market double").getField("market").alias("want")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows]
+    assert [r.got for r in rows[:3]] == [2.9, 7.0, 0.5]
+    plan = catalog.stage_prices(catalog_df(spark, [card(W1, "s1-4", prices=PRICES)]))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("from_json") == 1
+
+
 def test_price_history_as_of_fill_matches_brute_force(spark):
     # s1-4 holofoil priced in weeks 1 and 3, normal only in week 1, a duplicate in week 3
     rows = [card(W1, "s1-4", prices={"holofoil": '{"market": 10}', "normal": '{"market": 1}'}),
