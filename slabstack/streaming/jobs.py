@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slabstack.operators import catalog, crawl, listings, market
 from slabstack.operators.stats import null_safe_join
@@ -35,7 +36,7 @@ from slabstack.sources.schemas import (
     TCG_CARDS,
 )
 
-SCREENING_COUNTS = "screening_counts"
+SCREENED_LISTINGS = "ebay_listings_screened"
 # Hash buckets of card_id that partition the streamed snapshot and summary.
 SUMMARY_BUCKETS = 64
 
@@ -65,27 +66,28 @@ def stage_listings_stream(spark: SparkSession, landing: str, cards: DataFrame, o
                           files_per_batch: int = 1) -> DataFrame:
     """Stage landed listing files as they arrive; returns the staged table.
 
-    Writes ``<out>/ebay_listings`` (partitioned by crawl) and per-batch screening counts
-    in ``<out>/screening_counts``; checkpoints live under ``<out>/_checkpoints``.
+    One query scores each landed row of a known card once and writes it once, to
+    ``<out>/ebay_listings_screened``. That table is partitioned by whether the row is screened
+    out and by crawl: the part that is not screened out is the staged table, and both together
+    give :func:`stream_screening_counts`. The checkpoint lives under ``<out>/_checkpoints``.
     """
     rows = _source(spark, landing, RAW_LISTING_ITEM, files_per_batch)
-    staged = listings.stage_listings(rows, cards)
-    counts = (listings.listing_rows(rows).join(cards.select("card_id"), "card_id", "left_semi")
-              .select(*listings.CRAWL, F.when(~F.col("is_non_card"), 1).otherwise(0).alias("kept"),
-                      F.when(F.col("is_non_card"), 1).otherwise(0).alias("dropped")))
-    table = f"{out}/ebay_listings"
-    q1 = _file_sink(staged, table, f"{out}/_checkpoints/ebay_listings", EBAY_LISTINGS.partition_by)
-    q2 = _file_sink(counts, f"{out}/{SCREENING_COUNTS}", f"{out}/_checkpoints/{SCREENING_COUNTS}")
-    _run(q1)
-    _run(q2)
-    return spark.read.schema(EBAY_LISTINGS.schema).parquet(table).select(*EBAY_LISTINGS.columns)
+    scored = (listings.score(listings.known_card_rows(rows, cards), keep=("is_non_card",))
+              .withColumnRenamed("is_non_card", "screened_out"))
+    _run(_file_sink(scored, f"{out}/{SCREENED_LISTINGS}", f"{out}/_checkpoints/{SCREENED_LISTINGS}",
+                    ("screened_out", *EBAY_LISTINGS.partition_by)))
+    return _streamed_listings(spark, out).where(~F.col("screened_out")).select(*EBAY_LISTINGS.columns)
+
+
+def _streamed_listings(spark: SparkSession, out: str) -> DataFrame:
+    schema = StructType([*EBAY_LISTINGS.schema]).add("screened_out", "boolean")
+    return spark.read.schema(schema).parquet(f"{out}/{SCREENED_LISTINGS}")
 
 
 def stream_screening_counts(spark: SparkSession, out: str) -> DataFrame:
     """Kept and screened-out rows per crawl, summed over the streamed batches."""
-    rows = spark.read.parquet(f"{out}/{SCREENING_COUNTS}")
-    return rows.groupBy(*listings.CRAWL).agg(F.sum("kept").alias("kept_count"),
-                                             F.sum("dropped").alias("dropped_count"))
+    return _streamed_listings(spark, out).groupBy(*listings.CRAWL).agg(
+        F.count_if(~F.col("screened_out")).alias("kept_count"), F.count_if("screened_out").alias("dropped_count"))
 
 
 def stage_catalog_stream(spark: SparkSession, landing: str, out: str,
