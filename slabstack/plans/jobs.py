@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -96,18 +96,14 @@ def stage_catalog(spark: SparkSession, raw_cards: DataFrame, lake: Lake,
         quarantine = check_columns(catalog.rejected_cards(candidates), CATALOG_QUARANTINE)
         check_not_null(cards, TCG_CARDS)
         check_not_null(prices, TCG_CARD_PRICES)
-        # row counts are gathered while writing, not by extra passes
-        seen = {name: Observation(name) for name in ("cards", "prices", "quarantined")}
-        rows = F.count(F.lit(1)).alias("rows")
-        pulls = candidates.select(F.col("ingestion_date").cast("string")).distinct().collect()
-        pulls = [tuple(pull) for pull in pulls]
-        sinks.replace_partitions(cards.observe(seen["cards"], rows), lake.path(TCG_CARDS),
-                                 TCG_CARDS.partition_by, pulls)
-        sinks.replace_partitions(prices.observe(seen["prices"], rows), lake.path(TCG_CARD_PRICES),
-                                 TCG_CARD_PRICES.partition_by, pulls)
-        sinks.replace_partitions(quarantine.observe(seen["quarantined"], rows),
-                                 lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by, pulls)
-        counts = StagedCounts(*(seen[n].get["rows"] for n in ("cards", "prices", "quarantined")))
+        failed = F.size("failed_columns") > 0
+        found = candidates.groupBy(F.col("ingestion_date").cast("string").alias("pull")).agg(
+            F.count_if(~failed).alias("cards"), F.count_if(failed).alias("quarantined")).collect()
+        counts = StagedCounts(sum(r.cards for r in found), prices.count(), sum(r.quarantined for r in found))
+        pulls = [(r.pull,) for r in found]
+        sinks.replace_partitions(cards, lake.path(TCG_CARDS), TCG_CARDS.partition_by, pulls)
+        sinks.replace_partitions(prices, lake.path(TCG_CARD_PRICES), TCG_CARD_PRICES.partition_by, pulls)
+        sinks.replace_partitions(quarantine, lake.path(CATALOG_QUARANTINE), CATALOG_QUARANTINE.partition_by, pulls)
     finally:
         candidates.unpersist()
         prices.unpersist()
